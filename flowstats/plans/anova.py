@@ -54,13 +54,13 @@ def _user_moments(kept: DataFrame, by: list[str], begin, end, tz: str) -> DataFr
                  F.count_if(starts_within(F.col("state_start_ms"), begin, end, tz)).alias("n_in_window")))
 
 
-def step_user_anova(log: DataFrame, begin, end, measures: list[str] | None = None,
-                    steps: DataFrame | None = None, tz: str = "UTC", scope: str = "eligibility",
-                    relative_error: float = 0.0, min_user_rows: int = MIN_USER_ROWS,
-                    computed_at: str | None = None, alpha: float = 0.05) -> DataFrame:
-    """The per-step user ANOVA for every step of ``steps`` (all non-NULL steps if None).
+def step_user_sums(log: DataFrame, begin, end, measures: list[str] | None = None,
+                   steps: DataFrame | None = None, tz: str = "UTC", scope: str = "eligibility",
+                   relative_error: float = 0.0, min_user_rows: int = MIN_USER_ROWS) -> DataFrame:
+    """Per (step, measure): n, k, grand mean, ssb and ssw over the qualifying users' kept rows.
 
-    One record per (step, measure) with at least one qualifying user.
+    Steps come from ``steps`` (all non-NULL steps if None).  Only steps with at
+    least one qualifying user appear.
     """
     measures = measures or ["working_duration"]
     cleaned = complete_rows(log, "anova").where((F.col("working_duration") > 0) & all_present(STEP))
@@ -75,7 +75,18 @@ def step_user_anova(log: DataFrame, begin, end, measures: list[str] | None = Non
     fences = iqr_fences(rows, "value", by, relative_error=relative_error)
     kept = join_on_keys(rows, fences.select(*by, "lower", "upper"), by).where(inside("value"))
     users = _user_moments(kept, by, begin, end, tz).where(F.col("n_in_window") >= min_user_rows)
-    sums = anova_sums(users, by)
+    return anova_sums(users, by)
+
+
+def step_user_anova(log: DataFrame, begin, end, measures: list[str] | None = None,
+                    steps: DataFrame | None = None, tz: str = "UTC", scope: str = "eligibility",
+                    relative_error: float = 0.0, min_user_rows: int = MIN_USER_ROWS,
+                    computed_at: str | None = None, alpha: float = 0.05) -> DataFrame:
+    """The per-step user ANOVA record for every step of ``steps`` (all non-NULL steps if None).
+
+    One record per (step, measure) with at least one qualifying user.
+    """
+    sums = step_user_sums(log, begin, end, measures, steps, tz, scope, relative_error, min_user_rows)
     return anova_report(sums, F.col("measure"), interval_label(begin, end), computed_at, alpha=alpha)
 
 
