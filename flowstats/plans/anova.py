@@ -73,7 +73,7 @@ def step_user_sums(log: DataFrame, begin, end, measures: list[str] | None = None
     rows = measure_rows(cleaned, measures, [*STEP, "user_code", "state_start_ms"])
     by = [*STEP, "measure"]
     fences = iqr_fences(rows, "value", by, relative_error=relative_error)
-    kept = join_on_keys(rows, fences.select(*by, "lower", "upper"), by).where(inside("value"))
+    kept = join_on_keys(rows, fences.select(*by, "lower", "upper"), by, null_safe=False).where(inside("value"))
     users = _user_moments(kept, by, begin, end, tz).where(F.col("n_in_window") >= min_user_rows)
     return anova_sums(users, by)
 
@@ -121,28 +121,37 @@ def pooled_user_anova(log: DataFrame, begin, end, measures: list[str] | None = N
     """One ANOVA by user over the whole log, labelled as step (0, 0), per measure.
 
     No step or positivity filter; one pair of fences per measure over all
-    cleaned rows; a (step, user) pair qualifies with more than 30 kept
-    in-window rows; the qualifying pairs' kept rows are pooled by user.
-    Per-pair moments are merged into per-user moments exactly (Chan's
-    formula), so no row is joined back to its qualifying pair.
+    cleaned rows, attached as scalar subqueries; a (step, user) pair qualifies
+    with more than 30 kept in-window rows; the qualifying pairs' kept rows are
+    pooled by user.  Per-pair moments are merged into per-user moments exactly
+    (Chan's formula), so no row is joined back to its qualifying pair.
     """
     measures = measures or ["working_duration"]
-    rows = measure_rows(complete_rows(log, "anova"), measures,
-                        [*STEP, "user_code", "state_start_ms"])
-    fences = iqr_fences(rows, "value", ["measure"], relative_error=relative_error)
-    kept = join_on_keys(rows, fences.select("measure", "lower", "upper"), ["measure"]).where(inside("value"))
-    pairs = (_user_moments(kept.where(all_present(STEP)), ["measure", *STEP], begin, end, tz)
+    parts = [_pooled_sums(log, begin, end, m, tz, relative_error, min_user_rows) for m in measures]
+    sums = parts[0]
+    for part in parts[1:]:
+        sums = sums.unionByName(part)
+    return anova_report(sums, F.col("measure"), interval_label(begin, end), computed_at)
+
+
+def _pooled_sums(log: DataFrame, begin, end, measure: str, tz: str, relative_error: float,
+                 min_user_rows: int) -> DataFrame:
+    rows = complete_rows(log, "anova").select(*STEP, "user_code", "state_start_ms",
+                                              F.col(measure).cast("double").alias("value"))
+    fences = iqr_fences(rows, "value", [], relative_error=relative_error)
+    kept = join_on_keys(rows, fences.select("lower", "upper"), []).where(inside("value"))
+    pairs = (_user_moments(kept.where(all_present(STEP)), STEP, begin, end, tz)
              .where(F.col("n_in_window") >= min_user_rows))
-    user = Window.partitionBy("measure", "user_code")
+    user = Window.partitionBy("user_code")
     n_u = F.sum("n").over(user)
-    merged = pairs.select("measure", "user_code", "n", "mean", "var_pop",
+    merged = pairs.select("user_code", "n", "mean", "var_pop",
                           (F.sum(F.col("n") * F.col("mean")).over(user) / n_u).alias("mean_u"))
     dev = F.col("mean") - F.col("mean_u")
-    users = merged.groupBy("measure", "user_code").agg(
+    users = merged.groupBy("user_code").agg(
         F.sum("n").alias("n"),
         F.max("mean_u").alias("mean"),
         (F.sum(F.col("n") * F.col("var_pop") + F.col("n") * dev * dev) / F.sum("n")).alias("var_pop"),
-    )
-    sums = anova_sums(users, ["measure"]).select(
-        F.lit(0).alias("flow_id"), F.lit(0).alias("state_id"), "measure", "n", "k", "ssb", "ssw")
-    return anova_report(sums, F.col("measure"), interval_label(begin, end), computed_at)
+    ).withColumn("__all", F.lit(0))
+    return anova_sums(users, ["__all"]).select(
+        F.lit(0).alias("flow_id"), F.lit(0).alias("state_id"), F.lit(measure).alias("measure"),
+        "n", "k", "ssb", "ssw")

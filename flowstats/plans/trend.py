@@ -70,7 +70,7 @@ def trend_tests(rows: DataFrame, relative_error: float = 0.0, min_rows: int = MI
     by = [*STEP, "period", "date_interval", "measure"]
     extra = {"id_min": F.col("instance_run_id"), "id_max": F.col("instance_run_id")}
     fences = with_fences(quartiles(rows, "value", by, relative_error, extra))
-    kept = join_on_keys(rows, fences.select(*by, "lower", "upper", "n", "id_min", "id_max"), by)
+    kept = join_on_keys(rows, fences.select(*by, "lower", "upper", "n", "id_min", "id_max"), by, null_safe=False)
     kept = kept.where(inside("value")).withColumn(
         "__bucket", _bucket(F.col("instance_run_id"), F.col("id_min"), F.col("id_max"), F.col("n"),
                             rows_per_bucket))
