@@ -10,13 +10,12 @@ so no row is lost or counted twice.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowstats.functions.calendar import local_date
+from flowstats.operators.outliers import sketch_accuracy
 from flowstats.operators.prepare import complete_rows
 from flowstats.schema import STEP
 from flowstats.streaming.source import replace_partitions
@@ -46,7 +45,7 @@ def step_fences_approx(stream: DataFrame, relative_error: float = 0.05, whisker:
     """Per step: exact count and mergeable approximate quartiles with fences of working duration."""
     wd = F.col("working_duration")
     counted = complete_rows(stream, "anova").where(wd > 0)
-    accuracy = max(1, math.ceil(1.0 / relative_error))
+    accuracy = sketch_accuracy(relative_error)
     q = F.percentile_approx(wd.cast("double"), [0.25, 0.75], accuracy)
     agg = counted.groupBy(*STEP).agg(F.count("*").alias("n"), q[0].alias("q1"), q[1].alias("q3"))
     iqr = F.col("q3") - F.col("q1")

@@ -19,7 +19,8 @@ BEFORE_WINDOW_MS = 1_746_057_600_000
 
 def visit(flow_id=1, state_id=1, user_code="AB1234", working=10, state=None, start=IN_WINDOW_MS,
           instance=1, pool=0, inbox=0, action=0, end=None) -> dict:
-    state = working + pool + inbox if state is None else state
+    if state is None:
+        state = sum(v for v in (working, pool, inbox) if v is not None)
     end = None if start is None else (start + 1000 * max(state, 0) if end is None else end)
     return {
         "flow_id": flow_id, "state_id": state_id, "user_code": user_code, "action_id": action,
