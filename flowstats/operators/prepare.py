@@ -51,19 +51,24 @@ def in_date_window(log: DataFrame, begin, end, tz: str = "UTC", column: str = "s
     return log.where(starts_within(F.col(column), begin, end, tz))
 
 
-def distinct_steps(worklist: DataFrame) -> DataFrame:
-    """The distinct non-NULL steps of a worklist."""
-    return worklist.select(*STEP).where(all_present(STEP)).dropDuplicates(STEP)
+def listed_steps(worklist: DataFrame) -> DataFrame:
+    """The non-NULL steps of a worklist, for semi-joins.
+
+    Repeated entries need no removal: a left semi-join keeps each log row
+    once however many worklist rows match it, so a step listed twice is
+    still analysed once, without an extra aggregation and shuffle.
+    """
+    return worklist.select(*STEP).where(all_present(STEP))
 
 
 def select_steps(log: DataFrame, worklist: DataFrame) -> DataFrame:
     """Keep log rows whose step is listed; a step listed twice still counts once.
 
-    A left semi-join never duplicates log rows.  The worklist is tiny, so the
-    planner broadcasts it when its measured size is under the broadcast
-    threshold and falls back to a shuffle join otherwise.
+    The worklist is tiny, so the planner broadcasts it when its measured size
+    is under the broadcast threshold and falls back to a shuffle join
+    otherwise.
     """
-    return log.join(distinct_steps(worklist), on=STEP, how="left_semi")
+    return log.join(listed_steps(worklist), on=STEP, how="left_semi")
 
 
 def category_values(df: DataFrame, factor: str = "user_code", measure: str = "working_duration",
@@ -73,8 +78,15 @@ def category_values(df: DataFrame, factor: str = "user_code", measure: str = "wo
 
 
 def order_by_instance(log: DataFrame) -> DataFrame:
-    """Globally sort by instance id, NULLs first (a range-partitioned sort)."""
-    return log.orderBy(F.col("instance_run_id").asc_nulls_first())
+    """Globally sort by instance id, NULLs first (a range-partitioned sort).
+
+    The order among rows of one instance is open, so start time and a hash
+    of the row break ties: the range partitioner can then split even an
+    instance holding a large share of the log across many tasks.
+    """
+    row_hash = F.xxhash64(*[F.col(c) for c in log.columns])
+    return log.orderBy(F.col("instance_run_id").asc_nulls_first(),
+                       F.col("state_start_ms").asc_nulls_first(), row_hash)
 
 
 def with_calendar_columns(log: DataFrame, tz: str = "UTC") -> DataFrame:

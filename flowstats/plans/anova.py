@@ -28,7 +28,7 @@ from flowstats.functions.calendar import add_months, interval_label, starts_with
 from flowstats.operators.anova import anova_sums
 from flowstats.operators.keys import join_on_keys
 from flowstats.operators.outliers import iqr_fences, inside
-from flowstats.operators.prepare import all_present, complete_rows, distinct_steps, in_date_window
+from flowstats.operators.prepare import all_present, complete_rows, listed_steps, in_date_window
 from flowstats.operators.reports import anova_report
 from flowstats.schema import STEP
 
@@ -65,7 +65,7 @@ def step_user_sums(log: DataFrame, begin, end, measures: list[str] | None = None
     measures = measures or ["working_duration"]
     cleaned = complete_rows(log, "anova").where((F.col("working_duration") > 0) & all_present(STEP))
     if steps is not None:
-        cleaned = cleaned.join(distinct_steps(steps), on=STEP, how="left_semi")
+        cleaned = cleaned.join(listed_steps(steps), on=STEP, how="left_semi")
     if scope == "rows":
         cleaned = in_date_window(cleaned, begin, end, tz)
     elif scope != "eligibility":

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from flowstats.functions.calendar import local_date
 from flowstats.operators.keys import join_on_keys
 from flowstats.operators.outliers import inside, quartiles, with_fences
-from flowstats.operators.prepare import all_present, complete_rows, distinct_steps
+from flowstats.operators.prepare import all_present, complete_rows, listed_steps
 from flowstats.operators.regression import (
     DEFAULT_ROWS_PER_BUCKET,
     _bucket,
@@ -57,7 +57,7 @@ def trend_rows(log: DataFrame, periods: DataFrame, measures: list[str], steps: D
     """
     base = complete_rows(log, "full").where((F.col(positive) > 0) & all_present(STEP))
     if steps is not None:
-        base = base.join(distinct_steps(steps), on=STEP, how="left_semi")
+        base = base.join(listed_steps(steps), on=STEP, how="left_semi")
     dated = base.withColumn("day", local_date(F.col("state_start_ms"), tz))
     matched = dated.join(period_days(periods), on="day", how="inner")
     return measure_rows(matched, measures,

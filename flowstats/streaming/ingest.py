@@ -8,6 +8,11 @@ partition.  Retrying a batch rewrites the same partition and compares only
 against earlier batches, so a stop at any point, followed by a restart from
 the checkpoint, neither loses nor duplicates rows.  No watermark is used:
 late rows are never dropped.
+
+The curated table is partitioned by the visit's UTC start day and the batch.
+Copies of a visit share its start day, so each batch reads back only the
+days it contains (a few dozen dates, even with late rows), not the whole
+curated history.
 """
 
 from __future__ import annotations
@@ -17,13 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from flowstats.functions.calendar import local_date
 from flowstats.operators.keys import join_on_keys
 from flowstats.schema import LOG_COLUMNS, RAW_LOG_COLUMNS, RAW_LOG_SCHEMA
 from flowstats.sources.ingest import collapse_redeliveries, with_reason
 from flowstats.sources.sinks import read_if_exists
 from flowstats.streaming.source import log_stream, replace_partitions, with_batch_id
 
-CURATED_SCHEMA = T.StructType(RAW_LOG_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+CURATED_SCHEMA = T.StructType(RAW_LOG_SCHEMA.fields + [T.StructField("visit_day", T.DateType()),
+                                                        T.StructField("batch_id", T.LongType())])
+PARTITIONS = ["visit_day", "batch_id"]
 QUARANTINE_SCHEMA = T.StructType(RAW_LOG_SCHEMA.fields + [T.StructField("reason", T.StringType()),
                                                           T.StructField("batch_id", T.LongType())])
 
@@ -32,17 +40,25 @@ def ingest_batch(batch: DataFrame, batch_id: int, log_path: str, quarantine_path
     """Curate one micro-batch; safe to run again for the same batch id."""
     spark = batch.sparkSession
     tagged = with_reason(batch).persist()
+    collapsed = None
     try:
         bad = with_batch_id(tagged.where(F.col("reason").isNotNull()), batch_id)
         replace_partitions(bad, quarantine_path, ["batch_id"])
-        fresh = collapse_redeliveries(tagged.where(F.col("reason").isNull()).drop("reason"))
+        collapsed = (collapse_redeliveries(tagged.where(F.col("reason").isNull()).drop("reason"))
+                     .withColumn("visit_day", local_date(F.col("state_start_ms")))).persist()
+        fresh = collapsed
         earlier = read_if_exists(spark, log_path, CURATED_SCHEMA)
         if earlier is not None:
-            seen = earlier.where(F.col("batch_id") < batch_id).select(*LOG_COLUMNS)
-            fresh = join_on_keys(fresh, seen, LOG_COLUMNS, how="left_anti")
-        replace_partitions(with_batch_id(fresh, batch_id), log_path, ["batch_id"])
+            # The batch's distinct start days: a short list, used to prune partitions.
+            days = [r["visit_day"] for r in collapsed.select("visit_day").distinct().collect()]
+            seen = (earlier.where(F.col("visit_day").isin(days) & (F.col("batch_id") < batch_id))
+                    .select(*LOG_COLUMNS, "visit_day"))
+            fresh = join_on_keys(collapsed, seen, [*LOG_COLUMNS, "visit_day"], how="left_anti")
+        replace_partitions(with_batch_id(fresh, batch_id), log_path, PARTITIONS)
     finally:
         tagged.unpersist()
+        if collapsed is not None:
+            collapsed.unpersist()
 
 
 def start_log_ingest(spark: SparkSession, source: str, log_path: str, quarantine_path: str,

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from flowstats.operators.prepare import all_present, distinct_steps
+from flowstats.operators.prepare import all_present, listed_steps
 from flowstats.schema import (
     ANOVA_REPORT_SCHEMA,
     LOG_COLUMNS,
@@ -49,7 +49,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, store_path: str, results_path
     try:
         replace_partitions(with_batch_id(rows, batch_id), store_path, ["batch_id"])
         touched = (rows.select(*STEP).where(all_present(STEP)).distinct()
-                   .join(distinct_steps(worklist), on=STEP, how="left_semi"))
+                   .join(listed_steps(worklist), on=STEP, how="left_semi"))
         log = spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*LOG_COLUMNS)
         records = compute(log, touched).withColumn("live", F.lit(True))
         gone = (touched.join(records.select(*STEP), on=STEP, how="left_anti")
