@@ -37,8 +37,7 @@ def anova_sweep_job(spark: SparkSession, data_dir: str, s: RunSettings = STANDAR
     in the shared location.  Nothing is written when no step yields a record.
     """
     report = _materialise(spark, analyses.anova_sweep(spark, data_dir, s))
-    if not report.isEmpty():
-        sinks.append_results(report, table or library_path(spark, "tables", "anova_results"))
+    sinks.append_anova_results(report, table or library_path(spark, "tables", "anova_results"))
     return report
 
 

@@ -93,7 +93,13 @@ def step_user_anova(log: DataFrame, begin, end, measures: list[str] | None = Non
 def user_anova(log: DataFrame, flow_id: int, state_id: int, begin, end,
                measure: str = "working_duration", tz: str = "UTC", scope: str = "eligibility",
                relative_error: float = 0.0, computed_at: str | None = None) -> DataFrame:
-    """The user ANOVA of one step; the step filter reaches the scan."""
+    """The user ANOVA of one step; the step filter reaches the scan.
+
+    A 0 in either id asks for the whole-log test instead: no step or
+    positivity filter, global fences, labelled as step (0, 0).
+    """
+    if flow_id == 0 or state_id == 0:
+        return pooled_user_anova(log, begin, end, [measure], tz, relative_error, computed_at=computed_at)
     one = log.where((F.col("flow_id") == flow_id) & (F.col("state_id") == state_id))
     return step_user_anova(one, begin, end, [measure], None, tz, scope, relative_error,
                            computed_at=computed_at)

@@ -66,6 +66,12 @@ def append_results(report: DataFrame, target: str) -> None:
         writer.saveAsTable(target)
 
 
+def append_anova_results(report: DataFrame, target: str) -> None:
+    """Append ANOVA records to their results table, writing nothing for an empty result."""
+    if not report.isEmpty():
+        append_results(report, target)
+
+
 def read_results(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     if _is_path(target):
         return spark.read.schema(schema).parquet(target)

@@ -31,15 +31,18 @@ def _resolve(df: DataFrame, wanted: str, aliases: dict[str, str] | None) -> str:
 
 
 def read_state_log(
-    source: DataFrame, columns: dict[str, str] | None = None, keep_loaded_at: bool = False
+    source: DataFrame | str, columns: dict[str, str] | None = None, keep_loaded_at: bool = False
 ) -> DataFrame:
     """Project the thirteen analysis columns of a state log with their types.
 
-    Names resolve without regard to case or underscores, so ``instancerunid``,
+    ``source`` is a DataFrame or the name of a catalog table.  Names resolve
+    without regard to case or underscores, so ``instancerunid``,
     ``InstanceRunId`` and ``instance_run_id`` all match.  ``columns`` maps a
     canonical name to a differently named source column.  A missing column
     raises ``ValueError`` naming it.  Rows and values pass through unchanged.
     """
+    if isinstance(source, str):
+        source = SparkSession.active().table(source)
     fields = LOG_FIELDS + ([("loaded_at", None)] if keep_loaded_at else [])
     exprs = []
     for name, dtype in fields:

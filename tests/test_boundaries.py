@@ -148,3 +148,9 @@ def test_p_equal_to_alpha_splits_the_two_verdicts(spark):
     f = with_f_significance(row.withColumn("f", F.col("t") * F.col("t")).withColumn("one", F.lit(1.0)),
                             "f", "one", "dof", alpha=p).first()
     assert f["p_value"] == pytest.approx(p) and f["significant"] == 0
+
+
+def test_zero_id_runs_the_pooled_test(spark):
+    rows = _user_rows("AA0001", 40, base=0) + _user_rows("AA0002", 40, base=0)
+    out = anova_plans.user_anova(make_log(spark, rows), 0, 7, BEGIN, END).collect()
+    assert [(r["flow_id"], r["state_id"], r["df_within"]) for r in out] == [(0, 0, 78.0)]
