@@ -65,6 +65,13 @@ def anova_sweep_approx(spark: SparkSession, data_dir: str, s: RunSettings = STAN
     return _sweep(spark, data_dir, s, relative_error=s.approx_error)
 
 
+def user_effects(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Per listed step and qualifying user: how far the user's mean lies from the others'."""
+    log, worklist, _ = _tables(spark, data_dir)
+    begin, end = s.anova_window
+    return anova_plans.user_effects(log, begin, end, s.anova_measure, worklist, s.tz)
+
+
 def anova_report(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
     """The sweep's per-step sums shaped into results records, step by step.
 

@@ -301,6 +301,26 @@ ANOVA_SWEEP_BY_MEASURE = _union(f"WITH {_anova_by_step('working_duration')} SELE
                                 f"WITH {_anova_by_step('state_duration')} SELECT {_REPORT_COLS} FROM rep")
 
 
+USER_EFFECTS = f"""WITH {_anova_by_step()},
+u AS (
+  SELECT flow_id, state_id, cat AS user_code, count(*) AS n, avg(v) AS mean FROM smp GROUP BY flow_id, state_id, cat
+), ot AS (
+  SELECT u.flow_id, u.state_id, u.user_code, u.n, u.mean,
+         (SELECT avg(x.v) FROM smp x WHERE x.flow_id = u.flow_id AND x.state_id = u.state_id
+            AND x.cat <> u.user_code) AS others_mean
+  FROM u
+), sd AS (
+  SELECT flow_id, state_id, CASE WHEN nn > k THEN sqrt(ssw / (nn - k)) END AS pooled_sd FROM st
+)
+SELECT CAST(ot.flow_id AS INTEGER) AS flow_id, CAST(ot.state_id AS INTEGER) AS state_id, ot.user_code, ot.n, ot.mean,
+       ot.others_mean, sd.pooled_sd,
+       CASE WHEN sd.pooled_sd > 0 AND ot.others_mean IS NOT NULL THEN (ot.mean - ot.others_mean) / sd.pooled_sd END
+         AS effect,
+       CAST(row_number() OVER (PARTITION BY ot.flow_id, ot.state_id ORDER BY ot.mean DESC, ot.user_code) AS INTEGER)
+         AS slowness_rank
+FROM ot JOIN sd USING (flow_id, state_id)"""
+
+
 def _pooled(measure: str) -> str:
     return f"""c AS (
   SELECT flow_id, state_id, user_code, state_start_ms, CAST({measure} AS DOUBLE) AS mv, 0 AS g FROM state_log

@@ -54,13 +54,12 @@ def _user_moments(kept: DataFrame, by: list[str], begin, end, tz: str) -> DataFr
                  F.count_if(starts_within(F.col("state_start_ms"), begin, end, tz)).alias("n_in_window")))
 
 
-def step_user_sums(log: DataFrame, begin, end, measures: list[str] | None = None,
-                   steps: DataFrame | None = None, tz: str = "UTC", scope: str = "eligibility",
-                   relative_error: float = 0.0, min_user_rows: int = MIN_USER_ROWS) -> DataFrame:
-    """Per (step, measure): n, k, grand mean, ssb and ssw over the qualifying users' kept rows.
+def qualifying_user_moments(log: DataFrame, begin, end, measures: list[str] | None = None,
+                            steps: DataFrame | None = None, tz: str = "UTC", scope: str = "eligibility",
+                            relative_error: float = 0.0, min_user_rows: int = MIN_USER_ROWS) -> DataFrame:
+    """Per (step, measure, qualifying user): n, mean and population variance of the kept rows.
 
-    Steps come from ``steps`` (all non-NULL steps if None).  Only steps with at
-    least one qualifying user appear.
+    Steps come from ``steps`` (all non-NULL steps if None).
     """
     measures = measures or ["working_duration"]
     cleaned = complete_rows(log, "anova").where((F.col("working_duration") > 0) & all_present(STEP))
@@ -74,8 +73,49 @@ def step_user_sums(log: DataFrame, begin, end, measures: list[str] | None = None
     by = [*STEP, "measure"]
     fences = iqr_fences(rows, "value", by, relative_error=relative_error)
     kept = join_on_keys(rows, fences.select(*by, "lower", "upper"), by, null_safe=False).where(inside("value"))
-    users = _user_moments(kept, by, begin, end, tz).where(F.col("n_in_window") >= min_user_rows)
-    return anova_sums(users, by)
+    return _user_moments(kept, by, begin, end, tz).where(F.col("n_in_window") >= min_user_rows)
+
+
+def step_user_sums(log: DataFrame, begin, end, measures: list[str] | None = None,
+                   steps: DataFrame | None = None, tz: str = "UTC", scope: str = "eligibility",
+                   relative_error: float = 0.0, min_user_rows: int = MIN_USER_ROWS) -> DataFrame:
+    """Per (step, measure): n, k, grand mean, ssb and ssw over the qualifying users' kept rows.
+
+    Only steps with at least one qualifying user appear.
+    """
+    users = qualifying_user_moments(log, begin, end, measures, steps, tz, scope, relative_error, min_user_rows)
+    return anova_sums(users, [*STEP, "measure"])
+
+
+def user_effects(log: DataFrame, begin, end, measure: str = "working_duration",
+                 steps: DataFrame | None = None, tz: str = "UTC", scope: str = "eligibility",
+                 relative_error: float = 0.0, min_user_rows: int = MIN_USER_ROWS) -> DataFrame:
+    """Which users make a step slow: each qualifying user against the step's other users.
+
+    Over the same sample as the user ANOVA, per (step, user): n and mean of
+    the measure, the mean of the step's other qualifying users, the pooled
+    within-user standard deviation sqrt(SSW / (N - k)), the effect
+    (mean - others' mean) / pooled SD, and slowness_rank, 1 for the highest
+    mean.  Effect is NULL when the step has one user or no within-user spread.
+    The per-user moments are small, so the per-step totals come from windows
+    over them rather than from the rows.
+    """
+    users = qualifying_user_moments(log, begin, end, [measure], steps, tz, scope, relative_error, min_user_rows)
+    step = Window.partitionBy(*STEP)
+    total_n = F.sum("n").over(step)
+    total = F.sum(F.col("n") * F.col("mean")).over(step)
+    ssw = F.sum(F.col("n") * F.col("var_pop")).over(step)
+    k = F.count("*").over(step)
+    with_totals = users.select(
+        *STEP, "user_code", "n", "mean", total_n.alias("__n"), total.alias("__sum"), ssw.alias("__ssw"),
+        k.alias("__k"), F.row_number().over(step.orderBy(F.col("mean").desc(), "user_code")).alias("slowness_rank"))
+    others = F.try_divide(F.col("__sum") - F.col("n") * F.col("mean"), (F.col("__n") - F.col("n")).cast("double"))
+    pooled_sd = F.when(F.col("__n") > F.col("__k"), F.sqrt(F.col("__ssw") / (F.col("__n") - F.col("__k"))))
+    out = with_totals.withColumn("others_mean", others).withColumn("pooled_sd", pooled_sd)
+    effect = F.when((F.col("pooled_sd") > 0) & F.col("others_mean").isNotNull(),
+                    (F.col("mean") - F.col("others_mean")) / F.col("pooled_sd"))
+    return out.select(F.col("flow_id").cast("int"), F.col("state_id").cast("int"), "user_code", "n", "mean",
+                      "others_mean", "pooled_sd", effect.alias("effect"), F.col("slowness_rank").cast("int"))
 
 
 def step_user_anova(log: DataFrame, begin, end, measures: list[str] | None = None,

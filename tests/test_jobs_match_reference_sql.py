@@ -58,6 +58,8 @@ CASES = [
     (analyses.trend_sweep_all_measures, ref.TREND_SWEEP_ALL_MEASURES, TREND_KEYS),
     (analyses.trend_sweep_all_steps, ref.TREND_SWEEP_ALL_STEPS, TREND_KEYS),
     (analyses.flagged_steps, ref.FLAGGED_STEPS, STEP_KEYS),
+    (analyses.trend_sweep_active, ref.TREND_SWEEP_ACTIVE, TREND_KEYS),
+    (analyses.user_effects, ref.USER_EFFECTS, STEP_KEYS + ["user_code"]),
 ]
 
 # Sums of squares and their ratios accumulate rounding differently in the two
