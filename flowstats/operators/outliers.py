@@ -38,23 +38,30 @@ def _usable(value: Column) -> Column:
 
 
 def quartiles(df: DataFrame, column: str, by: list[str] = STEP, relative_error: float = 0.0,
-              extra: dict[str, Column] | None = None) -> DataFrame:
+              extra: dict[str, Column] | None = None, weight: str | None = None) -> DataFrame:
     """Per group: ``n`` usable values and quartiles ``q1``, ``q3`` of ``column``.
 
-    ``extra`` adds named aggregates over the group's rows; each must be a
-    min or max, since they are combined across the per-value counts.
+    ``extra`` adds named aggregates over the group's rows, combined across
+    the per-value counts by the suffix of their name: ``_min``, ``_max`` or
+    ``_sum``.  ``weight`` names a column of row counts when ``df`` is already
+    a table of (value, count) pairs; each row then stands for that many
+    values.  Weighted input supports exact quartiles only.
     """
     extra = extra or {}
     value = F.col(column).cast("double")
-    rows = df.select(*by, value.alias("__v"), *[c.alias(k) for k, c in extra.items()]).where(_usable(F.col("__v")))
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    rows = (df.select(*by, value.alias("__v"), w.alias("__w"), *[c.alias(k) for k, c in extra.items()])
+            .where(_usable(F.col("__v"))))
     if relative_error > 0:
+        if weight:
+            raise ValueError("approximate quartiles need one row per value, not weighted counts")
         accuracy = sketch_accuracy(relative_error)
         q = F.percentile_approx("__v", [0.25, 0.75], accuracy)
         return rows.groupBy(*by).agg(
             F.count("*").alias("n"), q[0].alias("q1"), q[1].alias("q3"),
             *[_combine(k) for k in extra],
         )
-    counts = rows.groupBy(*by, "__v").agg(F.count("*").alias("__c"), *[_combine(k) for k in extra])
+    counts = rows.groupBy(*by, "__v").agg(F.sum("__w").alias("__c"), *[_combine(k) for k in extra])
     group = Window.partitionBy(*by)
     running = group.orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = counts.select(
@@ -71,9 +78,13 @@ def quartiles(df: DataFrame, column: str, by: list[str] = STEP, relative_error:
 
 
 def _combine(name: str) -> Column:
-    if name.endswith("_min") or name.startswith("min_"):
+    if name.endswith("_min"):
         return F.min(name).alias(name)
-    return F.max(name).alias(name)
+    if name.endswith("_max"):
+        return F.max(name).alias(name)
+    if name.endswith("_sum"):
+        return F.sum(name).alias(name)
+    raise ValueError(f"extra aggregate {name!r} must end in _min, _max or _sum")
 
 
 def with_fences(quarts: DataFrame, whisker: float = 1.5) -> DataFrame:

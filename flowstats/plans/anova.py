@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from flowstats.functions.calendar import add_months, interval_label, starts_within, to_date_value
 from flowstats.operators.anova import anova_sums
 from flowstats.operators.keys import join_on_keys
-from flowstats.operators.outliers import iqr_fences, inside
+from flowstats.operators.outliers import inside, iqr_fences, quartiles, with_fences
 from flowstats.operators.prepare import all_present, complete_rows, listed_steps, in_date_window
 from flowstats.operators.reports import anova_report
 from flowstats.schema import STEP
@@ -54,12 +54,58 @@ def _user_moments(kept: DataFrame, by: list[str], begin, end, tz: str) -> DataFr
                  F.count_if(starts_within(F.col("state_start_ms"), begin, end, tz)).alias("n_in_window")))
 
 
+def user_value_counts(rows: DataFrame, by: list[str], begin, end, tz: str = "UTC") -> DataFrame:
+    """The log reduced to row counts ``c`` per (group, user, value, in-window flag).
+
+    Every later stage of the user test depends on a row only through these
+    keys, so this table carries all the test needs; it is aggregated
+    map-side before the shuffle.  Both the fences and the per-user moments
+    read it.  The flag is a grouping key rather than a second count so that
+    the optimizer cannot prune it from one of the two readers: the readers
+    then stay identical and Spark computes the counts once, from one scan of
+    the log.  For the same reason the filters on usable values and present
+    keys are stated here rather than inferred separately on each side.  (With
+    several measures unpivoted, the optimizer still infers different
+    filters above the unpivot, and the log is read once per branch.)
+    """
+    in_window = starts_within(F.col("state_start_ms"), begin, end, tz)
+    usable = F.col("value").isNotNull() & ~F.isnan("value") & all_present(by)
+    return (rows.where(usable).withColumn("in_window", in_window)
+            .groupBy(*by, "user_code", "value", "in_window").agg(F.count("*").alias("c")))
+
+
+def moments_from_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+    """Per (group, user): n, mean, population variance and in-window count.
+
+    Exact: the mean comes first (a window over the user's distinct values),
+    then the squared deviations, so no sum-of-squares cancellation occurs.
+    A NULL user gets a NULL in-window count, so no eligibility gate passes
+    it.  That is deliberately not a filter on the user: a filter would be
+    pushed below the value counts on this branch only, and the plan could
+    no longer share one scan between the fences and the moments.
+    """
+    user = Window.partitionBy(*by, "user_code")
+    n = F.sum("c").over(user)
+    mean = F.sum(F.col("c") * F.col("value")).over(user) / n
+    dev = counts.select(*by, "user_code", "c", "in_window", (F.col("value") - mean).alias("__d"),
+                        mean.alias("__mean"))
+    counted_in_window = F.when(F.col("user_code").isNotNull(), F.when(F.col("in_window"), F.col("c")).otherwise(0))
+    return dev.groupBy(*by, "user_code").agg(
+        F.sum("c").alias("n"),
+        F.max("__mean").alias("mean"),
+        (F.sum(F.col("c") * F.col("__d") * F.col("__d")) / F.sum("c")).alias("var_pop"),
+        F.sum(counted_in_window).alias("n_in_window"),
+    )
+
+
 def qualifying_user_moments(log: DataFrame, begin, end, measures: list[str] | None = None,
                             steps: DataFrame | None = None, tz: str = "UTC", scope: str = "eligibility",
                             relative_error: float = 0.0, min_user_rows: int = MIN_USER_ROWS) -> DataFrame:
     """Per (step, measure, qualifying user): n, mean and population variance of the kept rows.
 
-    Steps come from ``steps`` (all non-NULL steps if None).
+    Steps come from ``steps`` (all non-NULL steps if None).  With exact
+    fences the whole computation runs on :func:`user_value_counts`; the
+    approximate sketch needs the rows themselves for the fences.
     """
     measures = measures or ["working_duration"]
     cleaned = complete_rows(log, "anova").where((F.col("working_duration") > 0) & all_present(STEP))
@@ -71,9 +117,24 @@ def qualifying_user_moments(log: DataFrame, begin, end, measures: list[str] | No
         raise ValueError(f"scope must be 'eligibility' or 'rows', not {scope!r}")
     rows = measure_rows(cleaned, measures, [*STEP, "user_code", "state_start_ms"])
     by = [*STEP, "measure"]
-    fences = iqr_fences(rows, "value", by, relative_error=relative_error)
-    kept = join_on_keys(rows, fences.select(*by, "lower", "upper"), by, null_safe=False).where(inside("value"))
-    return _user_moments(kept, by, begin, end, tz).where(F.col("n_in_window") >= min_user_rows)
+    counts = user_value_counts(rows, by, begin, end, tz)
+    if relative_error > 0:
+        fences = iqr_fences(rows, "value", by, relative_error=relative_error)
+    else:
+        fences = step_fences_from_counts(counts, by)
+    return qualifying_from_counts(counts, fences, by, min_user_rows)
+
+
+def step_fences_from_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+    """Exact per-group fences from :func:`user_value_counts`."""
+    return with_fences(quartiles(counts, "value", by, weight="c"))
+
+
+def qualifying_from_counts(counts: DataFrame, fences: DataFrame, by: list[str],
+                           min_user_rows: int = MIN_USER_ROWS) -> DataFrame:
+    """Moments of the users with at least ``min_user_rows`` kept in-window rows."""
+    kept = join_on_keys(counts, fences.select(*by, "lower", "upper"), by, null_safe=False).where(inside("value"))
+    return moments_from_counts(kept, by).where(F.col("n_in_window") >= min_user_rows)
 
 
 def step_user_sums(log: DataFrame, begin, end, measures: list[str] | None = None,

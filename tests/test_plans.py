@@ -61,6 +61,20 @@ def test_fences_read_only_the_needed_columns(spark, sf0001):
         assert f"{unused}:" not in plan
 
 
-def test_sweep_reads_the_log_twice(spark, sf0001):
-    plan = _plan(analyses.anova_sweep(spark, sf0001))
-    assert plan.count("state_log.parquet]") == 2
+def _final_plan(df) -> str:
+    """The plan adaptive execution actually ran, after an action on the same DataFrame."""
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    text = out.getvalue()
+    return text.split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("job", [analyses.anova_sweep, analyses.anova_sweep_all_steps, analyses.anova_sweep_rows_scope,
+                                 analyses.user_anova, analyses.user_effects], ids=lambda j: j.__name__)
+def test_user_test_reads_the_log_once(spark, sf0001, job):
+    plan = _final_plan(job(spark, sf0001))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "user_code" in line]
+    assert len(scans) == 1, plan
+    assert "ReusedExchange" in plan
