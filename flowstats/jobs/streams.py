@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from flowstats.jobs.settings import STANDARD, RunSettings
-from flowstats.plans.anova import step_user_anova
 from flowstats.plans.trend import trend_sweep
 from flowstats.sources.state_log import load_periods, load_worklist
 from flowstats.sources.storage import library_path, new_run_id
@@ -77,13 +76,9 @@ def stream_anova_sweep(spark: SparkSession, data_dir: str, s: RunSettings = STAN
     """The per-step user ANOVA of the listed steps, refreshed as log files arrive."""
     root = _root(spark, "anova_sweep")
     begin, end = s.anova_window
-
-    def compute(log: DataFrame, steps: DataFrame) -> DataFrame:
-        return step_user_anova(log, begin, end, [s.anova_measure], steps, s.tz,
-                               computed_at=s.computed_at, alpha=s.alpha)
-
-    run(sweeps.start_refresh(spark, data_dir, f"{root}/log", f"{root}/results", f"{root}/checkpoint",
-                             load_worklist(spark, data_dir), compute, LOG_FILES))
+    run(sweeps.start_anova_refresh(spark, data_dir, f"{root}/results", f"{root}/checkpoint",
+                                   load_worklist(spark, data_dir), begin, end, s.anova_measure, s.tz, LOG_FILES,
+                                   computed_at=s.computed_at, alpha=s.alpha))
     return sweeps.read_anova_results(spark, f"{root}/results")
 
 

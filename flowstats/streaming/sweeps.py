@@ -1,8 +1,14 @@
 """Keeping the per-step ANOVA and trend results current while log rows stream in.
 
-The tests need each step's whole history (exact fences, renumbering after a
-late row), so they cannot be updated from a running aggregate.  Each
-micro-batch instead:
+**User ANOVA.**  The test depends on a row only through its (step, user,
+value, in-window) key, so the stream maintains row counts per key as a
+stateful aggregation; the state grows with the number of distinct keys, not
+with rows.  Every trigger hands the complete counts to a batch step that
+computes exact fences, the gate and the test for every step, and replaces
+the results.
+
+**Trend.**  Numbering visits by instance id needs the rows themselves, and a
+late row renumbers its step, so each micro-batch instead:
 
 1. stores its rows in a log table, as the batch's own partition;
 2. finds the listed steps the batch touched;
@@ -25,7 +31,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from flowstats.operators.prepare import all_present, listed_steps
+from flowstats.functions.calendar import interval_label
+from flowstats.operators.anova import anova_sums
+from flowstats.operators.prepare import all_present, complete_rows, listed_steps
+from flowstats.operators.reports import anova_report
+from flowstats.plans.anova import measure_rows, qualifying_from_counts, step_fences_from_counts, user_value_counts
 from flowstats.schema import (
     ANOVA_REPORT_SCHEMA,
     LOG_COLUMNS,
@@ -71,6 +81,41 @@ def start_refresh(spark: SparkSession, source: str, store_path: str, results_pat
     return writer.start()
 
 
+def anova_from_counts(counts: DataFrame, batch_id: int, results_path: str, label: str,
+                      computed_at: str | None = None, alpha: float = 0.05) -> None:
+    """Recompute every step's user ANOVA from the complete value counts and store it."""
+    by = [*STEP, "measure"]
+    counts = counts.persist()
+    try:
+        fences = step_fences_from_counts(counts, by)
+        users = qualifying_from_counts(counts, fences, by)
+        records = anova_report(anova_sums(users, by), F.col("measure"), label, computed_at, alpha=alpha)
+        records = records.withColumn("live", F.lit(True))
+        gone = (counts.select(*STEP).distinct().join(records.select(*STEP), on=STEP, how="left_anti")
+                .withColumn("live", F.lit(False)))
+        replace_partitions(records.unionByName(gone, allowMissingColumns=True), results_path, STEP)
+    finally:
+        counts.unpersist()
+
+
+def start_anova_refresh(spark: SparkSession, source: str, results_path: str, checkpoint: str,
+                        worklist: DataFrame, begin, end, measure: str = "working_duration", tz: str = "UTC",
+                        pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
+                        available_now: bool = True, processing_time: str | None = None,
+                        computed_at: str | None = None, alpha: float = 0.05) -> StreamingQuery:
+    """Keep the user ANOVA of the listed steps current as log files arrive."""
+    stream = log_stream(spark, source, pattern, max_files_per_trigger)
+    cleaned = (complete_rows(stream, "anova").where((F.col("working_duration") > 0) & all_present(STEP))
+               .join(listed_steps(worklist), on=STEP, how="left_semi"))
+    rows = measure_rows(cleaned, [measure], [*STEP, "user_code", "state_start_ms"])
+    counts = user_value_counts(rows, [*STEP, "measure"], begin, end, tz)
+    label = interval_label(begin, end)
+    writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, bid: anova_from_counts(df, bid, results_path, label, computed_at, alpha)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
+    return writer.start()
+
+
 def read_live(spark: SparkSession, results_path: str, schema: T.StructType) -> DataFrame:
     """The current records of a refreshed results table, tombstones skipped."""
     full = T.StructType(schema.fields + [T.StructField("live", T.BooleanType())])

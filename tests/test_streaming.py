@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowstats.jobs import analyses
 from flowstats.jobs import reference_sql as ref
-from flowstats.plans.anova import step_user_anova
+from flowstats.plans.trend import trend_sweep
 from flowstats.schema import RAW_LOG_COLUMNS
 from flowstats.streaming import ingest, rollups, sweeps
 from flowstats.streaming.source import log_stream, run
@@ -81,21 +81,34 @@ def test_running_moments_count_every_delivery_once(spark, scratch, sf0001, waves
     assert_same(actual.toPandas(), duck(ref.STEP_USER_MOMENTS, sf0001), rel=1e-9)
 
 
-def test_refreshed_sweep_equals_the_batch_sweep(spark, scratch, sf0001, waves):
+def test_refreshed_anova_equals_the_batch_sweep(spark, scratch, sf0001, waves):
     files, inbox = waves
     worklist = spark.read.parquet(f"{sf0001}/worklist.parquet")
     begin, end = dt.date(2025, 7, 30), dt.date(2025, 10, 30)
+    results, ckpt = os.path.join(scratch, "results"), os.path.join(scratch, "ckpt")
+    for wave in (files[:2], files[2:]):
+        _arrive(wave, inbox)
+        run(sweeps.start_anova_refresh(spark, inbox, results, ckpt, worklist, begin, end, max_files_per_trigger=1))
+    actual = sweeps.read_anova_results(spark, results).toPandas()
+    expected = analyses.anova_sweep(spark, sf0001).toPandas()
+    assert_same(actual, expected, ["flow_id", "state_id"])
+
+
+def test_refreshed_trend_equals_the_batch_sweep(spark, scratch, sf0001, waves):
+    files, inbox = waves
+    worklist = spark.read.parquet(f"{sf0001}/worklist.parquet")
+    periods = spark.read.parquet(f"{sf0001}/periods.parquet")
 
     def compute(log, steps):
-        return step_user_anova(log, begin, end, steps=steps)
+        return trend_sweep(log, periods, steps, period_names=["Last1Month", "Last3Months"])
 
     store, results, ckpt = (os.path.join(scratch, n) for n in ("store", "results", "ckpt"))
-    for wave in (files[:2], files[2:]):
+    for wave in (files[:3], files[3:]):
         _arrive(wave, inbox)
         run(sweeps.start_refresh(spark, inbox, store, results, ckpt, worklist, compute, max_files_per_trigger=1))
-    actual = sweeps.read_anova_results(spark, results).toPandas()
-    expected = analyses.anova_sweep(spark, sf0001).toPandas()
-    assert_same(actual, expected, ["flow_id", "state_id"])
+    actual = sweeps.read_trend_results(spark, results).toPandas()
+    assert_same(actual, duck(ref.TREND_SWEEP_ACTIVE, sf0001), ["flow_id", "state_id", "period"],
+                rel=1e-6, loose={"p_value": 2e-6})
 
 
 def test_a_step_that_stops_qualifying_loses_its_row(spark, scratch):
@@ -119,8 +132,7 @@ def test_a_step_that_stops_qualifying_loses_its_row(spark, scratch):
     store, results, ckpt = (os.path.join(scratch, n) for n in ("store", "results", "ckpt"))
 
     def refresh():
-        run(sweeps.start_refresh(spark, os.path.join(scratch, "inbox"), store, results, ckpt, worklist,
-                                 lambda log, steps: step_user_anova(log, begin, end, steps=steps)))
+        run(sweeps.start_anova_refresh(spark, os.path.join(scratch, "inbox"), results, ckpt, worklist, begin, end))
         return sweeps.read_anova_results(spark, results).collect()
 
     write(first, "a")
