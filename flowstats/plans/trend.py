@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowstats.functions.calendar import local_date
-from flowstats.operators.keys import join_on_keys
+from flowstats.operators.keys import broadcast_if_bounded, join_on_keys
 from flowstats.operators.outliers import inside, quartiles, with_fences
 from flowstats.operators.prepare import all_present, complete_rows, listed_steps
 from flowstats.operators.regression import (
@@ -65,12 +65,19 @@ def trend_rows(log: DataFrame, periods: DataFrame, measures: list[str], steps: D
 
 
 def trend_tests(rows: DataFrame, relative_error: float = 0.0, min_rows: int = MIN_TREND_ROWS,
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Fences, gate, numbering, fit and t statistic for each (step, period, measure)."""
+                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, max_groups: int | None = None) -> DataFrame:
+    """Fences, gate, numbering, fit and t statistic for each (step, period, measure).
+
+    ``max_groups`` bounds the number of (step, period, measure) groups when
+    the caller knows one; a small enough fence table is then broadcast, so
+    the rows are never shuffled by group (where one large step would fill a
+    single partition) before they are split into id ranges.
+    """
     by = [*STEP, "period", "date_interval", "measure"]
     extra = {"id_min": F.col("instance_run_id"), "id_max": F.col("instance_run_id")}
     fences = with_fences(quartiles(rows, "value", by, relative_error, extra))
-    kept = join_on_keys(rows, fences.select(*by, "lower", "upper", "n", "id_min", "id_max"), by, null_safe=False)
+    fences = broadcast_if_bounded(fences.select(*by, "lower", "upper", "n", "id_min", "id_max"), max_groups)
+    kept = join_on_keys(rows, fences, by, null_safe=False)
     kept = kept.where(inside("value")).withColumn(
         "__bucket", _bucket(F.col("instance_run_id"), F.col("id_min"), F.col("id_max"), F.col("n"),
                             rows_per_bucket))
@@ -88,8 +95,12 @@ def trend_sweep(log: DataFrame, periods: DataFrame, worklist: DataFrame | None =
     """
     if period_names is not None:
         periods = periods.where(F.col("period").isin(period_names))
-    rows = trend_rows(log, periods, measures or ["state_duration"], worklist, tz)
-    tests = trend_tests(rows, relative_error, rows_per_bucket=rows_per_bucket)
+    measures = measures or ["state_duration"]
+    rows = trend_rows(log, periods, measures, worklist, tz)
+    # The worklist and the periods are small configuration tables; counting
+    # them bounds the number of groups, and with it the fence table's size.
+    max_groups = None if worklist is None else worklist.count() * periods.count() * len(measures)
+    tests = trend_tests(rows, relative_error, rows_per_bucket=rows_per_bucket, max_groups=max_groups)
     return trend_report(tests, alpha, computed_at)
 
 
