@@ -51,22 +51,30 @@ def _same(keys: str, left: str = "a", right: str = "b") -> str:
 
 
 def _p_series(tests: str) -> str:
-    """CTE fp(id, p_value): upper tail of F(d1, d2) at f for rows of ``tests(id, f, d1, d2)``."""
+    """CTE fp(id, p_value): upper tail of F(d1, d2) at f for rows of ``tests(id, f, d1, d2)``.
+
+    The tail is I(x; a, b) with x = d2 / (d2 + d1 f), a = d2 / 2, b = d1 / 2,
+    summed as its power series.  Where that converges slowly
+    (x > (a + 1) / (a + b + 2)) the complement 1 - I(1 - x; b, a) is summed
+    instead; there the tail is not small, so the subtraction loses nothing
+    that matters.  50,000 terms suffice for a up to about ten thousand.
+    """
     return f"""fz AS (
-  SELECT id, CAST(d2 AS DOUBLE) / (d2 + d1 * f) AS x0, CAST(d2 AS DOUBLE) / 2 AS a0, CAST(d1 AS DOUBLE) / 2 AS b0,
-         d1 * f < least(CAST(d2 AS DOUBLE), 4000) AS flip
+  SELECT id, CAST(d2 AS DOUBLE) / (d2 + d1 * f) AS x0, CAST(d2 AS DOUBLE) / 2 AS a0, CAST(d1 AS DOUBLE) / 2 AS b0
   FROM {tests} WHERE f IS NOT NULL AND d1 > 0 AND d2 > 0
+), fw AS (
+  SELECT *, x0 > (a0 + 1) / (a0 + b0 + 2) AS flip FROM fz
 ), fu AS (
   SELECT id, flip, CASE WHEN flip THEN 1 - x0 ELSE x0 END AS x,
          CASE WHEN flip THEN b0 ELSE a0 END AS a, CASE WHEN flip THEN a0 ELSE b0 END AS b
-  FROM fz
+  FROM fw
 ), fv AS (
   SELECT id, flip, sum(CASE WHEN x = 0 THEN 0
                             ELSE exp(lgamma(a + b + j) - lgamma(a + 1 + j) - lgamma(b)
                                      + (a + j) * ln(x) + b * ln(1 - x)) END) AS i
-  FROM fu, range(5000) t(j) GROUP BY id, flip
+  FROM fu, range(50000) t(j) GROUP BY id, flip
 ), fp AS (
-  SELECT id, least(1.0, abs(CASE WHEN flip THEN 1 - i ELSE i END)) AS p_value FROM fv
+  SELECT id, least(1.0, greatest(0.0, CASE WHEN flip THEN 1 - i ELSE i END)) AS p_value FROM fv
 )"""
 
 

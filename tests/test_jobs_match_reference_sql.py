@@ -63,8 +63,8 @@ CASES = [
 ]
 
 # Sums of squares and their ratios accumulate rounding differently in the two
-# engines; p-values from the reference series carry an absolute error near 1e-7.
-LOOSE = {"p_value": 2e-6, "anova_p_value": 2e-6}
+# engines, and the reference p-values come from a truncated series.
+LOOSE = {"p_value": 1e-9, "anova_p_value": 1e-9}
 
 
 def _check(spark, job, sql, keys, data_dir):
