@@ -19,29 +19,33 @@ def _tables(spark: SparkSession, data_dir: str):
 
 
 def user_anova(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """User ANOVA of the configured step over the user-test window (a zero id runs the whole-log test)."""
     begin, end = s.anova_window
     return anova_plans.user_anova(load_state_log(spark, data_dir), *s.step, begin, end, s.anova_measure,
                                   s.tz, computed_at=s.computed_at)
 
 
 def pooled_user_anova(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """One user ANOVA over the whole log with global fences, labelled as step (0, 0)."""
     begin, end = s.anova_window
     return anova_plans.pooled_user_anova(load_state_log(spark, data_dir), begin, end, [s.anova_measure],
                                          s.tz, computed_at=s.computed_at)
 
 
 def pooled_anova_by_measure(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """The whole-log user ANOVA for working and for state duration."""
     begin, end = s.anova_window
     return anova_plans.pooled_user_anova(load_state_log(spark, data_dir), begin, end,
                                          list(s.anova_measures), s.tz, computed_at=s.computed_at)
 
 
-def _sweep(spark: SparkSession, data_dir: str, s: RunSettings, listed: bool = True, **kw) -> DataFrame:
+def _sweep(spark: SparkSession, data_dir: str, s: RunSettings, listed: bool = True,
+           measures: list[str] | None = None, scope: str = "eligibility", relative_error: float = 0.0) -> DataFrame:
     log, worklist, _ = _tables(spark, data_dir)
     begin, end = s.anova_window
-    measures = kw.pop("measures", [s.anova_measure])
-    return anova_plans.step_user_anova(log, begin, end, measures, worklist if listed else None, s.tz,
-                                       computed_at=s.computed_at, alpha=s.alpha, **kw)
+    return anova_plans.step_user_anova(log, begin, end, measures or [s.anova_measure],
+                                       worklist if listed else None, s.tz, scope, relative_error,
+                                       computed_at=s.computed_at, alpha=s.alpha)
 
 
 def anova_sweep(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
@@ -50,18 +54,22 @@ def anova_sweep(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -
 
 
 def anova_sweep_all_steps(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """User ANOVA of every step present in the log, without a worklist."""
     return _sweep(spark, data_dir, s, listed=False)
 
 
 def anova_sweep_by_measure(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """User ANOVA of every listed step for working and for state duration."""
     return _sweep(spark, data_dir, s, measures=list(s.anova_measures))
 
 
 def anova_sweep_rows_scope(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """User ANOVA of every listed step where the window restricts the tested rows, not only who qualifies."""
     return _sweep(spark, data_dir, s, scope="rows")
 
 
 def anova_sweep_approx(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """User ANOVA of every listed step with fences from approximate quartiles."""
     return _sweep(spark, data_dir, s, relative_error=s.approx_error)
 
 
@@ -86,20 +94,23 @@ def anova_report(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD)
 
 
 def _trend(spark: SparkSession, data_dir: str, s: RunSettings, listed: bool = True,
-           periods: list[str] | None = None, measures: list[str] | None = None, **kw) -> DataFrame:
+           periods: list[str] | None = None, measures: list[str] | None = None,
+           relative_error: float = 0.0) -> DataFrame:
     log, worklist, period_table = _tables(spark, data_dir)
     return trend_plans.trend_sweep(log, period_table, worklist if listed else None,
                                    measures or [s.trend_measure], periods, s.alpha, s.tz,
-                                   computed_at=s.computed_at, **kw)
+                                   relative_error=relative_error, computed_at=s.computed_at)
 
 
 def duration_trend(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Trend test of the configured step in the configured period."""
     log, _, periods = _tables(spark, data_dir)
     return trend_plans.duration_trend(log, *s.step, periods, s.period, s.trend_measure, s.alpha, s.tz,
                                       s.computed_at)
 
 
 def trend_by_period(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Trend tests of the configured step in every period, each with its own cleaning, gate and numbering."""
     log, _, periods = _tables(spark, data_dir)
     return trend_plans.trend_by_period(log, *s.step, periods, s.trend_measure, s.alpha, s.tz,
                                        s.computed_at)
@@ -121,14 +132,17 @@ def trend_sweep_active(spark: SparkSession, data_dir: str, s: RunSettings = STAN
 
 
 def trend_sweep_all_measures(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Trend tests of every listed step in the active periods for each of the four durations."""
     return _trend(spark, data_dir, s, periods=list(s.active_periods), measures=list(s.trend_measures))
 
 
 def trend_sweep_all_steps(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Trend tests in the active periods for every step present in the log, without a worklist."""
     return _trend(spark, data_dir, s, listed=False, periods=list(s.active_periods))
 
 
 def trend_sweep_approx(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Trend tests of every listed step in the active periods with fences from approximate quartiles."""
     return _trend(spark, data_dir, s, periods=list(s.active_periods), relative_error=s.approx_error)
 
 

@@ -37,39 +37,48 @@ def read_state_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_rows_anova(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows complete enough for the user test: instance id, working and state duration present."""
     return prepare.complete_rows(_log(spark, data_dir), "anova")
 
 
 def complete_rows_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows complete enough for trend tests and the export: instance, four durations, start and end present."""
     return prepare.complete_rows(_log(spark, data_dir), "full")
 
 
 def positive_duration(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Log rows whose test measure (working duration) is strictly positive; zero durations mark automatic states."""
     return prepare.positive_duration(_log(spark, data_dir), s.anova_measure)
 
 
 def select_step(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """The log rows of the configured step."""
     return prepare.select_step(_log(spark, data_dir), *s.step)
 
 
 def in_date_window(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Log rows whose visit started on a calendar day of the user-test window (bounds pushed to the scan)."""
     begin, end = s.anova_window
     return prepare.in_date_window(_log(spark, data_dir), begin, end, s.tz)
 
 
 def select_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log rows of the steps listed in the worklist, each row once however often its step is listed."""
     return prepare.select_steps(_log(spark, data_dir), load_worklist(spark, data_dir))
 
 
 def category_values(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """The log reduced to step keys, the user as category and the measure as a double, the user test's input shape."""
     return prepare.category_values(_log(spark, data_dir), "user_code", s.anova_measure)
 
 
 def order_by_instance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole log sorted by instance id, as the export writes it."""
     return prepare.order_by_instance(_log(spark, data_dir))
 
 
 def with_calendar_columns(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Each visit with the calendar day and hour of its start and end in the configured time zone."""
     return prepare.with_calendar_columns(_log(spark, data_dir), s.tz)
 
 
@@ -85,11 +94,13 @@ def iqr_fences_approx(spark: SparkSession, data_dir: str, s: RunSettings = STAND
 
 
 def remove_outliers(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Cleaned rows within their step's exact 1.5-IQR fences of working duration, bounds included."""
     cleaned = anova_cleaned(_log(spark, data_dir))
     return outliers.remove_outliers(cleaned, s.anova_measure, STEP).select(*LOG_COLUMNS)
 
 
 def remove_outliers_approx(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Cleaned rows within their step's fences from approximate quartiles (configured rank error)."""
     cleaned = anova_cleaned(_log(spark, data_dir))
     return outliers.remove_outliers(cleaned, s.anova_measure, STEP,
                                     relative_error=s.approx_error).select(*LOG_COLUMNS)
@@ -104,6 +115,7 @@ def outlier_rows(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD)
 
 
 def step_outlier_summary(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Per step: the fences and how many cleaned rows fall inside, below and above them."""
     return outliers.outlier_summary(anova_cleaned(_log(spark, data_dir)), s.anova_measure, STEP)
 
 
@@ -112,6 +124,7 @@ def _fenced(spark: SparkSession, data_dir: str, s: RunSettings) -> DataFrame:
 
 
 def eligible_users(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Per step, the users with more than 30 kept visits starting in the user-test window."""
     begin, end = s.anova_window
     return eligibility.eligible_users(_fenced(spark, data_dir, s), begin, end, s.tz)
 
@@ -125,6 +138,7 @@ def keep_eligible_users(spark: SparkSession, data_dir: str, s: RunSettings = STA
 
 
 def user_step_profile(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Per step and user: kept and in-window visit counts, mean and variance of working duration, eligibility."""
     begin, end = s.anova_window
     return eligibility.user_step_profile(_fenced(spark, data_dir, s), begin, end, s.tz,
                                          measure=s.anova_measure)
@@ -141,6 +155,7 @@ def eligible_steps(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD
 
 
 def keep_eligible_steps(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """The kept one-month trend rows of the steps that pass the 30-row gate."""
     kept = _trend_kept(spark, data_dir, s)
     return eligibility.keep_eligible_steps(kept, eligibility.eligible_steps(kept)).select(*LOG_COLUMNS)
 

@@ -27,22 +27,27 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_way_anova(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """One-way ANOVA of value by exact category for every test of the grouped-sample table."""
     return anova.one_way_anova(_samples(spark, data_dir), TEST, alpha=s.alpha)
 
 
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, mean and population variance of value per test and category."""
     return anova.category_stats(_samples(spark, data_dir), TEST)
 
 
 def anova_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test: total count, grand mean, number of categories and the two degrees of freedom."""
     return anova.anova_totals(anova.category_stats(_samples(spark, data_dir), TEST), TEST)
 
 
 def between_group_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test: the between-category sum of squares and mean square."""
     return anova.between_group_variance(anova.category_stats(_samples(spark, data_dir), TEST), TEST)
 
 
 def within_group_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test: the within-category sum of squares and mean square."""
     return anova.within_group_variance(anova.category_stats(_samples(spark, data_dir), TEST), TEST)
 
 
@@ -55,19 +60,23 @@ def with_f_significance(spark: SparkSession, data_dir: str, s: RunSettings = STA
 
 
 def ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of y on x for every series of the point table."""
     return regression.ols_fit(_points(spark, data_dir), "x", "y", SERIES)
 
 
 def ols_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted value and residual of every point under its series' line."""
     return regression.ols_residuals(_points(spark, data_dir), "x", "y", SERIES)
 
 
 def slope_t_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard error and t statistic of every series' slope against a slope of zero."""
     fit = regression.ols_fit(_points(spark, data_dir), "x", "y", SERIES)
     return regression.slope_t_statistic(fit).select(*SERIES, "n", "dof", "slope", "se", "t_value")
 
 
 def with_t_significance(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Two-sided p-value, significance and stability flags of every series' slope."""
     fit = regression.ols_fit(_points(spark, data_dir), "x", "y", SERIES)
     t = regression.slope_t_statistic(fit).select(*SERIES, "t_value", "dof")
     return significance.with_t_significance(t, "t_value", "dof", s.alpha)

@@ -28,6 +28,7 @@ def _root(spark: SparkSession, name: str) -> str:
 
 
 def stream_state_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming load of the log files into a curated log table, restartable from its checkpoint."""
     root = _root(spark, "ingest")
     run(ingest.start_log_ingest(spark, data_dir, f"{root}/state_log", f"{root}/quarantine",
                                 f"{root}/checkpoint", LOG_FILES))
@@ -59,15 +60,18 @@ def _rollup(spark: SparkSession, data_dir: str, name: str, aggregate, schema: T.
 
 
 def stream_step_user_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count, total, mean and variance of working duration per step and user over the streamed log."""
     return _rollup(spark, data_dir, "step_user_moments", rollups.step_user_moments, MOMENTS_SCHEMA)
 
 
 def stream_daily_step_volume(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Running daily visit counts and duration totals per step, by the day each visit started."""
     return _rollup(spark, data_dir, "daily_step_volume", lambda st: rollups.daily_step_volume(st, s.tz),
                    VOLUME_SCHEMA)
 
 
 def stream_step_fences_approx(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Running approximate quartiles and fences of working duration per step over the streamed log."""
     return _rollup(spark, data_dir, "step_fences_approx",
                    lambda st: rollups.step_fences_approx(st, s.approx_error), FENCES_SCHEMA)
 

@@ -86,8 +86,9 @@ def slope_t_statistic(fit: DataFrame) -> DataFrame:
     return out.withColumn("t_value", t)
 
 
-def _bucket(id_col: Column, lo: Column, hi: Column, n: Column, rows_per_bucket: int) -> Column:
-    """Range bucket of an ordering id so each bucket holds about rows_per_bucket rows."""
+def id_range_bucket(id_col: Column, lo: Column, hi: Column, n: Column, rows_per_bucket: int) -> Column:
+    """Range bucket of an ordering id within [lo, hi] so a group of n rows gets about
+    n / rows_per_bucket buckets of equal id width; a NULL id goes to bucket -1."""
     buckets = F.greatest(F.lit(1), F.ceil(n / F.lit(rows_per_bucket)))
     width = F.greatest(F.lit(1), F.ceil((hi - lo + 1) / buckets))
     return F.coalesce(F.floor((id_col - lo) / width).cast("long"), F.lit(-1).cast("long"))
@@ -109,7 +110,7 @@ def with_sequence_buckets(df: DataFrame, by: list[str], id_col: str,
     stats = group_stats.select(*by, F.col("n").alias("__gn"), F.col("id_min").alias("__lo"),
                                F.col("id_max").alias("__hi"))
     joined = join_on_keys(df, stats, by)
-    bucket = _bucket(F.col(id_col), F.col("__lo"), F.col("__hi"), F.col("__gn"), rows_per_bucket)
+    bucket = id_range_bucket(F.col(id_col), F.col("__lo"), F.col("__hi"), F.col("__gn"), rows_per_bucket)
     return joined.withColumn("__bucket", bucket).drop("__gn", "__lo", "__hi")
 
 

@@ -26,7 +26,7 @@ from flowstats.operators.outliers import inside, quartiles, with_fences
 from flowstats.operators.prepare import all_present, complete_rows, listed_steps
 from flowstats.operators.regression import (
     DEFAULT_ROWS_PER_BUCKET,
-    _bucket,
+    id_range_bucket,
     sequence_fit,
     slope_t_statistic,
 )
@@ -79,7 +79,7 @@ def trend_tests(rows: DataFrame, relative_error: float = 0.0, min_rows: int = MI
     fences = broadcast_if_bounded(fences.select(*by, "lower", "upper", "n", "id_min", "id_max"), max_groups)
     kept = join_on_keys(rows, fences, by, null_safe=False)
     kept = kept.where(inside("value")).withColumn(
-        "__bucket", _bucket(F.col("instance_run_id"), F.col("id_min"), F.col("id_max"), F.col("n"),
+        "__bucket", id_range_bucket(F.col("instance_run_id"), F.col("id_min"), F.col("id_max"), F.col("n"),
                             rows_per_bucket))
     fit = sequence_fit(kept, "value", ORDER, by).where(F.col("n") >= min_rows)
     return slope_t_statistic(fit)
