@@ -17,10 +17,12 @@ sorts a whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as _dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowstats.functions.calendar import local_date
+from flowstats.functions.calendar import add_months, local_date, to_date_value
 from flowstats.operators.keys import broadcast_if_bounded, join_on_keys
 from flowstats.operators.outliers import inside, quartiles, with_fences
 from flowstats.operators.prepare import all_present, complete_rows, listed_steps
@@ -39,6 +41,18 @@ MIN_TREND_ROWS = 30
 ORDER = ["instance_run_id", "state_start_ms", "value"]
 
 
+def periods_before(spark: SparkSession, as_of, days: int = 10, months: tuple[int, ...] = (1, 3, 5)) -> DataFrame:
+    """Look-back periods ending on ``as_of``: the last ``days`` days and the last N calendar months.
+
+    Labels are ``Last10Days``, ``Last1Month``, ``Last3Months`` and so on; each
+    period runs from as_of minus its length to as_of, both days included.
+    """
+    end = to_date_value(as_of)
+    rows = [(f"Last{days}Days", end - _dt.timedelta(days=days), end)]
+    rows += [(f"Last{m}Month" + ("s" if m > 1 else ""), add_months(end, -m), end) for m in months]
+    return spark.createDataFrame(rows, "period string, begin_date date, end_date date")
+
+
 def period_days(periods: DataFrame) -> DataFrame:
     """One row per (period, calendar day) of each period, with its interval label."""
     label = F.concat_ws("~", F.date_format("begin_date", "yyyy-MM-dd"), F.date_format("end_date", "yyyy-MM-dd"))

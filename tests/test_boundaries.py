@@ -154,3 +154,13 @@ def test_zero_id_runs_the_pooled_test(spark):
     rows = _user_rows("AA0001", 40, base=0) + _user_rows("AA0002", 40, base=0)
     out = anova_plans.user_anova(make_log(spark, rows), 0, 7, BEGIN, END).collect()
     assert [(r["flow_id"], r["state_id"], r["df_within"]) for r in out] == [(0, 0, 78.0)]
+
+
+def test_periods_before_as_of_match_calendar_months(spark, sf001):
+    built = {r["period"]: (r["begin_date"], r["end_date"]) for r in
+             trend_plans.periods_before(spark, "2025-10-30").collect()}
+    given = {r["period"]: (r["begin_date"], r["end_date"]) for r in
+             spark.read.parquet(f"{sf001}/periods.parquet").collect()}
+    assert built == given
+    ends = {r["period"]: r["begin_date"] for r in trend_plans.periods_before(spark, "2025-05-31").collect()}
+    assert ends["Last3Months"] == dt.date(2025, 2, 28)

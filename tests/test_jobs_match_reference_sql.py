@@ -95,3 +95,12 @@ def test_ingest_matches_reference(spark, sf001):
     actual = outputs.state_log_ingest(spark, sf001).toPandas()
     expected = duck(ref.CURATED_LOG, sf001)
     assert_same(actual, expected)
+
+
+def test_base_export_round_trip_on_odd_rows(spark, odd):
+    actual = outputs.base_export_job(spark, odd)
+    assert_same(actual.toPandas(), duck(ref.BASE_EXPORT, odd))
+
+
+def test_ingest_matches_reference_on_odd_rows(spark, odd):
+    assert_same(outputs.state_log_ingest(spark, odd).toPandas(), duck(ref.CURATED_LOG, odd))
