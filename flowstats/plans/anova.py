@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowstats.functions.calendar import add_months, interval_label, starts_within, to_date_value
@@ -54,7 +54,8 @@ def _user_moments(kept: DataFrame, by: list[str], begin, end, tz: str) -> DataFr
                  F.count_if(starts_within(F.col("state_start_ms"), begin, end, tz)).alias("n_in_window")))
 
 
-def user_value_counts(rows: DataFrame, by: list[str], begin, end, tz: str = "UTC") -> DataFrame:
+def user_value_counts(rows: DataFrame, by: list[str], begin, end, tz: str = "UTC",
+                      require_keys: bool = True) -> DataFrame:
     """The log reduced to row counts ``c`` per (group, user, value, in-window flag).
 
     Every later stage of the user test depends on a row only through these
@@ -67,34 +68,40 @@ def user_value_counts(rows: DataFrame, by: list[str], begin, end, tz: str = "UTC
     keys are stated here rather than inferred separately on each side.  (With
     several measures unpivoted, the optimizer still infers different
     filters above the unpivot, and the log is read once per branch.)
+    ``require_keys=False`` keeps rows whose group keys are NULL.
     """
     in_window = starts_within(F.col("state_start_ms"), begin, end, tz)
-    usable = F.col("value").isNotNull() & ~F.isnan("value") & all_present(by)
+    usable = F.col("value").isNotNull() & ~F.isnan("value")
+    if require_keys:
+        usable = usable & all_present(by)
     return (rows.where(usable).withColumn("in_window", in_window)
             .groupBy(*by, "user_code", "value", "in_window").agg(F.count("*").alias("c")))
 
 
-def moments_from_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+def moments_from_counts(counts: DataFrame, by: list[str], countable: Column | None = None) -> DataFrame:
     """Per (group, user): n, mean, population variance and in-window count.
 
     Exact: the mean comes first (a window over the user's distinct values),
     then the squared deviations, so no sum-of-squares cancellation occurs.
-    A NULL user gets a NULL in-window count, so no eligibility gate passes
-    it.  That is deliberately not a filter on the user: a filter would be
-    pushed below the value counts on this branch only, and the plan could
-    no longer share one scan between the fences and the moments.
+    A NULL user, or a row failing ``countable``, adds nothing to the
+    in-window count, so no eligibility gate passes it.  That is deliberately
+    not a filter: a filter would be pushed below the value counts on this
+    branch only, and the plan could no longer share one scan between the
+    fences and the moments.
     """
     user = Window.partitionBy(*by, "user_code")
     n = F.sum("c").over(user)
-    mean = F.sum(F.col("c") * F.col("value")).over(user) / n
+    mean = F.try_divide(F.sum(F.col("c") * F.col("value")).over(user), n)
     dev = counts.select(*by, "user_code", "c", "in_window", (F.col("value") - mean).alias("__d"),
                         mean.alias("__mean"))
-    counted_in_window = F.when(F.col("user_code").isNotNull(), F.when(F.col("in_window"), F.col("c")).otherwise(0))
+    counted = F.col("user_code").isNotNull() & F.col("in_window")
+    if countable is not None:
+        counted = counted & countable
     return dev.groupBy(*by, "user_code").agg(
         F.sum("c").alias("n"),
         F.max("__mean").alias("mean"),
-        (F.sum(F.col("c") * F.col("__d") * F.col("__d")) / F.sum("c")).alias("var_pop"),
-        F.sum(counted_in_window).alias("n_in_window"),
+        F.try_divide(F.sum(F.col("c") * F.col("__d") * F.col("__d")), F.sum("c")).alias("var_pop"),
+        F.sum(F.when(counted, F.col("c")).otherwise(0)).alias("n_in_window"),
     )
 
 
@@ -245,10 +252,19 @@ def _pooled_sums(log: DataFrame, begin, end, measure: str, tz: str, relative_err
                  min_user_rows: int) -> DataFrame:
     rows = complete_rows(log, "anova").select(*STEP, "user_code", "state_start_ms",
                                               F.col(measure).cast("double").alias("value"))
-    fences = iqr_fences(rows, "value", [], relative_error=relative_error)
-    kept = join_on_keys(rows, fences.select("lower", "upper"), []).where(inside("value"))
-    pairs = (_user_moments(kept.where(all_present(STEP)), STEP, begin, end, tz)
-             .where(F.col("n_in_window") >= min_user_rows))
+    counts = user_value_counts(rows, STEP, begin, end, tz, require_keys=False)
+    if relative_error > 0:
+        fences = iqr_fences(rows, "value", [], relative_error=relative_error)
+    else:
+        fences = with_fences(quartiles(counts, "value", [], weight="c"))
+    # The global fences arrive as scalar subqueries.  Rows outside them get a
+    # count of 0 rather than being filtered: a filter on the value would be
+    # pushed below the counts, and the fences and the moments could no
+    # longer share them.
+    bounded = join_on_keys(counts, fences.select("lower", "upper"), [])
+    kept = bounded.withColumn("c", F.when(inside("value"), F.col("c")).otherwise(F.lit(0).cast("long")))
+    pairs = (moments_from_counts(kept, STEP, countable=all_present(STEP))
+             .where((F.col("n") > 0) & (F.col("n_in_window") >= min_user_rows)))
     user = Window.partitionBy("user_code")
     n_u = F.sum("n").over(user)
     merged = pairs.select("user_code", "n", "mean", "var_pop",

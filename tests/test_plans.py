@@ -78,3 +78,15 @@ def test_user_test_reads_the_log_once(spark, sf0001, job):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "user_code" in line]
     assert len(scans) == 1, plan
     assert "ReusedExchange" in plan
+
+
+def test_pooled_fences_reuse_the_shared_counts(spark, sf0001):
+    """The global fences (a scalar subquery) read the counts the moments read."""
+    df = analyses.pooled_user_anova(spark, sf0001)
+    df.collect()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    text = out.getvalue()
+    subquery = text[text.index("Subquery subquery"):]
+    assert "ReusedExchange" in subquery.split("== Initial Plan ==")[0]
