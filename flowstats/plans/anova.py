@@ -44,16 +44,6 @@ def measure_rows(df: DataFrame, measures: list[str], keep: list[str]) -> DataFra
     return wide.unpivot(keep, measures, "measure", "value")
 
 
-def _user_moments(kept: DataFrame, by: list[str], begin, end, tz: str) -> DataFrame:
-    """Per (group, user): n, mean, population variance and in-window count of kept rows."""
-    return (kept.where(F.col("user_code").isNotNull())
-            .groupBy(*by, "user_code")
-            .agg(F.count("*").alias("n"),
-                 F.avg("value").alias("mean"),
-                 F.var_pop("value").alias("var_pop"),
-                 F.count_if(starts_within(F.col("state_start_ms"), begin, end, tz)).alias("n_in_window")))
-
-
 def user_value_counts(rows: DataFrame, by: list[str], begin, end, tz: str = "UTC",
                       require_keys: bool = True) -> DataFrame:
     """The log reduced to row counts ``c`` per (group, user, value, in-window flag).

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from flowstats.operators import anova, outliers, regression
 from flowstats.operators.significance import with_f_significance, with_t_significance

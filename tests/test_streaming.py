@@ -8,7 +8,6 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from flowstats.jobs import analyses
 from flowstats.jobs import reference_sql as ref
