@@ -40,8 +40,10 @@ def measure_rows(df: DataFrame, measures: list[str], keep: list[str]) -> DataFra
     if len(measures) == 1:
         m = measures[0]
         return df.select(*keep, F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
-    wide = df.select(*keep, *[F.col(m).cast("double").alias(m) for m in measures])
-    return wide.unpivot(keep, measures, "measure", "value")
+    # Exploding an array keeps the key columns as they are, with what the
+    # optimizer knows about them (for example that they are not NULL).
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+    return df.select(*keep, F.explode(pairs).alias("__m")).select(*keep, "__m.measure", "__m.value")
 
 
 def user_value_counts(rows: DataFrame, by: list[str], begin, end, tz: str = "UTC",
@@ -55,9 +57,7 @@ def user_value_counts(rows: DataFrame, by: list[str], begin, end, tz: str = "UTC
     the optimizer cannot prune it from one of the two readers: the readers
     then stay identical and Spark computes the counts once, from one scan of
     the log.  For the same reason the filters on usable values and present
-    keys are stated here rather than inferred separately on each side.  (With
-    several measures unpivoted, the optimizer still infers different
-    filters above the unpivot, and the log is read once per branch.)
+    keys are stated here rather than inferred separately on each side.
     ``require_keys=False`` keeps rows whose group keys are NULL.
     """
     in_window = starts_within(F.col("state_start_ms"), begin, end, tz)

@@ -72,7 +72,8 @@ def _final_plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", [analyses.anova_sweep, analyses.anova_sweep_all_steps, analyses.anova_sweep_rows_scope,
-                                 analyses.user_anova, analyses.user_effects], ids=lambda j: j.__name__)
+                                 analyses.user_anova, analyses.user_effects, analyses.anova_sweep_by_measure],
+                         ids=lambda j: j.__name__)
 def test_user_test_reads_the_log_once(spark, sf0001, job):
     plan = _final_plan(job(spark, sf0001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "user_code" in line]
