@@ -10,10 +10,11 @@ the results.
 **Trend.**  Numbering visits by instance id needs the rows themselves, and a
 late row renumbers its step, so each micro-batch instead:
 
-1. stores its rows in a log table, as the batch's own partition;
+1. stores its rows in a log table partitioned by flow and batch (the batch's
+   own partitions, so a retry rewrites them);
 2. finds the listed steps the batch touched;
-3. recomputes those steps, and only those, from the stored log with the same
-   grouped plan as the batch sweep;
+3. recomputes those steps, and only those, with the same grouped plan as the
+   batch sweep, reading only the stored partitions of the touched flows;
 4. replaces the touched steps' partitions of the results table; a touched
    step that no longer yields a record gets a tombstone row, which readers
    skip, so its old record disappears.
@@ -57,15 +58,19 @@ def refresh_batch(batch: DataFrame, batch_id: int, store_path: str, results_path
     spark = batch.sparkSession
     rows = batch.select(*RAW_LOG_COLUMNS).persist()
     try:
-        replace_partitions(with_batch_id(rows, batch_id), store_path, ["batch_id"])
+        replace_partitions(with_batch_id(rows, batch_id), store_path, ["flow_id", "batch_id"])
         touched = (rows.select(*STEP).where(all_present(STEP)).distinct()
-                   .join(listed_steps(worklist), on=STEP, how="left_semi"))
-        log = spark.read.schema(STORE_SCHEMA).parquet(store_path).select(*LOG_COLUMNS)
+                   .join(listed_steps(worklist), on=STEP, how="left_semi")).persist()
+        # The flows the batch touched: a short list, used to read only their partitions.
+        flows = [r["flow_id"] for r in touched.select("flow_id").distinct().collect()]
+        log = (spark.read.schema(STORE_SCHEMA).parquet(store_path)
+               .where(F.col("flow_id").isin(flows)).select(*LOG_COLUMNS))
         records = compute(log, touched).withColumn("live", F.lit(True))
         gone = (touched.join(records.select(*STEP), on=STEP, how="left_anti")
                 .withColumn("live", F.lit(False)))
         out = records.unionByName(gone, allowMissingColumns=True)
         replace_partitions(out, results_path, STEP)
+        touched.unpersist()
     finally:
         rows.unpersist()
 
