@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from flowstats.jobs import analyses, log_views, outputs, samples
+from flowstats.jobs import analyses, log_views, outputs, samples, streams
 from flowstats.jobs import reference_sql as ref
 from tests.oracle import assert_same, duck
 
@@ -60,6 +60,15 @@ CASES = [
     (analyses.flagged_steps, ref.FLAGGED_STEPS, STEP_KEYS),
     (analyses.trend_sweep_active, ref.TREND_SWEEP_ACTIVE, TREND_KEYS),
     (analyses.user_effects, ref.USER_EFFECTS, STEP_KEYS + ["user_code"]),
+    (outputs.anova_sweep_job, ref.ANOVA_SWEEP, STEP_KEYS),
+    (outputs.trend_sweep_job, ref.TREND_SWEEP_ACTIVE, TREND_KEYS),
+    (outputs.anova_results_upsert, ref.ANOVA_SWEEP, STEP_KEYS),
+    (outputs.trend_results_upsert, ref.TREND_SWEEP_ACTIVE, TREND_KEYS),
+    (streams.stream_state_log_ingest, ref.CURATED_LOG, None),
+    (streams.stream_step_user_moments, ref.STEP_USER_MOMENTS, STEP_KEYS + ["user_code"]),
+    (streams.stream_daily_step_volume, ref.DAILY_STEP_VOLUME, STEP_KEYS + ["day"]),
+    (streams.stream_anova_sweep, ref.ANOVA_SWEEP, STEP_KEYS),
+    (streams.stream_trend_sweep, ref.TREND_SWEEP_ACTIVE, TREND_KEYS),
 ]
 
 # Sums of squares and their ratios accumulate rounding differently in the two
