@@ -101,3 +101,20 @@ def test_numbering_in_buckets_matches_one_window(spark):
     for a, b in zip(fit, direct):
         for c in ("n", "sxx", "sxy", "syy", "slope", "intercept"):
             assert a[c] == pytest.approx(b[c], rel=1e-9, abs=1e-9), c
+
+
+def test_trend_fits_do_not_depend_on_id_ranges(spark, sf001):
+    """Splitting every step into many instance-id ranges leaves every trend record unchanged."""
+    from flowstats.plans.trend import trend_sweep
+    from flowstats.sources.state_log import load_periods, load_state_log, load_worklist
+
+    log, periods, worklist = load_state_log(spark, sf001), load_periods(spark, sf001), load_worklist(spark, sf001)
+    key = ["flow_id", "state_id", "period"]
+    split = {tuple(r[k] for k in key): r for r in
+             trend_sweep(log, periods, worklist, rows_per_bucket=50, computed_at="x").collect()}
+    whole = {tuple(r[k] for k in key): r for r in trend_sweep(log, periods, worklist, computed_at="x").collect()}
+    assert split.keys() == whole.keys() and len(whole) > 100
+    for k, row in whole.items():
+        for c in ("intercept", "slope", "t_value", "p_value"):
+            a, b = split[k][c], row[c]
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-12), (k, c)
