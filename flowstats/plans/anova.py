@@ -1,8 +1,7 @@
 """Do users differ in how long they take on a step?  One-way ANOVA by user.
 
 Every variant is one lazy plan over all requested steps at once; nothing is
-collected to the driver.  The log is read twice: once for the outlier fences
-and once for the per-(step, user) moments, whatever the number of steps.
+collected to the driver.
 
 Stages, in this order:
 
@@ -13,6 +12,12 @@ Stages, in this order:
    the window; users with more than 30 such rows qualify;
 4. one-way ANOVA over the qualifying users' kept rows, whatever their date.
 
+A row matters to stages 2 to 4 only through its (step, measure, user,
+value, in-window) key, so the log is first reduced, map-side, to row counts
+per key (:func:`user_value_counts`).  The fences and the moments both read
+those counts, and the plan scans the log once, whatever the number of steps
+and measures.
+
 With ``scope="rows"`` the window instead restricts the rows before the
 fences, so only in-window rows are fenced, gated and tested.
 """
