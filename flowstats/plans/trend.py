@@ -36,7 +36,6 @@ from flowstats.operators.reports import trend_report
 from flowstats.plans.anova import measure_rows
 from flowstats.schema import STEP
 
-ACTIVE_PERIODS = ["Last1Month", "Last3Months"]
 MIN_TREND_ROWS = 30
 ORDER = ["instance_run_id", "state_start_ms", "value"]
 
@@ -92,9 +91,9 @@ def trend_tests(rows: DataFrame, relative_error: float = 0.0, min_rows: int = MI
     fences = with_fences(quartiles(rows, "value", by, relative_error, extra))
     fences = broadcast_if_bounded(fences.select(*by, "lower", "upper", "n", "id_min", "id_max"), max_groups)
     kept = join_on_keys(rows, fences, by, null_safe=False)
-    kept = kept.where(inside("value")).withColumn(
-        "__bucket", id_range_bucket(F.col("instance_run_id"), F.col("id_min"), F.col("id_max"), F.col("n"),
-                            rows_per_bucket))
+    bucket = id_range_bucket(F.col("instance_run_id"), F.col("id_min"), F.col("id_max"), F.col("n"),
+                             rows_per_bucket)
+    kept = kept.where(inside("value")).withColumn("__bucket", bucket)
     fit = sequence_fit(kept, "value", ORDER, by).where(F.col("n") >= min_rows)
     return slope_t_statistic(fit)
 
@@ -102,10 +101,13 @@ def trend_tests(rows: DataFrame, relative_error: float = 0.0, min_rows: int = MI
 def trend_sweep(log: DataFrame, periods: DataFrame, worklist: DataFrame | None = None,
                 measures: list[str] | None = None, period_names: list[str] | None = None,
                 alpha: float = 0.05, tz: str = "UTC", relative_error: float = 0.0,
-                computed_at: str | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                computed_at: str | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+                max_steps: int | None = None) -> DataFrame:
     """Trend records for every listed step (all non-NULL steps if no worklist), period and measure.
 
     ``period_names`` selects periods by label; None keeps them all.
+    ``max_steps`` bounds the number of steps when no worklist does (for
+    example 1 when the log is already filtered to one step).
     """
     if period_names is not None:
         periods = periods.where(F.col("period").isin(period_names))
@@ -113,7 +115,8 @@ def trend_sweep(log: DataFrame, periods: DataFrame, worklist: DataFrame | None =
     rows = trend_rows(log, periods, measures, worklist, tz)
     # The worklist and the periods are small configuration tables; counting
     # them bounds the number of groups, and with it the fence table's size.
-    max_groups = None if worklist is None else worklist.count() * periods.count() * len(measures)
+    steps_bound = worklist.count() if worklist is not None else max_steps
+    max_groups = None if steps_bound is None else steps_bound * periods.count() * len(measures)
     tests = trend_tests(rows, relative_error, rows_per_bucket=rows_per_bucket, max_groups=max_groups)
     return trend_report(tests, alpha, computed_at)
 
@@ -123,7 +126,7 @@ def duration_trend(log: DataFrame, flow_id: int, state_id: int, periods: DataFra
                    computed_at: str | None = None) -> DataFrame:
     """The trend record of one step in one period (no row if fewer than 30 kept rows)."""
     one = log.where((F.col("flow_id") == flow_id) & (F.col("state_id") == state_id))
-    return trend_sweep(one, periods, None, [measure], [period], alpha, tz, computed_at=computed_at)
+    return trend_sweep(one, periods, None, [measure], [period], alpha, tz, computed_at=computed_at, max_steps=1)
 
 
 def trend_by_period(log: DataFrame, flow_id: int, state_id: int, periods: DataFrame,
@@ -131,4 +134,4 @@ def trend_by_period(log: DataFrame, flow_id: int, state_id: int, periods: DataFr
                     computed_at: str | None = None) -> DataFrame:
     """The trend records of one step in every period, each with its own cleaning and gate."""
     one = log.where((F.col("flow_id") == flow_id) & (F.col("state_id") == state_id))
-    return trend_sweep(one, periods, None, [measure], None, alpha, tz, computed_at=computed_at)
+    return trend_sweep(one, periods, None, [measure], None, alpha, tz, computed_at=computed_at, max_steps=1)
