@@ -61,9 +61,9 @@ def period_days(periods: DataFrame) -> DataFrame:
     )
 
 
-def trend_rows(log: DataFrame, periods: DataFrame, measures: list[str], steps: DataFrame | None = None,
-               tz: str = "UTC", positive: str = "state_duration") -> DataFrame:
-    """Cleaned rows of every period they fall in, one row per measure.
+def cleaned_trend_rows(log: DataFrame, measures: list[str], steps: DataFrame | None = None,
+                       tz: str = "UTC", positive: str = "state_duration") -> DataFrame:
+    """Cleaned rows with their local start day, one row per measure, before periods apply.
 
     The row filters do not depend on the measure: all seven required columns
     present and ``positive`` > 0.
@@ -72,29 +72,59 @@ def trend_rows(log: DataFrame, periods: DataFrame, measures: list[str], steps: D
     if steps is not None:
         base = base.join(listed_steps(steps), on=STEP, how="left_semi")
     dated = base.withColumn("day", local_date(F.col("state_start_ms"), tz))
-    matched = dated.join(period_days(periods), on="day", how="inner")
-    return measure_rows(matched, measures,
-                        [*STEP, "period", "date_interval", "instance_run_id", "state_start_ms"])
+    return measure_rows(dated, measures, [*STEP, "day", "instance_run_id", "state_start_ms"])
+
+
+def trend_rows(log: DataFrame, periods: DataFrame, measures: list[str], steps: DataFrame | None = None,
+               tz: str = "UTC", positive: str = "state_duration") -> DataFrame:
+    """Cleaned rows of every period they fall in, one row per measure."""
+    rows = cleaned_trend_rows(log, measures, steps, tz, positive)
+    return rows.join(period_days(periods), on="day", how="inner").drop("day")
 
 
-def trend_tests(rows: DataFrame, relative_error: float = 0.0, min_rows: int = MIN_TREND_ROWS,
+GROUP = [*STEP, "period", "date_interval", "measure"]
+
+
+def trend_fences(rows: DataFrame, periods: DataFrame, relative_error: float = 0.0) -> DataFrame:
+    """Per (step, period, measure): fences of the value, row count and instance-id range.
+
+    Exact fences need only value counts, so rows are first counted per
+    (step, measure, start day, value) - map-side, before any period applies -
+    and only those counts are copied into the periods containing their day.
+    A row thus never travels once per period for the fences.  The sketch for
+    approximate quartiles needs the rows, expanded into their periods.
+    """
+    extra = {"id_min": F.col("instance_run_id"), "id_max": F.col("instance_run_id")}
+    if relative_error > 0:
+        expanded = rows.join(period_days(periods), on="day", how="inner")
+        return with_fences(quartiles(expanded, "value", GROUP, relative_error, extra))
+    usable = F.col("value").isNotNull() & ~F.isnan("value")
+    daily = rows.where(usable).groupBy(*STEP, "measure", "day", "value").agg(
+        F.count("*").alias("c"), F.min("instance_run_id").alias("id_min"),
+        F.max("instance_run_id").alias("id_max"))
+    per_period = daily.join(period_days(periods), on="day", how="inner")
+    weighted_extra = {"id_min": F.col("id_min"), "id_max": F.col("id_max")}
+    return with_fences(quartiles(per_period, "value", GROUP, extra=weighted_extra, weight="c"))
+
+
+def trend_tests(rows: DataFrame, periods: DataFrame, relative_error: float = 0.0, min_rows: int = MIN_TREND_ROWS,
                 rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, max_groups: int | None = None) -> DataFrame:
     """Fences, gate, numbering, fit and t statistic for each (step, period, measure).
 
-    ``max_groups`` bounds the number of (step, period, measure) groups when
-    the caller knows one; a small enough fence table is then broadcast, so
-    the rows are never shuffled by group (where one large step would fill a
-    single partition) before they are split into id ranges.
+    ``rows`` come from :func:`cleaned_trend_rows`.  ``max_groups`` bounds the
+    number of (step, period, measure) groups when the caller knows one; a
+    small enough fence table is then broadcast, so the rows are never
+    shuffled by group (where one large step would fill a single partition)
+    before they are split into id ranges.
     """
-    by = [*STEP, "period", "date_interval", "measure"]
-    extra = {"id_min": F.col("instance_run_id"), "id_max": F.col("instance_run_id")}
-    fences = with_fences(quartiles(rows, "value", by, relative_error, extra))
-    fences = broadcast_if_bounded(fences.select(*by, "lower", "upper", "n", "id_min", "id_max"), max_groups)
-    kept = join_on_keys(rows, fences, by, null_safe=False)
+    fences = trend_fences(rows, periods, relative_error)
+    fences = broadcast_if_bounded(fences.select(*GROUP, "lower", "upper", "n", "id_min", "id_max"), max_groups)
+    expanded = rows.join(period_days(periods), on="day", how="inner").drop("day")
+    kept = join_on_keys(expanded, fences, GROUP, null_safe=False)
     bucket = id_range_bucket(F.col("instance_run_id"), F.col("id_min"), F.col("id_max"), F.col("n"),
                              rows_per_bucket)
     kept = kept.where(inside("value")).withColumn("__bucket", bucket)
-    fit = sequence_fit(kept, "value", ORDER, by).where(F.col("n") >= min_rows)
+    fit = sequence_fit(kept, "value", ORDER, GROUP).where(F.col("n") >= min_rows)
     return slope_t_statistic(fit)
 
 
@@ -112,12 +142,12 @@ def trend_sweep(log: DataFrame, periods: DataFrame, worklist: DataFrame | None =
     if period_names is not None:
         periods = periods.where(F.col("period").isin(period_names))
     measures = measures or ["state_duration"]
-    rows = trend_rows(log, periods, measures, worklist, tz)
+    rows = cleaned_trend_rows(log, measures, worklist, tz)
     # The worklist and the periods are small configuration tables; counting
     # them bounds the number of groups, and with it the fence table's size.
     steps_bound = worklist.count() if worklist is not None else max_steps
     max_groups = None if steps_bound is None else steps_bound * periods.count() * len(measures)
-    tests = trend_tests(rows, relative_error, rows_per_bucket=rows_per_bucket, max_groups=max_groups)
+    tests = trend_tests(rows, periods, relative_error, rows_per_bucket=rows_per_bucket, max_groups=max_groups)
     return trend_report(tests, alpha, computed_at)
 
 
