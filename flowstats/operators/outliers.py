@@ -135,15 +135,31 @@ def outlier_rows(df: DataFrame, column: str, by: list[str] = STEP, whisker: floa
 
 
 def outlier_summary(df: DataFrame, column: str, by: list[str] = STEP, whisker: float = 1.5) -> DataFrame:
-    """Per group: input count, quartiles, fences and counts inside, below and above."""
-    fences = iqr_fences(df, column, by, whisker)
-    joined = join_on_keys(df.where(F.col(column).isNotNull()), fences, by)
-    c = F.col(column)
-    counts = joined.groupBy(*by).agg(
-        F.count("*").alias("n_input"),
-        F.count_if(inside(column)).alias("n_kept"),
-        F.count_if(c < F.col("lower")).alias("n_low"),
-        F.count_if(c > F.col("upper")).alias("n_high"),
-        *[F.max(f).alias(f) for f in ("q1", "q3", "lower", "upper")],
+    """Per group: input count, quartiles, fences and counts inside, below and above.
+
+    Computed from value counts alone, in one scan: rows are counted per
+    (group, value), each group's counts are ordered once to find the
+    quartiles, and the counts are then tallied against the fences.  No row is
+    joined back to its group.
+    """
+    value = F.col(column).cast("double")
+    counts = (df.select(*by, value.alias("__v")).where(_usable(F.col("__v")))
+              .groupBy(*by, "__v").agg(F.count("*").alias("__c")))
+    group = Window.partitionBy(*by)
+    running = group.orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.select(*by, "__v", "__c", F.sum("__c").over(running).alias("__cum"),
+                        F.sum("__c").over(group).alias("__n"))
+    q1 = F.min(F.when(F.col("__cum") * 4 >= F.col("__n"), F.col("__v"))).over(group)
+    q3 = F.min(F.when(F.col("__cum") * 4 >= F.col("__n") * 3, F.col("__v"))).over(group)
+    fenced = with_fences(cum.select(*by, "__v", "__c", "__n", q1.alias("q1"), q3.alias("q3")), whisker)
+    v, c = F.col("__v"), F.col("__c")
+    return fenced.groupBy(*by).agg(
+        F.max("__n").alias("n_input"),
+        F.max("q1").alias("q1"),
+        F.max("q3").alias("q3"),
+        F.max("lower").alias("lower"),
+        F.max("upper").alias("upper"),
+        F.sum(F.when(inside("__v"), c).otherwise(0)).alias("n_kept"),
+        F.sum(F.when(v < F.col("lower"), c).otherwise(0)).alias("n_low"),
+        F.sum(F.when(v > F.col("upper"), c).otherwise(0)).alias("n_high"),
     )
-    return counts.select(*by, "n_input", "q1", "q3", "lower", "upper", "n_kept", "n_low", "n_high")
