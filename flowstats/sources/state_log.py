@@ -17,17 +17,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# Other names under which logs commonly store the four epoch-millisecond
+# columns (the state's start and end, the instance's start and end).
+ALTERNATIVE_NAMES = {
+    "state_start_ms": ["statestartdate"],
+    "state_end_ms": ["stateenddate"],
+    "instance_start_ms": ["startdate"],
+    "instance_end_ms": ["enddate"],
+}
+
+
 def _resolve(df: DataFrame, wanted: str, aliases: dict[str, str] | None) -> str:
     """Find the column of ``df`` that holds ``wanted``, ignoring case and underscores."""
-    source = (aliases or {}).get(wanted, wanted)
     by_key = {c.lower().replace("_", ""): c for c in df.columns}
-    key = source.lower().replace("_", "")
-    if key not in by_key:
-        raise ValueError(
-            f"state log has no column for {wanted!r} (looked for {source!r}); "
-            f"columns are {df.columns}"
-        )
-    return by_key[key]
+    if aliases and wanted in aliases:
+        candidates = [aliases[wanted]]
+    else:
+        candidates = [wanted, *ALTERNATIVE_NAMES.get(wanted, [])]
+    for name in candidates:
+        key = name.lower().replace("_", "")
+        if key in by_key:
+            return by_key[key]
+    raise ValueError(
+        f"state log has no column for {wanted!r} (looked for {candidates}); columns are {df.columns}"
+    )
 
 
 def read_state_log(
@@ -37,9 +50,11 @@ def read_state_log(
 
     ``source`` is a DataFrame or the name of a catalog table.  Names resolve
     without regard to case or underscores, so ``instancerunid``,
-    ``InstanceRunId`` and ``instance_run_id`` all match.  ``columns`` maps a
-    canonical name to a differently named source column.  A missing column
-    raises ``ValueError`` naming it.  Rows and values pass through unchanged.
+    ``InstanceRunId`` and ``instance_run_id`` all match, and the time columns
+    are also found under the names in ``ALTERNATIVE_NAMES``.  ``columns``
+    maps a canonical name to a differently named source column.  A missing
+    column raises ``ValueError`` naming it.  Rows and values pass through
+    unchanged.
     """
     if isinstance(source, str):
         source = SparkSession.active().table(source)

@@ -108,3 +108,14 @@ def test_curation_quarantines_and_keeps_the_earliest_copy(spark):
     assert got == [(1, t0), (5, t0)]
     reasons = {r["instance_run_id"]: r["reason"] for r in quarantine.collect()}
     assert reasons == {2: "negative working_duration", 3: "ends before it starts", 4: "missing flow_id"}
+
+
+def test_read_state_log_accepts_date_named_time_columns(spark):
+    raw = make_log(spark, [visit(instance=7)])
+    renames = {"flow_id": "flowId", "state_id": "stateid", "user_code": "usercode", "action_id": "actionid",
+               "instance_run_id": "instancerunid", "state_duration": "stateduration",
+               "working_duration": "workingduration", "pool_duration": "poolduration",
+               "inbox_duration": "inboxduration", "state_start_ms": "statestartdate",
+               "state_end_ms": "stateenddate", "instance_start_ms": "startdate", "instance_end_ms": "enddate"}
+    legacy = raw.select(*[F.col(c).alias(renames[c]) for c in raw.columns])
+    assert read_state_log(legacy).collect() == raw.collect()
