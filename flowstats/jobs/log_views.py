@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowstats.jobs.settings import STANDARD, RunSettings
 from flowstats.operators import eligibility, outliers, prepare, regression
+from flowstats.plans.anova import MIN_USER_ROWS, user_profiles
 from flowstats.schema import LOG_COLUMNS, STEP
 from flowstats.sources.state_log import load_state_log, load_worklist
 
@@ -126,7 +127,11 @@ def _fenced(spark: SparkSession, data_dir: str, s: RunSettings) -> DataFrame:
 def eligible_users(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
     """Per step, the users with more than 30 kept visits starting in the user-test window."""
     begin, end = s.anova_window
-    return eligibility.eligible_users(_fenced(spark, data_dir, s), begin, end, s.tz)
+    profiles = user_profiles(_log(spark, data_dir), begin, end, s.anova_measure, s.tz)
+    # One predicate on the aggregated count: a separate test of the user
+    # would be pushed below the counts and cost a second scan of the log.
+    qualifying = F.when(F.col("user_code").isNotNull(), F.col("n_in_window")) >= MIN_USER_ROWS
+    return profiles.where(qualifying).select(*STEP, "user_code", "n_in_window")
 
 
 def keep_eligible_users(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
@@ -140,8 +145,9 @@ def keep_eligible_users(spark: SparkSession, data_dir: str, s: RunSettings = STA
 def user_step_profile(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
     """Per step and user: kept and in-window visit counts, mean and variance of working duration, eligibility."""
     begin, end = s.anova_window
-    return eligibility.user_step_profile(_fenced(spark, data_dir, s), begin, end, s.tz,
-                                         measure=s.anova_measure)
+    profiles = user_profiles(_log(spark, data_dir), begin, end, s.anova_measure, s.tz)
+    eligible = (F.col("user_code").isNotNull() & (F.col("n_in_window") >= MIN_USER_ROWS)).cast("int")
+    return profiles.withColumn("eligible", eligible)
 
 
 def _trend_kept(spark: SparkSession, data_dir: str, s: RunSettings) -> DataFrame:

@@ -73,13 +73,15 @@ def user_value_counts(rows: DataFrame, by: list[str], begin, end, tz: str = "UTC
             .groupBy(*by, "user_code", "value", "in_window").agg(F.count("*").alias("c")))
 
 
-def moments_from_counts(counts: DataFrame, by: list[str], countable: Column | None = None) -> DataFrame:
+def moments_from_counts(counts: DataFrame, by: list[str], countable: Column | None = None,
+                        count_null_users: bool = False) -> DataFrame:
     """Per (group, user): n, mean, population variance and in-window count.
 
     Exact: the mean comes first (a window over the user's distinct values),
     then the squared deviations, so no sum-of-squares cancellation occurs.
-    A NULL user, or a row failing ``countable``, adds nothing to the
-    in-window count, so no eligibility gate passes it.  That is deliberately
+    A NULL user (unless ``count_null_users``), or a row failing
+    ``countable``, adds nothing to the in-window count, so no eligibility
+    gate passes it.  That is deliberately
     not a filter: a filter would be pushed below the value counts on this
     branch only, and the plan could no longer share one scan between the
     fences and the moments.
@@ -89,7 +91,7 @@ def moments_from_counts(counts: DataFrame, by: list[str], countable: Column | No
     mean = F.try_divide(F.sum(F.col("c") * F.col("value")).over(user), n)
     dev = counts.select(*by, "user_code", "c", "in_window", (F.col("value") - mean).alias("__d"),
                         mean.alias("__mean"))
-    counted = F.col("user_code").isNotNull() & F.col("in_window")
+    counted = F.col("in_window") if count_null_users else F.col("user_code").isNotNull() & F.col("in_window")
     if countable is not None:
         counted = counted & countable
     return dev.groupBy(*by, "user_code").agg(
@@ -139,6 +141,22 @@ def qualifying_from_counts(counts: DataFrame, fences: DataFrame, by: list[str],
     return moments_from_counts(kept, by).where(F.col("n_in_window") >= min_user_rows)
 
 
+def user_profiles(log: DataFrame, begin, end, measure: str = "working_duration", tz: str = "UTC") -> DataFrame:
+    """Per (step, user) over the cleaned, fenced log: n_kept, n_in_window, mean and var_pop.
+
+    Every step and user present counts, NULL ids and NULL users as their own
+    groups.  Computed from value counts in one scan of the log, like the
+    user test itself.
+    """
+    cleaned = complete_rows(log, "anova").where(F.col("working_duration") > 0)
+    rows = cleaned.select(*STEP, "user_code", "state_start_ms", F.col(measure).cast("double").alias("value"))
+    counts = user_value_counts(rows, STEP, begin, end, tz, require_keys=False)
+    fences = with_fences(quartiles(counts, "value", STEP, weight="c"))
+    kept = join_on_keys(counts, fences.select(*STEP, "lower", "upper"), STEP).where(inside("value"))
+    return moments_from_counts(kept, STEP, count_null_users=True).select(
+        *STEP, "user_code", F.col("n").alias("n_kept"), "n_in_window", "mean", "var_pop")
+
+
 def step_user_sums(log: DataFrame, begin, end, measures: list[str] | None = None,
                    steps: DataFrame | None = None, tz: str = "UTC", scope: str = "eligibility",
                    relative_error: float = 0.0, min_user_rows: int = MIN_USER_ROWS) -> DataFrame:

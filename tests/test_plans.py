@@ -72,7 +72,8 @@ def _final_plan(df) -> str:
 
 
 @pytest.mark.parametrize("job", [analyses.anova_sweep, analyses.anova_sweep_all_steps, analyses.anova_sweep_rows_scope,
-                                 analyses.user_anova, analyses.user_effects, analyses.anova_sweep_by_measure],
+                                 analyses.user_anova, analyses.user_effects, analyses.anova_sweep_by_measure,
+                                 log_views.eligible_users, log_views.user_step_profile],
                          ids=lambda j: j.__name__)
 def test_user_test_reads_the_log_once(spark, sf0001, job):
     plan = _final_plan(job(spark, sf0001))
