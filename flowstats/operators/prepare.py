@@ -80,13 +80,14 @@ def category_values(df: DataFrame, factor: str = "user_code", measure: str = "wo
 def order_by_instance(log: DataFrame) -> DataFrame:
     """Globally sort by instance id, NULLs first (a range-partitioned sort).
 
-    The order among rows of one instance is open, so start time and a hash
-    of the row break ties: the range partitioner can then split even an
-    instance holding a large share of the log across many tasks.
+    The order among rows of one instance is open, so the start time and then
+    the row's position in the scan break ties.  Every sort key is then
+    unique, and the range partitioner can split any run of equal instance
+    ids, even a block of identical copies holding a large share of the log,
+    across many tasks.
     """
-    row_hash = F.xxhash64(*[F.col(c) for c in log.columns])
     return log.orderBy(F.col("instance_run_id").asc_nulls_first(),
-                       F.col("state_start_ms").asc_nulls_first(), row_hash)
+                       F.col("state_start_ms").asc_nulls_first(), F.monotonically_increasing_id())
 
 
 def with_calendar_columns(log: DataFrame, tz: str = "UTC") -> DataFrame:
