@@ -164,3 +164,11 @@ def test_periods_before_as_of_match_calendar_months(spark, sf001):
     assert built == given
     ends = {r["period"]: r["begin_date"] for r in trend_plans.periods_before(spark, "2025-05-31").collect()}
     assert ends["Last3Months"] == dt.date(2025, 2, 28)
+
+
+def test_standard_windows_come_from_as_of():
+    from flowstats.jobs.settings import STANDARD, RunSettings
+    assert STANDARD.anova_window == (dt.date(2025, 7, 30), dt.date(2025, 10, 30))
+    assert STANDARD.trend_window == (dt.date(2025, 9, 30), dt.date(2025, 10, 30))
+    # Calendar months clamp to the end of a shorter month.
+    assert RunSettings(as_of=dt.date(2025, 5, 31)).anova_window[0] == dt.date(2025, 2, 28)
