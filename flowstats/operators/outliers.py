@@ -37,8 +37,20 @@ def _usable(value: Column) -> Column:
     return value.isNotNull() & ~F.isnan(value)
 
 
+def value_bucket(v: Column, per_doubling: int = 8) -> Column:
+    """An order-preserving coarse bucket of a value: about ``per_doubling`` buckets per doubling of |v|.
+
+    Non-negative values get buckets 0, 1, 2, ...; negative values get -1, -2,
+    ...  so that a smaller value never lands in a later bucket.  A double has
+    about a thousand such buckets in all, whatever the data.
+    """
+    magnitude = F.floor(F.log2(F.abs(v) + 1) * per_doubling).cast("long")
+    return F.when(v >= 0, magnitude).otherwise(-magnitude - 1)
+
+
 def quartiles(df: DataFrame, column: str, by: list[str] = STEP, relative_error: float = 0.0,
-              extra: dict[str, Column] | None = None, weight: str | None = None) -> DataFrame:
+              extra: dict[str, Column] | None = None, weight: str | None = None,
+              split_values: bool | None = None) -> DataFrame:
     """Per group: ``n`` usable values and quartiles ``q1``, ``q3`` of ``column``.
 
     ``extra`` adds named aggregates over the group's rows, combined across
@@ -46,6 +58,15 @@ def quartiles(df: DataFrame, column: str, by: list[str] = STEP, relative_error:
     ``_sum``.  ``weight`` names a column of row counts when ``df`` is already
     a table of (value, count) pairs; each row then stands for that many
     values.  Weighted input supports exact quartiles only.
+
+    Exact quartiles order a group's distinct values (not its rows) in one
+    task.  With ``split_values`` - by default for one global group, whose
+    distinct values are those of the whole table - they are found in two
+    levels instead, so that no task orders all of a group's distinct values:
+    the value counts are summed per coarse, order-preserving value bucket
+    (:func:`value_bucket`); running totals over a group's buckets locate the
+    bucket holding each quartile; and only the values of those buckets are
+    ordered, each bucket on its own.  That costs a few more, small, shuffles.
     """
     extra = extra or {}
     value = F.col(column).cast("double")
@@ -61,14 +82,46 @@ def quartiles(df: DataFrame, column: str, by: list[str] = STEP, relative_error:
             F.count("*").alias("n"), q[0].alias("q1"), q[1].alias("q3"),
             *[_combine(k) for k in extra],
         )
+    if split_values is None:
+        split_values = not by
+    if not split_values:
+        return _ordered_quartiles(rows, by, list(extra))
+    counts = (rows.groupBy(*by, "__v").agg(F.sum("__w").alias("__c"), *[_combine(k) for k in extra])
+              .withColumn("__b", value_bucket(F.col("__v"))))
+    buckets = counts.groupBy(*by, "__b").agg(F.sum("__c").alias("__bc"), *[_combine(k) for k in extra])
+    group = Window.partitionBy(*by)
+    upto = group.orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = buckets.select(*by, "__b", *extra.keys(),
+                             (F.sum("__bc").over(upto) - F.col("__bc")).alias("__before"),
+                             F.sum("__bc").over(upto).alias("__through"),
+                             F.sum("__bc").over(group).alias("__n"))
+    located = running.groupBy(*by).agg(
+        F.max("__n").alias("n"),
+        F.min(F.when(F.col("__through") * 4 >= F.col("__n"), F.col("__b"))).alias("__b1"),
+        F.min(F.when(F.col("__through") * 4 >= F.col("__n") * 3, F.col("__b"))).alias("__b3"),
+        *[_combine(k) for k in extra],
+    )
+    targets = (join_on_keys(running.select(*by, "__b", "__before"), located.select(*by, "n", "__b1", "__b3"), by)
+               .where((F.col("__b") == F.col("__b1")) | (F.col("__b") == F.col("__b3")))
+               .select(*by, "__b", "__before", "n"))
+    values = join_on_keys(counts.select(*by, "__b", "__v", "__c"), targets, [*by, "__b"])
+    within = Window.partitionBy(*by, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = values.withColumn("__cum", F.col("__before") + F.sum("__c").over(within))
+    picked = ranked.groupBy(*by).agg(
+        F.min(F.when(F.col("__cum") * 4 >= F.col("n"), F.col("__v"))).alias("q1"),
+        F.min(F.when(F.col("__cum") * 4 >= F.col("n") * 3, F.col("__v"))).alias("q3"),
+    )
+    return join_on_keys(located.select(*by, "n", *extra.keys()), picked, by).select(
+        *by, "n", "q1", "q3", *extra.keys())
+
+
+def _ordered_quartiles(rows: DataFrame, by: list[str], extra: list[str]) -> DataFrame:
+    """Exact quartiles by ordering each group's distinct values in one window."""
     counts = rows.groupBy(*by, "__v").agg(F.sum("__w").alias("__c"), *[_combine(k) for k in extra])
     group = Window.partitionBy(*by)
     running = group.orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.select(
-        *by, "__v", *extra.keys(),
-        F.sum("__c").over(running).alias("__cum"),
-        F.sum("__c").over(group).alias("__n"),
-    )
+    cum = counts.select(*by, "__v", *extra, F.sum("__c").over(running).alias("__cum"),
+                        F.sum("__c").over(group).alias("__n"))
     return cum.groupBy(*by).agg(
         F.max("__n").alias("n"),
         F.min(F.when(F.col("__cum") * 4 >= F.col("__n"), F.col("__v"))).alias("q1"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowstats.operators import anova, outliers, regression
 from flowstats.operators.significance import with_f_significance, with_t_significance
@@ -118,3 +119,19 @@ def test_trend_fits_do_not_depend_on_id_ranges(spark, sf001):
         for c in ("intercept", "slope", "t_value", "p_value"):
             a, b = split[k][c], row[c]
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-12), (k, c)
+
+
+def test_two_level_quartiles_match_one_ordering(spark, sf001):
+    """Locating the quartile's value bucket first gives the same quartiles as one ordering."""
+    from flowstats.operators.outliers import quartiles
+    from flowstats.sources.state_log import load_state_log
+
+    log = load_state_log(spark, sf001)
+    key = ["flow_id", "state_id"]
+    extra = {"id_min": F.col("instance_run_id"), "id_max": F.col("instance_run_id")}
+    one = quartiles(log, "working_duration", key, extra=extra, split_values=False).collect()
+    two = quartiles(log, "working_duration", key, extra=extra, split_values=True).collect()
+    assert sorted(map(tuple, one), key=str) == sorted(map(tuple, two), key=str) and len(one) > 100
+    signed = log.select(*key, (F.col("working_duration") - 3000).alias("v"))
+    assert sorted(map(tuple, quartiles(signed, "v", key, split_values=False).collect()), key=str) == \
+        sorted(map(tuple, quartiles(signed, "v", key, split_values=True).collect()), key=str)
