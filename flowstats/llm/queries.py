@@ -6,10 +6,11 @@ toxic), ``benchmark`` (item_id, text) and ``pages`` (page_id, url) as Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowstats.llm import packing, simhash_dedup, substring_dedup, token_files
+from flowstats.llm import (decontamination, kd_shards, language, packing, simhash_dedup, substring_dedup, token_files,
+                           toxicity, url_filter)
 from flowstats.llm.tables import new_folder, read
 from flowstats.llm.tokens import tokenizer_file
 from flowstats.llm.words import joined_words_digest
@@ -36,3 +37,45 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove 50-word passages that an earlier document has, and give the kept words' digest."""
     docs = substring_dedup.without_repeats(read(spark, data_dir, "documents").select("doc_id", "text"), window=50)
     return docs.select("doc_id", "n_words", "n_removed", joined_words_digest("text").alias("kept_sha256"))
+
+
+def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all documents into 40 shards of near-equal bytes, by source, language and length."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "source", "lang", F.length("text").alias("length"))
+    placed = kd_shards.assign_shards(docs, ["source", "lang", "length"], shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "source", "lang")
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training: a quarter of them, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the documents' languages from three quarters of them and predict all."""
+    docs = read(spark, data_dir, "documents")
+    found = language.identify(docs.select("doc_id", "text"), language.fit(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels of three quarters of the documents and score all."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs.where(~held_out()), read(spark, data_dir, "labels"))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the benchmark items that documents hold, and where."""
+    return decontamination.find_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+#: Hosts and paths that are always allowed or blocked.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "allow", "com/fr/": "allow", "com/de/": "block"}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every page's URL by the rules, and where none fits by trees trained on the others."""
+    return url_filter.judge(read(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")

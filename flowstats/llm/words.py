@@ -20,6 +20,7 @@ CHUNK_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_NO_LETTER = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -107,11 +108,14 @@ def chunks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndar
         row = end
 
 
-def words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """The words of a column of texts; ``lower`` turns A-Z into a-z first."""
+def words(column: pa.Array, lower: bool = False, letters_only: bool = False) -> Iterator[Words]:
+    """The words of a column of texts; ``lower`` turns A-Z into a-z first.
+
+    With ``letters_only``, ASCII characters other than letters and digits end a word too.
+    """
     for row, data, offsets in chunks(*text_bytes(column)):
         data = _LOWER[data] if lower else data
-        inside = ~_SPACE[data]
+        inside = ~(_NO_LETTER if letters_only else _SPACE)[data]
         begin, end = inside.copy(), inside.copy()
         begin[1:] &= ~inside[:-1]
         end[:-1] &= ~inside[1:]
