@@ -3,6 +3,8 @@
 A window is a fixed number of consecutive words of one document.  A word goes
 if some window over it also occurs in a document with a smaller id.
 
+A text that equals an earlier one repeats it as a whole and takes no part in the search.
+
 1. Equal windows have the same smallest run of words (by hash), their anchor.
    Only windows whose anchor occurs in two documents can repeat; this leaves a
    small part of a corpus.
@@ -37,6 +39,8 @@ ANCHOR_WORDS = 16
 INDEX_WORDS, SEARCH_WORDS = 300_000, 3_000_000
 #: Windows of one row of words to search; a longer passage is several rows.
 PIECE_WINDOWS = 512
+#: The end of a span that covers a text of any length.
+WHOLE_TEXT = (1 << 31) - 1
 
 _PIECES = "first_id long, id long, body long, at int, words array<long>"
 
@@ -80,6 +84,15 @@ def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
             .groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """Per document, the hashes of its texts that an earlier document equals."""
+    bodies = texts.select("id", F.xxhash64("text").alias("body"))
+    first = bodies.groupBy("body").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where(
+        "first_id < last_id").select("body", "first_id")
+    return (bodies.join(first.hint("rebalance"), "body").where("id > first_id")
+            .groupBy("id").agg(F.collect_set("body").alias("copies")))
+
+
 def _candidate_windows(candidates: DataFrame, window: int) -> DataFrame:
     """The hash and place of every window with a shared anchor."""
 
@@ -189,24 +202,29 @@ def repeated_spans(docs: DataFrame, window: int = 50, id_column: str = "doc_id",
 
     Returns ``id``, ``body`` (the text's XXH64, which tells rows with the same
     id apart) and ``spans``, an array of (start, end) word numbers that may
-    overlap, for the documents that have any.  Null ids are left out.
+    overlap, for the documents that have any.  A copy of an earlier text has
+    one span that ends at WHOLE_TEXT.  Null ids are left out.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text")).where(
         "id is not null")
-    shared = _shared_anchors(texts, window)
-    candidates = written(texts.join(shared, "id").withColumn("body", F.xxhash64("text")), "candidates")
-    passages = written(_passages(candidates, window), "passages")
-    return _search(passages, window).groupBy("id", "body").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-
-
-def _kept(part: Words, spans: pa.Array) -> np.ndarray:
-    """For each word, whether no span of its text covers it."""
+    copies = written(_copies(texts), "copies")
+    searched = _shared_anchors(texts, window).join(copies, "id", "left")
+    candidates = (texts.join(searched, "id").withColumn("body", F.xxhash64("text"))
+                  .where("copies is null or not array_contains(copies, body)").drop("copies"))
+    passages = written(_passages(written(candidates, "candidates"), window), "passages")
+    copied = copies.select("id", F.explode("copies").alias("body"), F.lit(0).alias("start"), F.lit(WHOLE_TEXT).alias("end"))
+    return (_search(passages, window).union(copied)
+            .groupBy("id", "body").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+
+
+def _kept(part: Words, spans: pa.Array, window: int) -> np.ndarray:
+    """For each word, whether no span of its text covers it; texts shorter than a window stay whole."""
     change = np.zeros(len(part.starts) + 1, np.int64)
-    for k in range(len(part.first) - 1):
+    for k, (first, end) in enumerate(zip(part.first[:-1], part.first[1:])):
         own = spans[part.row + k].values
-        if own is not None and len(own):
-            np.add.at(change, part.first[k] + np.asarray(own.field(0)), 1)
-            np.add.at(change, part.first[k] + np.asarray(own.field(1)), -1)
+        if own is not None and end - first >= window:
+            np.add.at(change, first + np.asarray(own.field(0)), 1)
+            np.add.at(change, np.minimum(first + np.asarray(own.field(1), np.int64), end), -1)
     return np.cumsum(change[:-1]) == 0
 
 
@@ -225,7 +243,7 @@ def without_repeats(docs: DataFrame, window: int = 50, id_column: str = "doc_id"
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out, total, removed = texts.to_pylist(), [], []
         for part in words(texts):
-            kept = _kept(part, spans)
+            kept = _kept(part, spans, window)
             gone = np.concatenate([[0], np.cumsum(~kept)])[part.first]
             total += np.diff(part.first).tolist()
             removed += np.diff(gone).tolist()
