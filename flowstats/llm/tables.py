@@ -7,8 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from flowstats.sources.storage import library_path, new_run_id
 
 
+#: Most bytes of texts that a task hands to Python at a time.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python by size; Spark's 10,000 long texts at a time take much memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table ``<data_dir>/<table>.parquet``, a file or a folder of part files."""
+    """The table ``<data_dir>/<table>.parquet``, a file or a folder of part files; also calls bound_batches."""
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from flowstats.llm.words import BYTE_VALUES, chunks, span_hashes, text_bytes
 
 #: Words whose ids a worker process remembers (about 60 bytes each); when full, it starts anew.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 500_000
 
 _encoders: dict[str, "Encoder"] = {}
 
