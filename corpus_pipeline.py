@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowstats.llm import decontamination, language, packing, simhash_dedup, substring_dedup
-from flowstats.llm.tables import read, written
+from flowstats.llm.tables import bound_batches, read, written
 from flowstats.llm.tokens import tokenizer_file
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language: those without text or without a letter."""
+    bound_batches(spark)
     found = language.identify(docs, language.fit(docs))
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 
