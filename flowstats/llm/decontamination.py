@@ -7,7 +7,7 @@ neighbours of their blocks, so every fingerprint within the radius is found.
 Candidates then have to share enough word shingles with the item, each weighing
 more the fewer items have it.
 
-Window sizes form a ladder with steps of about an eighth.  An item is filed
+Window sizes form a ladder with steps of about a quarter.  An item is filed
 with its first and its last run of the next lower size, so a document that
 holds the item as it is has a window with the very same fingerprint.
 """
@@ -32,10 +32,10 @@ _ONES = np.uint64(0x0101010101010101)
 
 
 def ladder(largest: int) -> list[int]:
-    """Window sizes up to ``largest``, each about an eighth above the last."""
+    """Window sizes up to ``largest``, each about a quarter above the last."""
     sizes = [1]
     while sizes[-1] < largest:
-        sizes.append(max(sizes[-1] + 1, sizes[-1] * 9 // 8))
+        sizes.append(max(sizes[-1] + 1, sizes[-1] * 5 // 4))
     return sizes
 
 

@@ -118,7 +118,10 @@ def fit(labelled: DataFrame, label_column: str = "lang", text_column: str = "tex
     """
     draw = F.xxhash64(F.col(key), F.lit("sample"))
     room = F.greatest(F.length("text") - SAMPLE_BYTES, F.lit(0)) + 1
-    sample = (labelled.select(F.col(text_column).alias("text"), F.col(label_column).alias("label"), draw.alias("draw"))
+    # A little more than the sample by hash, so that what tasks send for the final choice does not grow with them.
+    share = min(1.0, 3 * SAMPLE_TEXTS / max(1, labelled.where(F.col(label_column).isNotNull()).count()))
+    sample = (labelled.where(F.pmod(draw, F.lit(1 << 30)) < int(share * (1 << 30)))
+              .select(F.col(text_column).alias("text"), F.col(label_column).alias("label"), draw.alias("draw"))
               .where("text is not null and label is not null")
               .select("label", "draw", F.substring("text", F.pmod("draw", room).cast("int") + 1, F.lit(SAMPLE_BYTES)).alias("text"))
               .orderBy("draw", "label", "text").limit(SAMPLE_TEXTS).collect())
