@@ -217,7 +217,7 @@ _POINTS = """pt AS (
 ), tt AS (
   SELECT l.series_id, l.n, l.n - 2 AS dof, l.slope, l.syy,
          CASE WHEN l.n - 2 >= 1 AND l.sxx > 0 AND l.slope IS NOT NULL
-              THEN CASE WHEN e.sse <= 1e-10 * l.syy THEN 0.0 ELSE e.sse END END AS sse, l.sxx
+              THEN CASE WHEN e.sse <= 1e-28 * (l.syy + l.n * l.mean_y * l.mean_y) THEN 0.0 ELSE e.sse END END AS sse, l.sxx
   FROM line l LEFT JOIN sse e USING (series_id)
 ), tv AS (
   SELECT series_id, n, dof, slope, sqrt(sse / dof / sxx) AS se,
@@ -384,7 +384,7 @@ def _trend(measure: str = "state_duration", steps: str = LISTED, periods: str =
   FROM g JOIN ln l USING (flow_id, state_id, period) GROUP BY g.flow_id, g.state_id, g.period
 ), tv AS (
   SELECT l.*, row_number() OVER () AS id,
-         CASE WHEN r.sse <= 1e-10 * l.syy THEN CASE WHEN l.slope > 0 THEN 'inf'::DOUBLE
+         CASE WHEN r.sse <= 1e-28 * (l.syy + l.n * l.my * l.my) THEN CASE WHEN l.slope > 0 THEN 'inf'::DOUBLE
                                                      WHEN l.slope < 0 THEN '-inf'::DOUBLE END
               ELSE l.slope / sqrt(r.sse / (l.n - 2) / l.sxx) END AS t_value
   FROM ln l JOIN rs r USING (flow_id, state_id, period)

@@ -69,14 +69,19 @@ def ols_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.ols_residuals(_points(spark, data_dir), "x", "y", SERIES)
 
 
+def _fit_with_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    points = _points(spark, data_dir)
+    return regression.with_residual_squares(regression.ols_fit(points, "x", "y", SERIES), points, "x", "y", SERIES)
+
+
 def slope_t_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard error and t statistic of every series' slope against a slope of zero."""
-    fit = regression.ols_fit(_points(spark, data_dir), "x", "y", SERIES)
+    fit = _fit_with_residuals(spark, data_dir)
     return regression.slope_t_statistic(fit).select(*SERIES, "n", "dof", "slope", "se", "t_value")
 
 
 def with_t_significance(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
     """Two-sided p-value, significance and stability flags of every series' slope."""
-    fit = regression.ols_fit(_points(spark, data_dir), "x", "y", SERIES)
+    fit = _fit_with_residuals(spark, data_dir)
     t = regression.slope_t_statistic(fit).select(*SERIES, "t_value", "dof")
     return significance.with_t_significance(t, "t_value", "dof", s.alpha)

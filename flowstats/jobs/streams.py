@@ -1,6 +1,6 @@
 """Streaming jobs over the log files of a folder.
 
-Each job streams the folder's ``state_log`` files with an available-now
+Each job streams the folder's ``state_log`` table with an available-now
 trigger (all files present, then stop), keeps its checkpoint and tables in a
 fresh run folder below the shared location, and returns the resulting table.
 A long-running deployment starts the same queries from
@@ -20,7 +20,13 @@ from flowstats.sources.storage import library_path, new_run_id
 from flowstats.streaming import ingest, rollups, sweeps
 from flowstats.streaming.source import log_stream, run
 
-LOG_FILES = "state_log*.parquet"
+#: Every file of the log table counts.
+LOG_FILES = "*"
+
+
+def _log(data_dir: str) -> str:
+    """The log table of a folder, as a path that a stream accepts for a file as well as for a folder of part files."""
+    return f"{data_dir.rstrip('/')}/state_log.parque[t]"
 
 
 def _root(spark: SparkSession, name: str) -> str:
@@ -30,7 +36,7 @@ def _root(spark: SparkSession, name: str) -> str:
 def stream_state_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming load of the log files into a curated log table, restartable from its checkpoint."""
     root = _root(spark, "ingest")
-    run(ingest.start_log_ingest(spark, data_dir, f"{root}/state_log", f"{root}/quarantine",
+    run(ingest.start_log_ingest(spark, _log(data_dir), f"{root}/state_log", f"{root}/quarantine",
                                 f"{root}/checkpoint", LOG_FILES))
     return ingest.read_curated(spark, f"{root}/state_log")
 
@@ -54,7 +60,7 @@ FENCES_SCHEMA = T.StructType([
 
 def _rollup(spark: SparkSession, data_dir: str, name: str, aggregate, schema: T.StructType) -> DataFrame:
     root = _root(spark, name)
-    run(rollups.start_rollup(aggregate(log_stream(spark, data_dir, LOG_FILES)), f"{root}/table",
+    run(rollups.start_rollup(aggregate(log_stream(spark, _log(data_dir), LOG_FILES)), f"{root}/table",
                              f"{root}/checkpoint", ["flow_id"]))
     return rollups.read_rollup(spark, f"{root}/table", schema.fieldNames(), schema)
 
@@ -80,7 +86,7 @@ def stream_anova_sweep(spark: SparkSession, data_dir: str, s: RunSettings = STAN
     """The per-step user ANOVA of the listed steps, refreshed as log files arrive."""
     root = _root(spark, "anova_sweep")
     begin, end = s.anova_window
-    run(sweeps.start_anova_refresh(spark, data_dir, f"{root}/results", f"{root}/checkpoint",
+    run(sweeps.start_anova_refresh(spark, _log(data_dir), f"{root}/results", f"{root}/checkpoint",
                                    load_worklist(spark, data_dir), begin, end, s.anova_measure, s.tz, LOG_FILES,
                                    computed_at=s.computed_at, alpha=s.alpha))
     return sweeps.read_anova_results(spark, f"{root}/results")
@@ -95,6 +101,6 @@ def stream_trend_sweep(spark: SparkSession, data_dir: str, s: RunSettings = STAN
         return trend_sweep(log, periods, steps, [s.trend_measure], list(s.active_periods), s.alpha, s.tz,
                            computed_at=s.computed_at)
 
-    run(sweeps.start_refresh(spark, data_dir, f"{root}/log", f"{root}/results", f"{root}/checkpoint",
+    run(sweeps.start_refresh(spark, _log(data_dir), f"{root}/log", f"{root}/results", f"{root}/checkpoint",
                              load_worklist(spark, data_dir), compute, LOG_FILES))
     return sweeps.read_trend_results(spark, f"{root}/results")

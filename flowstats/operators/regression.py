@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from flowstats.operators.keys import join_on_keys
 
-# A fit whose residual sum of squares is below this fraction of the total sum
-# of squares is an exact line; the rest is floating-point noise.
-EXACT_FIT_TOLERANCE = 1e-10
+# Rounding noise.  Of summed squared residuals, as a fraction of the values' sum
+# of squares (each residual is off by some units in the value's last place);
+# and of the difference of two sums of squares, as a fraction of the larger one.
+RESIDUAL_NOISE, DIFFERENCE_NOISE = 1e-28, 1e-14
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
@@ -63,6 +64,17 @@ def ols_residuals(df: DataFrame, x: str = "x", y: str = "y", by: list[str] = ["s
                          (F.col(y).cast("double") - fitted).alias("residual"))
 
 
+def with_residual_squares(fit: DataFrame, df: DataFrame, x: str = "x", y: str = "y",
+                          by: list[str] = ["series_id"]) -> DataFrame:
+    """Add ``residual_squares`` to a fit: the squared residuals of its points, summed one by one.
+
+    This reads the points again, and tells a line with very small residuals
+    from an exact one.
+    """
+    squares = ols_residuals(df, x, y, by).groupBy(*by).agg(F.sum(F.pow("residual", F.lit(2.0))).alias("residual_squares"))
+    return join_on_keys(fit, squares, by, how="left")
+
+
 def slope_t_statistic(fit: DataFrame) -> DataFrame:
     """Add dof = n - 2, sse, se = sqrt(sse / dof / sxx) and t_value = slope / se.
 
@@ -71,8 +83,13 @@ def slope_t_statistic(fit: DataFrame) -> DataFrame:
     slope t is NULL.
     """
     dof = (F.col("n") - 2).cast("long")
-    raw = F.col("syy") - F.col("slope") * F.col("sxy")
-    exact = raw <= F.lit(EXACT_FIT_TOLERANCE) * F.col("syy")
+    if "residual_squares" in fit.columns:
+        raw = F.col("residual_squares")
+        noise = RESIDUAL_NOISE * (F.col("syy") + F.col("n") * F.col("mean_y") * F.col("mean_y"))
+    else:
+        raw = F.col("syy") - F.col("slope") * F.col("sxy")
+        noise = DIFFERENCE_NOISE * F.col("syy")
+    exact = raw <= noise
     sse = F.when(exact, F.lit(0.0)).otherwise(raw)
     valid = (dof >= 1) & (F.col("sxx") > 0) & F.col("slope").isNotNull()
     out = fit.withColumn("dof", dof).withColumn("sse", F.when(valid, sse))

@@ -22,7 +22,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowstats.functions.calendar import add_months, local_date, to_date_value
+from flowstats.functions.calendar import add_months, local_date, starts_within, to_date_value
 from flowstats.operators.keys import broadcast_if_bounded, join_on_keys
 from flowstats.operators.outliers import inside, quartiles, with_fences
 from flowstats.operators.prepare import all_present, complete_rows, listed_steps
@@ -53,9 +53,12 @@ def periods_before(spark: SparkSession, as_of, days: int = 10, months: tuple[int
 
 
 def period_days(periods: DataFrame) -> DataFrame:
-    """One row per (period, calendar day) of each period, with its interval label."""
+    """One row per (period, calendar day) of each period, with its interval label.
+
+    A period that ends before it begins has no days.
+    """
     label = F.concat_ws("~", F.date_format("begin_date", "yyyy-MM-dd"), F.date_format("end_date", "yyyy-MM-dd"))
-    return periods.select(
+    return periods.where("begin_date <= end_date").select(
         "period", label.alias("date_interval"),
         F.explode(F.sequence(F.col("begin_date"), F.col("end_date"))).alias("day"),
     )
@@ -75,13 +78,6 @@ def cleaned_trend_rows(log: DataFrame, measures: list[str], steps: DataFrame | N
     return measure_rows(dated, measures, [*STEP, "day", "instance_run_id", "state_start_ms"])
 
 
-def trend_rows(log: DataFrame, periods: DataFrame, measures: list[str], steps: DataFrame | None = None,
-               tz: str = "UTC", positive: str = "state_duration") -> DataFrame:
-    """Cleaned rows of every period they fall in, one row per measure."""
-    rows = cleaned_trend_rows(log, measures, steps, tz, positive)
-    return rows.join(period_days(periods), on="day", how="inner").drop("day")
-
-
 GROUP = [*STEP, "period", "date_interval", "measure"]
 
 
@@ -124,6 +120,9 @@ def trend_tests(rows: DataFrame, periods: DataFrame, relative_error: float = 0.0
     bucket = id_range_bucket(F.col("instance_run_id"), F.col("id_min"), F.col("id_max"), F.col("n"),
                              rows_per_bucket)
     kept = kept.where(inside("value")).withColumn("__bucket", bucket)
+    if max_groups is None:
+        # The join may have dealt the rows by group; deal them anew, so that no task orders a whole step.
+        kept = kept.repartition(*GROUP, "__bucket")
     fit = sequence_fit(kept, "value", ORDER, GROUP).where(F.col("n") >= min_rows)
     return slope_t_statistic(fit)
 
@@ -142,11 +141,16 @@ def trend_sweep(log: DataFrame, periods: DataFrame, worklist: DataFrame | None =
     if period_names is not None:
         periods = periods.where(F.col("period").isin(period_names))
     measures = measures or ["state_duration"]
-    rows = cleaned_trend_rows(log, measures, worklist, tz)
     # The worklist and the periods are small configuration tables; counting
     # them bounds the number of groups, and with it the fence table's size.
+    # The periods' outer ends bound what is read of the log.
+    n_periods, begin, end = periods.where("begin_date <= end_date").agg(
+        F.count("*"), F.min("begin_date"), F.max("end_date")).first()
+    if n_periods:
+        log = log.where(starts_within(F.col("state_start_ms"), begin, end, tz))
+    rows = cleaned_trend_rows(log, measures, worklist, tz)
     steps_bound = worklist.count() if worklist is not None else max_steps
-    max_groups = None if steps_bound is None else steps_bound * periods.count() * len(measures)
+    max_groups = None if steps_bound is None else steps_bound * n_periods * len(measures)
     tests = trend_tests(rows, periods, relative_error, rows_per_bucket=rows_per_bucket, max_groups=max_groups)
     return trend_report(tests, alpha, computed_at)
 

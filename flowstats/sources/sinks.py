@@ -16,6 +16,7 @@ from flowstats.schema import LOG_SCHEMA
 
 # CSV options that keep text exactly as stored: no trimming of leading or
 # trailing spaces, so user codes keep their spaces.
+EMPTY_CODE = "\x01empty\x01"
 CSV_TEXT = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -44,13 +45,18 @@ def export_base_csv(log: DataFrame, path: str) -> None:
     The sort is a range-partitioned shuffle, so part files follow each other in
     instance order.  Fails if ``path`` already exists.
     """
-    (base_export_rows(log).write.mode("errorifexists").options(**CSV_TEXT).csv(path))
+    (base_export_rows(log).write.mode("errorifexists").options(**CSV_TEXT, escape='"').csv(path))
 
 
 def read_base_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a base export back with its declared types."""
-    df = spark.read.schema(LOG_SCHEMA).options(**CSV_TEXT).csv(path)
-    return order_by_instance(df)
+    """Read a base export back with its declared types; user codes come back as they were.
+
+    A quoted empty code is told from a missing one by a mark that no code
+    holds, and a code may contain line breaks.
+    """
+    df = (spark.read.schema(LOG_SCHEMA).options(**CSV_TEXT, multiLine="true", escape='"', emptyValue=EMPTY_CODE).csv(path))
+    code = F.when(F.col("user_code") == EMPTY_CODE, "").otherwise(F.col("user_code"))
+    return order_by_instance(df.withColumn("user_code", code))
 
 
 def append_results(report: DataFrame, target: str) -> None:
