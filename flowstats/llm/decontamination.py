@@ -69,7 +69,7 @@ class WindowPrints:
         half = np.uint64(size // 2)
         rest = np.uint64((1 << (width - 1)) - 1)
         for k, total in enumerate(self._running(width)):
-            count = total[size:] - total[:len(total) - size]
+            count = total[size:] - total[:len(out)]
             # A lane's top bit after adding tells whether its count exceeds half; counts over the top bit exceed it anyway.
             low = count & ~top
             add = np.uint64(sum((int(rest) - min(int(half), int(rest))) << lane for lane in lanes))
