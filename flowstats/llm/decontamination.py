@@ -65,16 +65,16 @@ class WindowPrints:
         width = 8 if size < 256 else 16 if size < 1 << 16 else 32
         lanes = range(0, 64, width)
         top = np.uint64(sum(1 << (lane + width - 1) for lane in lanes))
+        # With this added, a lane's top bit tells whether its count exceeds half; no lane overflows.
+        add = np.uint64(sum(((1 << (width - 1)) - 1 - size // 2) << lane for lane in lanes))
         out = np.zeros(max(0, len(self.hashes) - size + 1), np.uint64)
-        half = np.uint64(size // 2)
-        rest = np.uint64((1 << (width - 1)) - 1)
-        for k, total in enumerate(self._running(width)):
-            count = total[size:] - total[:len(out)]
-            # A lane's top bit after adding tells whether its count exceeds half; counts over the top bit exceed it anyway.
-            low = count & ~top
-            add = np.uint64(sum((int(rest) - min(int(half), int(rest))) << lane for lane in lanes))
-            over = ((low + add) | count) & top if int(half) <= int(rest) else count & top
-            out |= over >> np.uint64(width - 1 - k)
+        over = np.empty_like(out)
+        for total in self._running(width):
+            np.subtract(total[size:], total[:len(out)], out=over)
+            over += add
+            over &= top
+            out >>= np.uint64(1)
+            out |= over
         return out
 
 
@@ -121,26 +121,55 @@ def prepare(items: list[tuple[object, str]]) -> Items:
 
 
 class BlockIndex:
-    """Fingerprints of one window size, filed by their blocks' neighbours."""
+    """Fingerprints of one window size, filed by their blocks' neighbours (about 2 kB a fingerprint)."""
 
     def __init__(self, entries: list[tuple[int, int, int]]):
         self.prints = np.array([p for p, _, _ in entries], np.uint64)
-        flips = [0] + [sum(1 << b for b in bits) for n in range(1, RADIUS // 4 + 1) for bits in combinations(range(16), n)]
-        self.near = np.zeros((4, 1 << 16), bool)
+        self.item, self.at = (np.array([e[i] for e in entries], np.int64) for i in (1, 2))
+        flips = np.array([0] + [sum(1 << b for b in bits) for n in range(1, RADIUS // 4 + 1)
+                                for bits in combinations(range(16), n)])
+        self.blocks = []  # of each: whether a value has entries, where they begin, the entries
         for k in range(4):
-            blocks = (self.prints >> np.uint64(16 * k)).astype(np.int64) & 0xFFFF
-            self.near[k, (blocks[:, None] ^ np.array(flips)).ravel()] = True
+            values = (self.prints >> np.uint64(16 * k)).astype(np.int64) & 0xFFFF
+            near = (values[:, None] ^ flips).ravel()
+            order = np.argsort(near, kind="stable")
+            begin = np.searchsorted(near[order], np.arange((1 << 16) + 1))
+            self.blocks.append((np.diff(begin) > 0, begin, (order // len(flips)).astype(np.int32)))
 
     def search(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (place, entry) within the radius."""
-        blocks = prints.astype("<u8").view("<u2").reshape(-1, 4)
-        maybe = np.flatnonzero(self.near[0][blocks[:, 0]] | self.near[1][blocks[:, 1]]
-                               | self.near[2][blocks[:, 2]] | self.near[3][blocks[:, 3]])
-        found = [np.zeros((2, 0), np.int64)]
-        for entry, own in enumerate(self.prints):
-            hit = maybe[np.bitwise_count(prints[maybe] ^ own) <= RADIUS]
-            found.append(np.stack([hit, np.full(len(hit), entry)]))
-        return tuple(np.concatenate(found, axis=1))
+        """Pairs (place, entry) within the radius, each once."""
+        found = []
+        for k, (filled, begin, entries) in enumerate(self.blocks):
+            values = prints.astype("<u8", copy=False).view("<u2")[k::4]
+            place = np.flatnonzero(filled[values])
+            value = values[place].astype(np.int64)
+            count = begin[value + 1] - begin[value]
+            entry = entries[np.repeat(begin[value] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+            place = np.repeat(place, count)
+            near = np.bitwise_count(prints[place] ^ self.prints[entry]) <= RADIUS
+            found.append(place[near] * len(self.prints) + entry[near])
+        return np.divmod(np.unique(np.concatenate(found)), len(self.prints))
+
+
+class KnownShingles:
+    """Tells windows that cannot be similar enough to an item from how many of their shingles any item has."""
+
+    def __init__(self, items: Items):
+        known = np.array([s for shingles in items.shingles for s in shingles], np.uint64)
+        self.mask = np.uint64((1 << max(16, (16 * len(known)).bit_length())) - 1)
+        self.table = np.zeros(int(self.mask) + 1, bool)  # by the hash's low bits: never misses one
+        self.table[known & self.mask] = True
+        self.sizes = items.sizes
+        self.least = np.array([SIMILARITY * sum(s.values()) / max(s.values()) for s in items.shingles]) - 1e-6
+
+    def counts(self, hashes: np.ndarray) -> np.ndarray:
+        """Running number of known shingles."""
+        at = np.arange(max(0, len(hashes) - SHINGLE + 1))
+        return np.concatenate([[0], np.cumsum(self.table[span_hashes(hashes, at, at + SHINGLE) & self.mask])])
+
+    def may_match(self, counts: np.ndarray, item: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        short = (end - begin < SHINGLE) | (self.sizes[item] < SHINGLE)
+        return short | (counts[np.where(short, 0, end - SHINGLE + 1)] - counts[np.where(short, 0, begin)] >= self.least[item])
 
 
 def _similarity(window: np.ndarray, shingles: dict[int, float]) -> float:
@@ -170,24 +199,25 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         indexes = {size: BlockIndex(entries) for size, entries in items.filed.items()}
+        known = KnownShingles(items)
         for batch in batches:
             rows = []
             for part in words(batch.column(1), lower=True):
                 hashes, text = part.hashes(), part.text_of()
-                prints = WindowPrints(hashes)
+                prints, counts = WindowPrints(hashes), known.counts(hashes)
                 best: dict[tuple[int, int], tuple[float, int]] = {}
                 tried = set()
                 for size, index in indexes.items():
                     starts = part.window_starts(size)
-                    for place, entry in zip(*(x.tolist() for x in index.search(prints.of_size(size)[starts]))):
-                        _, item, at = items.filed[size][entry]
-                        start = int(starts[place])
-                        k = int(text[start])
-                        begin = max(int(part.first[k]), start - at)
+                    place, entry = index.search(prints.of_size(size)[starts])
+                    own, items_near = text[starts[place]], index.item[entry]
+                    begins = np.maximum(part.first[own], starts[place] - index.at[entry])
+                    ends = np.minimum(part.first[own + 1], begins + items.sizes[items_near])
+                    maybe = known.may_match(counts, items_near, begins, ends)
+                    for k, item, begin, end in zip(*(x[maybe].tolist() for x in (own, items_near, begins, ends))):
                         if (begin, item) in tried:
                             continue
                         tried.add((begin, item))
-                        end = min(int(part.first[k + 1]), begin + int(items.sizes[item]))
                         likeness = _similarity(hashes[begin:end], items.shingles[item])
                         if likeness >= SIMILARITY and (likeness, -begin) > best.get((k, item), (0.0, 0)):
                             best[k, item] = likeness, -begin
