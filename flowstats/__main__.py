@@ -17,9 +17,9 @@ import argparse
 import inspect
 import sys
 
-from flowstats.jobs import analyses, log_views, outputs, samples, streams
+from flowstats.jobs import analyses, log_views, outputs, samples, streams, workflows
 
-MODULES = [log_views, samples, analyses, outputs, streams]
+MODULES = [log_views, samples, analyses, outputs, streams, workflows]
 
 
 def available_jobs() -> dict:

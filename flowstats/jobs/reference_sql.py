@@ -439,3 +439,55 @@ DAILY_STEP_VOLUME = f"""SELECT flow_id, state_id, {START_DAY} AS day, count(*) A
        sum(working_duration) AS total_working, sum(state_duration) AS total_state,
        count(*) FILTER (WHERE working_duration = 0) AS n_zero_working
 FROM state_log WHERE state_start_ms IS NOT NULL GROUP BY flow_id, state_id, {START_DAY}"""
+
+BY_INSTANCE = "PARTITION BY flow_id, instance_run_id"
+VISIT_ORDER = "ORDER BY state_start_ms, state_end_ms NULLS LAST, state_id"
+PROCESS_MAP = f"""WITH v AS ({CURATED_LOG}), o AS (
+  SELECT *, row_number() OVER ({BY_INSTANCE} {VISIT_ORDER}) AS k, count(*) OVER ({BY_INSTANCE}) AS last_k,
+         max(instance_end_ms) OVER ({BY_INSTANCE}) AS finished FROM v
+), t AS (
+  SELECT b.flow_id, b.instance_run_id, a.state_id AS from_state, b.state_id AS to_state,
+         b.state_start_ms - a.state_start_ms AS gap
+  FROM o b LEFT JOIN o a ON a.flow_id = b.flow_id AND a.instance_run_id = b.instance_run_id AND a.k = b.k - 1
+  UNION ALL
+  SELECT flow_id, instance_run_id, state_id, NULL, NULL FROM o WHERE k = last_k AND finished IS NOT NULL
+)
+SELECT flow_id, from_state, to_state, count(*) AS n, count(DISTINCT instance_run_id) AS n_instances,
+       CAST(quantile_disc(gap, 0.5) AS DOUBLE) AS median_ms
+FROM t GROUP BY flow_id, from_state, to_state"""
+FLOW_VARIANTS = f"""WITH v AS ({CURATED_LOG}), i AS (
+  SELECT flow_id, instance_run_id, string_agg(CAST(state_id AS VARCHAR), '>' {VISIT_ORDER}) AS path,
+         count(*) AS n_visits, max(instance_end_ms) - min(instance_start_ms) AS took
+  FROM v GROUP BY flow_id, instance_run_id HAVING max(instance_end_ms) IS NOT NULL
+)
+SELECT flow_id, path, n_visits, count(*) AS n_instances,
+       count(*) / (SELECT count(*) FROM i AS j WHERE j.flow_id = i.flow_id) AS share,
+       CAST(quantile_disc(took, 0.5) AS DOUBLE) AS median_ms
+FROM i GROUP BY flow_id, path, n_visits"""
+BOTTLENECKS = f"""WITH v AS ({CURATED_LOG}), s AS (
+  SELECT flow_id, state_id, count(*) AS n_visits, sum(state_duration) AS total_state, sum(working_duration) AS w,
+         sum(pool_duration) AS p, sum(inbox_duration) AS i, CAST(quantile_disc(state_duration, 0.5) AS DOUBLE) AS median_state,
+         CAST(quantile_disc(state_duration, 0.9) AS DOUBLE) AS p90_state
+  FROM v WHERE state_duration IS NOT NULL AND working_duration IS NOT NULL AND pool_duration IS NOT NULL
+    AND inbox_duration IS NOT NULL GROUP BY flow_id, state_id
+)
+SELECT flow_id, state_id, n_visits, total_state,
+       total_state / nullif((SELECT sum(total_state) FROM s AS f WHERE f.flow_id = s.flow_id), 0) AS share_of_flow,
+       w / nullif(w + p + i, 0) AS working_share, p / nullif(w + p + i, 0) AS pool_share, i / nullif(w + p + i, 0) AS inbox_share,
+       median_state, p90_state,
+       1 + (SELECT count(*) FROM s AS f WHERE f.flow_id = s.flow_id AND f.total_state > s.total_state) AS rank_in_flow
+FROM s"""
+STEP_BACKLOG = f"""WITH v AS (
+  SELECT flow_id, state_id, {START_DAY} AS began, CAST(make_timestamp(state_end_ms * 1000) AS DATE) AS ended
+  FROM ({CURATED_LOG}) WHERE state_end_ms IS NOT NULL
+), d AS (SELECT flow_id, state_id, began AS day FROM v UNION SELECT flow_id, state_id, ended FROM v)
+SELECT flow_id, state_id, day, count(*) FILTER (WHERE began = day) AS n_started, count(*) FILTER (WHERE ended = day) AS n_ended,
+       count(*) FILTER (WHERE began <= day AND ended > day) AS n_open
+FROM d JOIN v USING (flow_id, state_id) GROUP BY flow_id, state_id, day"""
+STEP_TREND_BY_WEEK = f"""SELECT flow_id, state_id, CAST(date_trunc('week', {START_DAY}) AS DATE) AS week_start, count(*) AS n_visits,
+       CAST(quantile_disc(state_duration, 0.5) AS DOUBLE) AS median_state_duration
+FROM state_log WHERE {COMPLETE_FULL} AND state_duration > 0 AND flow_id IS NOT NULL AND state_id IS NOT NULL
+GROUP BY ALL"""
+REMOVE_USER_OUTLIERS = f"""WITH {_fences("state_log", "flow_id, state_id, user_code", "working_duration")}
+SELECT {_prefixed("a")} FROM state_log a LEFT JOIN f b ON {_same("flow_id, state_id, user_code")}
+WHERE b.n IS NULL OR a.working_duration BETWEEN b.lower AND b.upper"""

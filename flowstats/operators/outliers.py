@@ -167,14 +167,15 @@ def remove_outliers(df: DataFrame, column: str, by: list[str] = STEP, whisker: f
                     relative_error: float = 0.0, fences: DataFrame | None = None) -> DataFrame:
     """Keep rows within their group's fences, bounds included, with all columns.
 
-    Rows with a NULL measure drop out.  The fences table has one row per group
+    Rows with a NULL measure drop out, unless their whole group has no value and
+    so no fences: such a group is kept.  The fences table has one row per group
     and is joined null-safely on the group keys; the planner broadcasts it
     when its measured size allows.
     """
     if fences is None:
         fences = iqr_fences(df, column, by, whisker, relative_error)
-    joined = join_on_keys(df, fences.select(*by, "lower", "upper"), by)
-    return joined.where(inside(column)).select(*df.columns)
+    joined = join_on_keys(df, fences.select(*by, "lower", "upper"), by, how="left" if by else "inner")
+    return joined.where(F.col("lower").isNull() | inside(column)).select(*df.columns)
 
 
 def outlier_rows(df: DataFrame, column: str, by: list[str] = STEP, whisker: float = 1.5,

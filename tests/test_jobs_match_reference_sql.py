@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from flowstats.jobs import analyses, log_views, outputs, samples, streams
+from flowstats.jobs import analyses, log_views, outputs, samples, streams, workflows
 from flowstats.jobs import reference_sql as ref
 from tests.oracle import assert_same, duck
 
@@ -60,6 +60,12 @@ CASES = [
     (analyses.flagged_steps, ref.FLAGGED_STEPS, STEP_KEYS),
     (analyses.trend_sweep_active, ref.TREND_SWEEP_ACTIVE, TREND_KEYS),
     (analyses.user_effects, ref.USER_EFFECTS, STEP_KEYS + ["user_code"]),
+    (workflows.process_map_job, ref.PROCESS_MAP, ["flow_id", "from_state", "to_state"]),
+    (workflows.flow_variants_job, ref.FLOW_VARIANTS, ["flow_id", "path"]),
+    (workflows.bottleneck_job, ref.BOTTLENECKS, STEP_KEYS),
+    (workflows.step_backlog_by_day, ref.STEP_BACKLOG, STEP_KEYS + ["day"]),
+    (workflows.step_trend_by_week, ref.STEP_TREND_BY_WEEK, STEP_KEYS + ["week_start"]),
+    (workflows.remove_user_outliers, ref.REMOVE_USER_OUTLIERS, None),
     (outputs.anova_sweep_job, ref.ANOVA_SWEEP, STEP_KEYS),
     (outputs.trend_sweep_job, ref.TREND_SWEEP_ACTIVE, TREND_KEYS),
     (outputs.anova_results_upsert, ref.ANOVA_SWEEP, STEP_KEYS),
