@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowstats.jobs.settings import STANDARD, RunSettings
 from flowstats.functions.calendar import interval_label
 from flowstats.operators.reports import anova_report as shape_anova_report
+from flowstats.operators.significance import with_false_discovery_rate
 from flowstats.plans import anova as anova_plans
 from flowstats.plans import trend as trend_plans
 from flowstats.schema import STEP
@@ -164,3 +165,15 @@ def flagged_steps(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD)
             | (F.coalesce(F.col("significant_3m"), F.lit(0)) == 1)).cast("int")
     return both.select(*STEP, "anova_result", "anova_p_value", "slope_1m", "significant_1m",
                        "slope_3m", "significant_3m", flag.alias("any_flag"))
+
+
+def corrected_flags_job(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
+    """Every listed step's user test and trend tests, flagged only where chance is an unlikely cause.
+
+    With over a hundred steps, some tests are significant by chance alone.  The
+    user tests and each period's trend tests are corrected as families.
+    """
+    users = anova_sweep(spark, data_dir, s).select(
+        *STEP, F.lit("anova").alias("test"), "p_value", F.coalesce((F.col("result") == "1").cast("int"), F.lit(0)).alias("significant"))
+    trends = trend_sweep_active(spark, data_dir, s).select(*STEP, F.col("period").alias("test"), "p_value", "significant")
+    return with_false_discovery_rate(users.unionByName(trends), ["test"], rate=s.alpha)

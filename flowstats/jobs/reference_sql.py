@@ -491,3 +491,16 @@ GROUP BY ALL"""
 REMOVE_USER_OUTLIERS = f"""WITH {_fences("state_log", "flow_id, state_id, user_code", "working_duration")}
 SELECT {_prefixed("a")} FROM state_log a LEFT JOIN f b ON {_same("flow_id, state_id, user_code")}
 WHERE b.n IS NULL OR a.working_duration BETWEEN b.lower AND b.upper"""
+CORRECTED_FLAGS = f"""WITH a AS ({ANOVA_SWEEP}), t AS ({TREND_SWEEP_ACTIVE}), tests AS (
+  SELECT flow_id, state_id, 'anova' AS test, p_value, CAST(coalesce(result = '1', false) AS INTEGER) AS significant FROM a
+  UNION ALL SELECT flow_id, state_id, period, p_value, significant FROM t),
+scaled AS (SELECT x.test, x.p_value AS p, (SELECT count(p_value) FROM tests y WHERE y.test = x.test) * x.p_value
+    / (SELECT count(*) FROM tests y WHERE y.test = x.test AND y.p_value <= x.p_value) AS q
+  FROM tests x WHERE x.p_value IS NOT NULL),
+corrected AS (SELECT *, (SELECT min(q) FROM scaled s WHERE s.test = tests.test AND s.p >= tests.p_value) AS q_value FROM tests)
+SELECT *, CAST(coalesce(q_value <= 0.05, false) AS INTEGER) AS flagged FROM corrected"""
+INSTANCE_STATUS = f"""WITH v AS ({CURATED_LOG}), o AS (
+  SELECT *, row_number() OVER ({BY_INSTANCE} ORDER BY state_start_ms DESC, state_end_ms DESC NULLS FIRST, state_id DESC) AS back,
+         min(state_start_ms) OVER ({BY_INSTANCE}) AS first_ms, count(*) OVER ({BY_INSTANCE}) AS n_visits,
+         max(CAST(instance_end_ms IS NOT NULL AS INTEGER)) OVER ({BY_INSTANCE}) AS finished FROM v)
+SELECT flow_id, instance_run_id, state_id, state_start_ms AS since_ms, first_ms, n_visits, finished FROM o WHERE back = 1"""

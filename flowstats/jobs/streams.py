@@ -17,7 +17,7 @@ from flowstats.jobs.settings import STANDARD, RunSettings
 from flowstats.plans.trend import trend_sweep
 from flowstats.sources.state_log import load_periods, load_worklist
 from flowstats.sources.storage import library_path, new_run_id
-from flowstats.streaming import ingest, rollups, sweeps
+from flowstats.streaming import ingest, rollups, status, sweeps
 from flowstats.streaming.source import log_stream, run
 
 #: Every file of the log table counts.
@@ -41,6 +41,14 @@ def stream_state_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_curated(spark, f"{root}/state_log")
 
 
+def stream_instance_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every workflow instance stands, since when, and whether it has finished, as log files arrive."""
+    root = _root(spark, "instance_status")
+    run(status.start_instance_status(spark, _log(data_dir), f"{root}/state_log", f"{root}/quarantine",
+                                     f"{root}/status", f"{root}/checkpoint", LOG_FILES))
+    return status.read_instance_status(spark, f"{root}/status")
+
+
 MOMENTS_SCHEMA = T.StructType([
     T.StructField("flow_id", T.IntegerType()), T.StructField("state_id", T.IntegerType()),
     T.StructField("user_code", T.StringType()), T.StructField("n", T.LongType()),

@@ -2,9 +2,11 @@
 
 Each micro-batch quarantines its invalid rows, collapses its own re-delivered
 copies to the earliest ``loaded_at``, drops rows already curated by earlier
-batches (a null-safe anti-join on all thirteen columns, so a copy arriving
-days later is still recognised), and writes the rest as the batch's own
-partition.  Retrying a batch rewrites the same partition and compares only
+batches (a null-safe join on all thirteen columns, so a copy arriving days
+later is still recognised), and writes the rest as the batch's own partition.
+Files need not arrive in the order of their stamps: a copy with an earlier
+``loaded_at`` than those before it is stored as well, marked ``restamped``, and
+readers take a visit's earliest stamp.  Retrying a batch rewrites the same partition and compares only
 against earlier batches, so a stop at any point, followed by a restart from
 the checkpoint, neither loses nor duplicates rows.  No watermark is used:
 late rows are never dropped.
@@ -24,12 +26,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowstats.functions.calendar import local_date
 from flowstats.operators.keys import join_on_keys
-from flowstats.schema import LOG_COLUMNS, RAW_LOG_COLUMNS, RAW_LOG_SCHEMA
+from flowstats.schema import LOG_COLUMNS, RAW_LOG_SCHEMA
 from flowstats.sources.ingest import collapse_redeliveries, with_reason
 from flowstats.sources.sinks import read_if_exists
 from flowstats.streaming.source import log_stream, replace_partitions, with_batch_id
 
 CURATED_SCHEMA = T.StructType(RAW_LOG_SCHEMA.fields + [T.StructField("visit_day", T.DateType()),
+                                                        T.StructField("restamped", T.BooleanType()),
                                                         T.StructField("batch_id", T.LongType())])
 PARTITIONS = ["visit_day", "batch_id"]
 QUARANTINE_SCHEMA = T.StructType(RAW_LOG_SCHEMA.fields + [T.StructField("reason", T.StringType()),
@@ -46,14 +49,18 @@ def ingest_batch(batch: DataFrame, batch_id: int, log_path: str, quarantine_path
         replace_partitions(bad, quarantine_path, ["batch_id"])
         collapsed = (collapse_redeliveries(tagged.where(F.col("reason").isNull()).drop("reason"))
                      .withColumn("visit_day", local_date(F.col("state_start_ms")))).persist()
-        fresh = collapsed
+        fresh = collapsed.withColumn("restamped", F.lit(False))
         earlier = read_if_exists(spark, log_path, CURATED_SCHEMA)
         if earlier is not None:
             # The batch's distinct start days: a short list, used to prune partitions.
             days = [r["visit_day"] for r in collapsed.select("visit_day").distinct().collect()]
             seen = (earlier.where(F.col("visit_day").isin(days) & (F.col("batch_id") < batch_id))
-                    .select(*LOG_COLUMNS, "visit_day"))
-            fresh = join_on_keys(collapsed, seen, [*LOG_COLUMNS, "visit_day"], how="left_anti")
+                    .groupBy(*LOG_COLUMNS, "visit_day")
+                    .agg(F.min("loaded_at").alias("stamp"), F.lit(True).alias("restamped")))
+            earlier_stamp = F.col("loaded_at").isNotNull() & (F.col("stamp").isNull() | (F.col("loaded_at") < F.col("stamp")))
+            fresh = (join_on_keys(collapsed, seen, [*LOG_COLUMNS, "visit_day"], how="left")
+                     .where(F.col("restamped").isNull() | earlier_stamp).drop("stamp")
+                     .withColumn("restamped", F.col("restamped").isNotNull()))
         replace_partitions(with_batch_id(fresh, batch_id), log_path, PARTITIONS)
     finally:
         tagged.unpersist()
@@ -73,4 +80,13 @@ def start_log_ingest(spark: SparkSession, source: str, log_path: str, quarantine
 
 
 def read_curated(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.schema(CURATED_SCHEMA).parquet(log_path).select(*RAW_LOG_COLUMNS)
+    """The curated log: every visit once, with its earliest ``loaded_at``."""
+    return collapse_redeliveries(spark.read.schema(CURATED_SCHEMA).parquet(log_path))
+
+
+def new_visits(spark: SparkSession, log_path: str, batch_id: int) -> DataFrame:
+    """The visits that a batch was the first to deliver."""
+    stored = read_if_exists(spark, log_path, CURATED_SCHEMA)
+    if stored is None:
+        return spark.createDataFrame([], CURATED_SCHEMA)
+    return stored.where((F.col("batch_id") == batch_id) & ~F.col("restamped"))

@@ -66,6 +66,7 @@ CASES = [
     (workflows.step_backlog_by_day, ref.STEP_BACKLOG, STEP_KEYS + ["day"]),
     (workflows.step_trend_by_week, ref.STEP_TREND_BY_WEEK, STEP_KEYS + ["week_start"]),
     (workflows.remove_user_outliers, ref.REMOVE_USER_OUTLIERS, None),
+    (analyses.corrected_flags_job, ref.CORRECTED_FLAGS, STEP_KEYS + ["test"]),
     (outputs.anova_sweep_job, ref.ANOVA_SWEEP, STEP_KEYS),
     (outputs.trend_sweep_job, ref.TREND_SWEEP_ACTIVE, TREND_KEYS),
     (outputs.anova_results_upsert, ref.ANOVA_SWEEP, STEP_KEYS),
@@ -74,12 +75,13 @@ CASES = [
     (streams.stream_step_user_moments, ref.STEP_USER_MOMENTS, STEP_KEYS + ["user_code"]),
     (streams.stream_daily_step_volume, ref.DAILY_STEP_VOLUME, STEP_KEYS + ["day"]),
     (streams.stream_anova_sweep, ref.ANOVA_SWEEP, STEP_KEYS),
+    (streams.stream_instance_status, ref.INSTANCE_STATUS, ["flow_id", "instance_run_id"]),
     (streams.stream_trend_sweep, ref.TREND_SWEEP_ACTIVE, TREND_KEYS),
 ]
 
 # Sums of squares and their ratios accumulate rounding differently in the two
 # engines, and the reference p-values come from a truncated series.
-LOOSE = {"p_value": 1e-9, "anova_p_value": 1e-9}
+LOOSE = {"p_value": 1e-9, "anova_p_value": 1e-9, "q_value": 1e-7}
 
 
 def _check(spark, job, sql, keys, data_dir):

@@ -92,3 +92,14 @@ def test_pooled_fences_reuse_the_shared_counts(spark, sf0001):
     text = out.getvalue()
     subquery = text[text.index("Subquery subquery"):]
     assert "ReusedExchange" in subquery.split("== Initial Plan ==")[0]
+
+
+def test_a_large_step_is_split_by_user(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(analyses.anova_sweep_all_steps(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning") and "user_code" in line]
+    assert any("value" not in line for line in dealt), plan

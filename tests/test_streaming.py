@@ -13,7 +13,7 @@ from flowstats.jobs import analyses
 from flowstats.jobs import reference_sql as ref
 from flowstats.plans.trend import trend_sweep
 from flowstats.schema import RAW_LOG_COLUMNS
-from flowstats.streaming import ingest, rollups, sweeps
+from flowstats.streaming import ingest, rollups, status, sweeps
 from flowstats.streaming.source import log_stream, run
 from tests.logs import IN_WINDOW_MS, visit
 from tests.oracle import assert_same, duck
@@ -70,6 +70,25 @@ def test_a_retried_batch_leaves_the_same_tables(spark, scratch, sf0001):
     assert_same(ingest.read_curated(spark, log).toPandas(), duck(ref.CURATED_LOG, sf0001))
 
 
+def test_ingest_keeps_the_earliest_stamp_whatever_the_file_order(spark, scratch, sf0001, waves):
+    files, _ = waves
+    log, quarantine = os.path.join(scratch, "log"), os.path.join(scratch, "quarantine")
+    for batch, file in enumerate(reversed(files)):
+        ingest.ingest_batch(spark.read.parquet(file), batch, log, quarantine)
+    assert_same(ingest.read_curated(spark, log).toPandas(), duck(ref.CURATED_LOG, sf0001))
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_instance_status_depends_on_neither_order_nor_retries(spark, scratch, sf0001, waves, backwards):
+    files, _ = waves
+    log, quarantine, table = (os.path.join(scratch, n) for n in ("log", "quarantine", "status"))
+    for batch, file in enumerate(reversed(files) if backwards else files):
+        for _ in range(2 if batch == 1 else 1):
+            status.update_status(spark.read.parquet(file), batch, log, quarantine, table)
+    assert_same(status.read_instance_status(spark, table).toPandas(), duck(ref.INSTANCE_STATUS, sf0001),
+                ["flow_id", "instance_run_id"])
+
+
 def test_running_moments_count_every_delivery_once(spark, scratch, sf0001, waves):
     files, inbox = waves
     table, ckpt = os.path.join(scratch, "moments"), os.path.join(scratch, "ckpt")
