@@ -85,7 +85,11 @@ def moments_from_counts(counts: DataFrame, by: list[str], countable: Column | No
     not a filter: a filter would be pushed below the value counts on this
     branch only, and the plan could no longer share one scan between the
     fences and the moments.
+
+    The counts are dealt by group and user: a join with per-group fences may
+    have left all of a large group in one task.
     """
+    counts = counts.repartition(*by, "user_code")
     user = Window.partitionBy(*by, "user_code")
     n = F.sum("c").over(user)
     mean = F.try_divide(F.sum(F.col("c") * F.col("value")).over(user), n)
