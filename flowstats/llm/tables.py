@@ -8,7 +8,7 @@ from flowstats.sources.storage import library_path, new_run_id
 
 
 #: Most bytes of texts that a task hands to Python at a time.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:

@@ -13,6 +13,8 @@ from flowstats.llm.words import BYTE_VALUES, chunks, span_hashes, text_bytes
 
 #: Words whose ids a worker process remembers (about 60 bytes each); when full, it starts anew.
 REMEMBERED_WORDS = 500_000
+#: Words that go through the tokenizer at a time; what it returns takes far more memory than their ids.
+ENCODED_WORDS = 4096
 
 _encoders: dict[str, "Encoder"] = {}
 
@@ -87,7 +89,8 @@ class Encoder:
         self.ids = np.zeros(1 << 16, np.uint32)
 
     def _encode_new(self, texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = [e.ids for i in range(0, len(texts), ENCODED_WORDS)
+                 for e in self.tokenizer.encode_batch_fast(texts[i:i + ENCODED_WORDS], add_special_tokens=False)]
         ends = self.starts[-1] + np.cumsum([len(ids) for ids in found])
         while ends[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
