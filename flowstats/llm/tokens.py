@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from flowstats.llm.words import BYTE_VALUES, chunks, span_hashes, text_bytes
+from flowstats.llm.words import byte_span_hashes, chunks, text_bytes
 
 #: Words whose ids a worker process remembers (about 60 bytes each); when full, it starts anew.
 REMEMBERED_WORDS = 500_000
@@ -102,7 +102,7 @@ class Encoder:
         ids (unsigned 32-bit) and the offsets of the texts' ids.  Nulls are empty."""
         for row, data, offsets in chunks(*text_bytes(column)):
             starts, ends = _pieces(data, offsets)
-            keys = span_hashes(BYTE_VALUES[data], starts, ends) | np.uint64(1)
+            keys = byte_span_hashes(data, starts, ends) | np.uint64(1)
             numbers = self.table.find(keys)
             if (numbers < 0).any():
                 if self.table.size + len(keys) > REMEMBERED_WORDS and self.table.size:

@@ -58,6 +58,17 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def byte_span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hashes of successive spans of bytes, found stretch by stretch: a very long text takes no more memory."""
+    found, a = [np.zeros(0, np.uint64)], 0
+    while a < len(starts):
+        b = max(a + 1, int(np.searchsorted(ends, starts[a] + CHUNK_BYTES, "right")))
+        low = starts[a]
+        found.append(span_hashes(BYTE_VALUES[data[low:ends[b - 1]]], starts[a:b] - low, ends[a:b] - low))
+        a = b
+    return np.concatenate(found)
+
+
 @dataclass
 class Words:
     """The words of consecutive texts: word i is ``data[starts[i]:ends[i]]``, and the
@@ -71,7 +82,7 @@ class Words:
     first: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        return span_hashes(BYTE_VALUES[self.data], self.starts, self.ends)
+        return byte_span_hashes(self.data, self.starts, self.ends)
 
     def text_of(self) -> np.ndarray:
         """For each word, the number of its text."""
