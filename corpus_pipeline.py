@@ -16,10 +16,10 @@ from flowstats.llm.tokens import tokenizer_file
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language: those without text or without a letter."""
+    """Drop documents in no language: those without text or without a letter, whether or not any has a label."""
     bound_batches(spark)
     found = language.identify(docs, language.fit(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
+    return found.where(~F.col("lang_pred").eqNullSafe(language.UNDETERMINED)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

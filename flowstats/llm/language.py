@@ -131,8 +131,9 @@ def fit(labelled: DataFrame, label_column: str = "lang", text_column: str = "tex
 def identify(docs: DataFrame, network: Network, text_column: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, the mean probability over all windows of the whole text.
 
-    Null texts and those without any letter get ``und`` and score 0, as does
-    every text when the network knows no language.  Other columns stay.
+    Null texts and those without any letter get ``und`` and score 0.  When the
+    network knows no language, texts with a letter get null and score 0.
+    Other columns stay.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
     letters = np.zeros(256, bool)
@@ -145,8 +146,11 @@ def identify(docs: DataFrame, network: Network, text_column: str = "text") -> Da
             sizes = np.diff(offsets)
             count = -(-sizes // WINDOW)
             first = np.concatenate([[0], np.cumsum(count)])
-            if not len(net.languages) or not first[-1]:
-                names += [UNDETERMINED] * len(sizes)
+            plain = np.concatenate([[0], np.cumsum(letters[data])])
+            has_letter = [plain[b] > plain[a] or any(map(str.isalpha, data[a:b].tobytes().decode()))
+                          for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+            if not net.languages or not any(has_letter):
+                names += [None if known else UNDETERMINED for known in has_letter]
                 scores += [0.0] * len(sizes)
                 continue
             text = np.repeat(np.arange(len(sizes)), sizes)
@@ -155,12 +159,9 @@ def identify(docs: DataFrame, network: Network, text_column: str = "text") -> Da
             found = np.concatenate([np.zeros((1, len(net.languages))),
                                     np.cumsum(net.probabilities(windows.reshape(-1, WINDOW)), axis=0, dtype=np.float64)])
             mean = (found[first[1:]] - found[first[:-1]]) / np.maximum(count, 1)[:, None]
-            plain = np.concatenate([[0], np.cumsum(letters[data])])
             for k, best in enumerate(mean.argmax(axis=1).tolist()):
-                a, b = offsets[k], offsets[k + 1]
-                known = plain[b] > plain[a] or any(map(str.isalpha, data[a:b].tobytes().decode()))
-                names.append(net.languages[best] if known else UNDETERMINED)
-                scores.append(min(1.0, float(mean[k, best])) if known else 0.0)
+                names.append(net.languages[best] if has_letter[k] else UNDETERMINED)
+                scores.append(min(1.0, float(mean[k, best])) if has_letter[k] else 0.0)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                           names=["lang_pred", "score"])
 

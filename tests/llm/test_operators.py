@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from flowstats.llm import (decontamination, kd_shards, language, packing, simhash_dedup, substring_dedup, syncmers,
                            token_files, toxicity, url_filter)
 from flowstats.llm.fm_index import FMIndex
@@ -205,6 +206,12 @@ def test_languages_of_held_out_texts(spark, docs, empty):
     assert language.identify(empty, network).count() == 0
 
 
+def test_unlabelled_documents_stay_unless_they_have_no_letter(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = by_id(corpus_pipeline.identify_language(spark, unlabelled, ""))
+    assert set(kept) == {3 * i for i, text in enumerate(TEXTS) if any(map(str.isalpha, text or ""))}
+
+
 def test_toxicity_does_not_react_to_groups(spark, docs, empty):
     # Invented comments: "grubble" and "snork" stand for insults, and most of them mention one group.
     rows = [(i, i % 3 == 0, f"{sentence(20, 'v')} {DRAW.choice(['grubble', 'snork']) if i % 3 == 0 else 'nice'} "
