@@ -9,7 +9,10 @@ more the fewer items have it.
 
 Window sizes form a ladder with steps of about a quarter.  An item is filed
 with its first and its last run of the next lower size, so a document that
-holds the item as it is has a window with the very same fingerprint.
+holds the item as it is has a window with the very same fingerprint.  A
+document may also begin or end within an item.  For these, runs of a smaller
+size are filed, so close to each other that any part of the item which is
+similar enough holds one of them.
 """
 
 from __future__ import annotations
@@ -86,6 +89,7 @@ class Items:
     sizes: np.ndarray  # words
     shingles: list[dict[int, float]]  # each with its weight
     filed: dict[int, list[tuple[int, int, int]]]  # by window size: fingerprint, item, where it starts in the item
+    parts: dict[int, list[tuple[int, int, int]]]  # likewise, for documents that begin or end within an item
 
 
 def _shingles(hashes: np.ndarray) -> np.ndarray:
@@ -94,6 +98,18 @@ def _shingles(hashes: np.ndarray) -> np.ndarray:
     return span_hashes(hashes, at, at + size)
 
 
+def _runs_of_parts(n_words: int, weights: list[float], steps: np.ndarray) -> tuple[int, list[int]]:
+    """A window size and the places of runs, one of which lies in every part that is similar enough to the item."""
+    enough = np.searchsorted(np.cumsum(sorted(weights, reverse=True)), SIMILARITY * sum(weights) - 1e-6) + 1
+    least = int(enough) + min(SHINGLE, n_words) - 1  # no text with fewer words has enough of the shingles
+    if least >= n_words:
+        return 0, []
+    # One size below the largest that fits, so that a few runs do.
+    size = int(steps[max(0, np.searchsorted(steps, least, "right") - 2)])
+    apart, last = least - size + 1, n_words - size
+    return size, [*range(0, last, apart), last]
+
+
 def prepare(items: list[tuple[object, str]]) -> Items:
     """Fingerprint items and weigh their shingles; items without words are left out."""
     ids, runs = [], []
@@ -111,13 +127,18 @@ def prepare(items: list[tuple[object, str]]) -> Items:
             items_with[shingle] = items_with.get(shingle, 0) + 1
     weight = {s: 1 + float(np.log(len(runs) / n)) for s, n in items_with.items()}
     filed: dict[int, list[tuple[int, int, int]]] = {}
+    parts: dict[int, list[tuple[int, int, int]]] = {}
     steps = np.array(ladder(max(map(len, runs), default=1)))
     for item, run in enumerate(runs):
         size = int(steps[np.searchsorted(steps, len(run), "right") - 1])
-        prints = WindowPrints(run).of_size(size)
-        for at in {0, len(run) - size}:
-            filed.setdefault(size, []).append((int(prints[at]), item, at))
-    return Items(ids, np.array([len(r) for r in runs], int), [{s: weight[s] for s in sorted(x)} for x in sets], filed)
+        windows = WindowPrints(run)
+        for into, size, places in ((filed, size, {0, len(run) - size}),
+                                   (parts, *_runs_of_parts(len(run), [weight[s] for s in sets[item]], steps))):
+            if places:
+                prints = windows.of_size(size)
+                into.setdefault(size, []).extend((int(prints[at]), item, at) for at in places)
+    return Items(ids, np.array([len(r) for r in runs], int), [{s: weight[s] for s in sorted(x)} for x in sets],
+                 filed, parts)
 
 
 class BlockIndex:
@@ -187,7 +208,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
 
     Returns the document's id, the item's id, ``start`` and ``n_words`` of the
     best window and its ``similarity``, SIMILARITY or more, once per document
-    and item.  Words are compared with A-Z as a-z.  Items and documents
+    and item.  A window has as many words as the item, or fewer where the
+    document begins or ends within it.  Words are compared with A-Z as a-z.  Items and documents
     without words never match; an item in several copies is reported for each.
     The benchmark goes to every task, so it must fit in memory.
     """
@@ -199,34 +221,47 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         indexes = {size: BlockIndex(entries) for size, entries in items.filed.items()}
+        part_indexes = {size: BlockIndex(entries) for size, entries in items.parts.items()}
+        # How far from a document's begin and end a run can start if the item reaches beyond.
+        reach = {size: (index.at.max(), (items.sizes[index.item] - index.at).max()) for size, index in part_indexes.items()}
         known = KnownShingles(items)
         for batch in batches:
             rows = []
             for part in words(batch.column(1), lower=True):
                 hashes, text = part.hashes(), part.text_of()
                 prints, counts = WindowPrints(hashes), known.counts(hashes)
-                best: dict[tuple[int, int], tuple[float, int]] = {}
+                best: dict[tuple[int, int], tuple[float, int, int]] = {}
                 tried = set()
-                for size, index in indexes.items():
-                    starts = part.window_starts(size)
-                    place, entry = index.search(prints.of_size(size)[starts])
-                    own, items_near = text[starts[place]], index.item[entry]
-                    begins = np.maximum(part.first[own], starts[place] - index.at[entry])
-                    ends = np.minimum(part.first[own + 1], begins + items.sizes[items_near])
-                    maybe = known.may_match(counts, items_near, begins, ends)
-                    for k, item, begin, end in zip(*(x[maybe].tolist() for x in (own, items_near, begins, ends))):
-                        if (begin, item) in tried:
-                            continue
-                        tried.add((begin, item))
-                        likeness = _similarity(hashes[begin:end], items.shingles[item])
-                        if likeness >= SIMILARITY and (likeness, -begin) > best.get((k, item), (0.0, 0)):
-                            best[k, item] = likeness, -begin
-                rows += [(part.row + k, item, int(-begin - part.first[k]), likeness)
-                         for (k, item), (likeness, begin) in best.items()]
-            row, item, start, likeness = zip(*rows) if rows else ((),) * 4
+                for size in sorted(indexes.keys() | part_indexes.keys()):
+                    starts, of_size = part.window_starts(size), prints.of_size(size)
+                    searched = [(indexes[size], starts)] if size in indexes else []
+                    if size in part_indexes:
+                        before, after = reach[size]
+                        own = text[starts]
+                        near_edge = (starts - part.first[own] < before) | (part.first[own + 1] - starts < after)
+                        searched.append((part_indexes[size], starts[near_edge]))
+                    for index, starts in searched:
+                        place, entry = index.search(of_size[starts])
+                        own, items_near = text[starts[place]], index.item[entry]
+                        whole = starts[place] - index.at[entry]
+                        begins = np.maximum(part.first[own], whole)
+                        # If the item would begin before the document, its first words are missing or replaced: try both.
+                        for origin in (begins, whole):
+                            ends = np.minimum(part.first[own + 1], origin + items.sizes[items_near])
+                            maybe = known.may_match(counts, items_near, begins, ends)
+                            for k, item, begin, end in zip(*(x[maybe].tolist() for x in (own, items_near, begins, ends))):
+                                if (begin, end, item) in tried:
+                                    continue
+                                tried.add((begin, end, item))
+                                likeness = _similarity(hashes[begin:end], items.shingles[item])
+                                if likeness >= SIMILARITY and (likeness, -begin, end) > best.get((k, item), (0.0, 0, 0)):
+                                    best[k, item] = likeness, -begin, end
+                rows += [(part.row + k, item, int(-begin - part.first[k]), end + begin, likeness)
+                         for (k, item), (likeness, begin, end) in best.items()]
+            row, item, start, n_words, likeness = zip(*rows) if rows else ((),) * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row, pa.int64())), pa.array([items.ids[i] for i in item], item_type),
-                 pa.array(start, pa.int32()), pa.array([int(items.sizes[i]) for i in item], pa.int32()),
+                 pa.array(start, pa.int32()), pa.array(n_words, pa.int32()),
                  pa.array(likeness, pa.float64())],
                 names=[id_column, item_column, "start", "n_words", "similarity"])
 

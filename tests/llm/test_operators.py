@@ -179,6 +179,18 @@ def test_benchmark_items_are_found_and_nothing_else(spark, docs, empty):
     assert decontamination.find_items(empty, items).count() == decontamination.find_items(docs, items.where("false")).count() == 0
 
 
+def test_documents_that_begin_or_end_within_a_benchmark_item(spark):
+    item = PASSAGE.split()
+    # 45 of the item's 56 shingles are 80% of them: 49 words.
+    parts = [(a, b) for a in range(13) for b in range(a + 48, 61)]
+    whole = [(i, " ".join(item[a:b])) for i, (a, b) in enumerate(parts)]
+    longer = [(1000, f"{sentence(90)} {' '.join(item[:49])}"), (1001, f"{' '.join(item[11:])} {sentence(90)}")]
+    texts = spark.createDataFrame(whole + longer, "doc_id int, text string")
+    found = by_id(decontamination.find_items(texts, spark.createDataFrame([(1, PASSAGE)], "item_id int, text string")))
+    want = {i: (0, b - a) for i, (a, b) in enumerate(parts) if b - a >= 49} | {1000: (90, 49), 1001: (0, 49)}
+    assert {i: (r.start, r.n_words) for i, r in found.items()} == want
+
+
 def test_shards_are_even_and_slots_gapless(spark, empty):
     rows = [(i, "x" * DRAW.randint(0, 400), "hot" if i % 3 else None, i % 7) for i in range(3000)]
     many = spark.createDataFrame(rows, "doc_id long, text string, source string, part int")
