@@ -6,7 +6,8 @@ odd n, the matching quantile) of its bytes, until every cell is one shard.  The
 quantiles of all cells of a level are found together from sums of bytes per
 bin, refined until a bin holds next to nothing; the driver sees only these sums.
 
-Rows that agree in a dimension are ordered by a hash of their id, so a value
+Metadata values count by their rank among the distinct ones, null before all
+others.  Rows that agree in a dimension are ordered by a hash of their id, so a value
 that most rows share can be cut as well.
 """
 
@@ -14,15 +15,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flowstats.llm.numbering import number_within
 from flowstats.llm.tables import written
 
-#: Steps that a dimension's range is divided into; rows within a step count as equal in it.
+#: Length that every dimension is scaled to.
 STEPS = 1 << 20
+#: Up to so many distinct values of a metadata column are sent to all tasks.
+BROADCAST_VALUES = 100_000
 #: Bins of one pass over a cell.
 BINS = 2048
 #: A cut may be off by this share of a shard.
@@ -41,25 +43,31 @@ class Cell:
     before: int = 0
 
 
-def _number(column: str, kind: T.DataType) -> Column:
-    """A value whose order follows the column's; texts count by their first six bytes, null is lowest."""
-    if isinstance(kind, T.StringType):
-        head = F.rpad(F.substring(F.hex(F.encode(F.col(column), "utf-8")), 1, 12), 12, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
-    return F.coalesce(F.nanvl(F.col(column).cast("double"), F.lit(-1.0)), F.lit(-1.0))
+def _ranks(docs: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """The column's distinct values (``__value``, null first) with ``__rank`` from 0, and how many there are."""
+    values = docs.select(F.col(column).alias("__value")).distinct().repartitionByRange("__value")
+    values = written(values.withColumn("__part", F.spark_partition_id()), "values")
+    count, before = 0, []
+    for part, n in sorted(values.groupBy("__part").count().collect()):
+        before.append((part, count))
+        count += n
+    before = F.broadcast(docs.sparkSession.createDataFrame(before, "__part int, __before long"))
+    place = F.row_number().over(Window.partitionBy("__part").orderBy("__value")) - 1
+    ranks = (values.withColumn("__place", place).join(before, "__part")
+             .select("__value", (F.col("__before") + F.col("__place")).alias("__rank")))
+    return F.broadcast(ranks) if count <= BROADCAST_VALUES else ranks, count
 
 
 def _dimensions(docs: DataFrame, metadata: list[str], tie: Column) -> DataFrame:
-    """Add the columns ``__0``, ``__1``, ...: each metadata column scaled to 0 to STEPS."""
-    kinds = {f.name: f.dataType for f in docs.schema}
-    numbers = [_number(c, kinds[c]) for c in metadata]
-    ends = docs.agg(*[f(n) for n in numbers for f in (F.min, F.max)]).first()
-    out = {}
-    for i, number in enumerate(numbers):
-        low, high = ends[2 * i] or 0.0, ends[2 * i + 1] or 0.0
-        step = F.floor((number - low) / ((high - low) or 1.0) * (STEPS - 1))
-        out[f"__{i}"] = step + F.pmod(F.xxhash64(tie), F.lit(1 << 31)) / float(1 << 31)
-    return docs.withColumns(out)
+    """Add the columns ``__0``, ``__1``, ...: the rank of each metadata column's value, scaled to 0 to STEPS."""
+    spread = F.pmod(F.xxhash64(tie), F.lit(1 << 31)) / float(1 << 31)
+    for i, column in enumerate(metadata):
+        ranks, count = _ranks(docs, column)
+        apart = (STEPS - 1) / max(1, count - 1)
+        # Rows of one value stay within a step, and never reach the next value.
+        docs = (docs.join(ranks, F.col(column).eqNullSafe(F.col("__value")))
+                .withColumn(f"__{i}", F.col("__rank") * apart + spread * min(1.0, apart)).drop("__value", "__rank"))
+    return written(docs, "places")
 
 
 def _by_cell(cell: Cell, value) -> Column:

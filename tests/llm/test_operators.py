@@ -203,6 +203,15 @@ def test_shards_are_even_and_slots_gapless(spark, empty):
     assert kd_shards.assign_shards(empty, ["n"], shards=4).count() == 0
 
 
+def test_sources_with_like_names_stay_together(spark):
+    rows = [(i, "x" * DRAW.randint(0, 400), f"source-{i % 12}" if i % 13 else None) for i in range(2600)]
+    many = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    placed = kd_shards.assign_shards(many, ["source"], shards=4)
+    assert placed.count() == len(rows)
+    # Each of the three cuts goes through one source at most.
+    assert placed.select("source", "shard").distinct().count() <= 13 + 3
+
+
 def test_languages_of_held_out_texts(spark, docs, empty):
     # Invented languages: each has syllables of its own.
     syllables = {"aa": ["ba", "bo", "lu"], "bb": ["tch", "ki", "ze"], "cc": ["ño", "rré", "ix"]}
