@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowstats.llm import (decontamination, kd_shards, language, packing, simhash_dedup, substring_dedup, token_files,
-                           toxicity, url_filter)
+from flowstats.llm import (decontamination, filter_audit, kd_shards, language, packing, phrases, quality, simhash_dedup,
+                           substring_dedup, token_files, toxicity, url_filter)
 from flowstats.llm.tables import new_folder, read
 from flowstats.llm.tokens import tokenizer_file
 from flowstats.llm.words import joined_words_digest
@@ -47,9 +47,9 @@ def byte_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"), "source", "lang")
 
 
-def held_out() -> Column:
-    """Whether a document is kept from training: a quarter of them, by a checksum of the id."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+def held_out(parts: int = 4, kept: int = 2) -> Column:
+    """Whether a document is kept from training: part ``kept`` of ``parts`` equal ones, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == kept, F.lit(False))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +79,21 @@ URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "a
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every page's URL by the rules, and where none fits by trees trained on the others."""
     return url_filter.judge(read(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters keep and remove per source, at each step of all 120 orders."""
+    docs = read(spark, data_dir, "documents")
+    return filter_audit.audit_text_filters(docs, read(spark, data_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn quality from the good labels and the texts of four fifths of the documents and score all."""
+    docs, kept = read(spark, data_dir, "documents").select("doc_id", "text"), held_out(5, 0)
+    scored = quality.score_quality(docs, quality.fit(docs.where(~kept), read(spark, data_dir, "labels")))
+    return scored.select("doc_id", kept.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases per language whose words belong together most."""
+    return phrases.collocations(read(spark, data_dir, "documents"), "lang", least=10, top=2000)

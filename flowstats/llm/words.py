@@ -88,6 +88,11 @@ class Words:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
+    def only(self, which: np.ndarray) -> Words:
+        """The same texts with only some of their words, given as a mask."""
+        before = np.concatenate([[0], np.cumsum(which)])
+        return Words(self.row, self.data, self.offsets, self.starts[which], self.ends[which], before[self.first])
+
     def window_starts(self, size: int) -> np.ndarray:
         """The words at which a window of ``size`` words of one text starts."""
         last = np.repeat(self.first[1:], np.diff(self.first))
@@ -119,14 +124,16 @@ def chunks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndar
         row = end
 
 
-def words(column: pa.Array, lower: bool = False, letters_only: bool = False) -> Iterator[Words]:
+def words(column: pa.Array, lower: bool = False, letters_only: bool = False, outside: np.ndarray | None = None) -> Iterator[Words]:
     """The words of a column of texts; ``lower`` turns A-Z into a-z first.
 
     With ``letters_only``, ASCII characters other than letters and digits end a word too.
+    ``outside`` instead says for each of the 256 bytes whether it ends a word.
     """
+    outside = outside if outside is not None else _NO_LETTER if letters_only else _SPACE
     for row, data, offsets in chunks(*text_bytes(column)):
         data = _LOWER[data] if lower else data
-        inside = ~(_NO_LETTER if letters_only else _SPACE)[data]
+        inside = ~outside[data]
         begin, end = inside.copy(), inside.copy()
         begin[1:] &= ~inside[:-1]
         end[:-1] &= ~inside[1:]
