@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowstats.jobs.settings import STANDARD, RunSettings
-from flowstats.operators import eligibility, outliers, prepare, regression
-from flowstats.plans.anova import MIN_USER_ROWS, user_profiles
+from flowstats.operators import outliers, prepare, regression
+from flowstats.plans.anova import MIN_USER_ROWS, qualifying, qualifying_user_fences, user_profiles
+from flowstats.plans.trend import MIN_TREND_ROWS
 from flowstats.schema import LOG_COLUMNS, STEP
 from flowstats.sources.state_log import load_state_log, load_worklist
+from flowstats.sources.storage import stored
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,26 +122,19 @@ def step_outlier_summary(spark: SparkSession, data_dir: str, s: RunSettings = ST
     return outliers.outlier_summary(anova_cleaned(_log(spark, data_dir)), s.anova_measure, STEP)
 
 
-def _fenced(spark: SparkSession, data_dir: str, s: RunSettings) -> DataFrame:
-    return outliers.remove_outliers(anova_cleaned(_log(spark, data_dir)), s.anova_measure, STEP)
-
-
 def eligible_users(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
     """Per step, the users with more than 30 kept visits starting in the user-test window."""
     begin, end = s.anova_window
     profiles = user_profiles(_log(spark, data_dir), begin, end, s.anova_measure, s.tz)
-    # One predicate on the aggregated count: a separate test of the user
-    # would be pushed below the counts and cost a second scan of the log.
-    qualifying = F.when(F.col("user_code").isNotNull(), F.col("n_in_window")) >= MIN_USER_ROWS
-    return profiles.where(qualifying).select(*STEP, "user_code", "n_in_window")
+    return qualifying(profiles).select(*STEP, "user_code", "n_in_window")
 
 
 def keep_eligible_users(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
     """Every kept row of a qualifying (step, user), whatever its date."""
-    begin, end = s.anova_window
-    kept = _fenced(spark, data_dir, s)
-    qualifying = eligibility.eligible_users(kept, begin, end, s.tz)
-    return eligibility.keep_eligible_users(kept, qualifying).select(*LOG_COLUMNS)
+    log, (begin, end) = _log(spark, data_dir), s.anova_window
+    users = stored(qualifying_user_fences(log, begin, end, s.anova_measure, s.tz), "eligible-users")
+    rows = anova_cleaned(log).join(users, [*STEP, "user_code"])
+    return rows.where(outliers.inside(s.anova_measure)).select(*LOG_COLUMNS)
 
 
 def user_step_profile(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
@@ -150,20 +145,22 @@ def user_step_profile(spark: SparkSession, data_dir: str, s: RunSettings = STAND
     return profiles.withColumn("eligible", eligible)
 
 
-def _trend_kept(spark: SparkSession, data_dir: str, s: RunSettings) -> DataFrame:
-    rows = trend_window_rows(_log(spark, data_dir), s)
-    return outliers.remove_outliers(rows, s.trend_measure, STEP)
+def _step_gate(rows: DataFrame, s: RunSettings) -> DataFrame:
+    """Fences and number of kept rows of the steps that may be tested, from value counts alone."""
+    kept = outliers.outlier_summary(rows, s.trend_measure, STEP)
+    return kept.where(prepare.all_present(STEP) & (F.col("n_kept") >= MIN_TREND_ROWS))
 
 
 def eligible_steps(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
     """Steps with at least 30 kept rows in the one-month trend window."""
-    return eligibility.eligible_steps(_trend_kept(spark, data_dir, s))
+    return _step_gate(trend_window_rows(_log(spark, data_dir), s), s).select(*STEP, F.col("n_kept").alias("n"))
 
 
 def keep_eligible_steps(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:
     """The kept one-month trend rows of the steps that pass the 30-row gate."""
-    kept = _trend_kept(spark, data_dir, s)
-    return eligibility.keep_eligible_steps(kept, eligibility.eligible_steps(kept)).select(*LOG_COLUMNS)
+    rows = trend_window_rows(_log(spark, data_dir), s)
+    gate = stored(_step_gate(rows, s).select(*STEP, "lower", "upper"), "eligible-steps")
+    return rows.join(gate, STEP).where(outliers.inside(s.trend_measure)).select(*LOG_COLUMNS)
 
 
 def sequence_index(spark: SparkSession, data_dir: str, s: RunSettings = STANDARD) -> DataFrame:

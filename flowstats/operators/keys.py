@@ -7,10 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest per-group table sent whole to every executor: one row per group at
-# about a hundred bytes keeps a broadcast near ten megabytes.
-MAX_BROADCAST_GROUPS = 100_000
-
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
                  null_safe: bool = True) -> DataFrame:
@@ -37,18 +33,3 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return out
     return out.drop(*[f"__key_{k}" for k in keys])
-
-
-def broadcast_if_bounded(table: DataFrame, max_rows: int | None) -> DataFrame:
-    """Mark a per-group table for broadcast when its row count is proven small.
-
-    ``max_rows`` is an upper bound on the table's rows known from its inputs
-    (for example worklist entries times periods times measures), or None
-    when no bound is known.  Without a bound, or above the limit, the
-    planner keeps its own choice: a broadcast only when the measured size is
-    under the broadcast threshold, otherwise a shuffle join with adaptive
-    skew splitting.
-    """
-    if max_rows is not None and max_rows <= MAX_BROADCAST_GROUPS:
-        return F.broadcast(table)
-    return table

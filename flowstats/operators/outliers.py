@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from flowstats.operators.keys import join_on_keys
 from flowstats.schema import STEP
+from flowstats.sources.storage import stored
 
 FENCE_COLUMNS = ["q1", "q3", "iqr", "lower", "upper"]
 
@@ -163,17 +164,22 @@ def inside(column: str) -> Column:
     return (c >= F.col("lower")) & (c <= F.col("upper"))
 
 
+def _known_fences(df: DataFrame, column: str, by: list[str], whisker: float, relative_error: float) -> DataFrame:
+    """The fences, computed now: a few groups' worth is then joined without shuffling the rows."""
+    fences = iqr_fences(df, column, by, whisker, relative_error).select(*by, "lower", "upper")
+    return stored(fences, "fences") if by else fences
+
+
 def remove_outliers(df: DataFrame, column: str, by: list[str] = STEP, whisker: float = 1.5,
                     relative_error: float = 0.0, fences: DataFrame | None = None) -> DataFrame:
     """Keep rows within their group's fences, bounds included, with all columns.
 
     Rows with a NULL measure drop out, unless their whole group has no value and
-    so no fences: such a group is kept.  The fences table has one row per group
-    and is joined null-safely on the group keys; the planner broadcasts it
-    when its measured size allows.
+    so no fences: such a group is kept.  ``df`` is read once for the fences, which
+    are stored, and once for the rows.
     """
     if fences is None:
-        fences = iqr_fences(df, column, by, whisker, relative_error)
+        fences = _known_fences(df, column, by, whisker, relative_error)
     joined = join_on_keys(df, fences.select(*by, "lower", "upper"), by, how="left" if by else "inner")
     return joined.where(F.col("lower").isNull() | inside(column)).select(*df.columns)
 
@@ -181,8 +187,7 @@ def remove_outliers(df: DataFrame, column: str, by: list[str] = STEP, whisker: f
 def outlier_rows(df: DataFrame, column: str, by: list[str] = STEP, whisker: float = 1.5,
                  relative_error: float = 0.0) -> DataFrame:
     """Rows outside their group's fences, with the fences and the side crossed."""
-    fences = iqr_fences(df, column, by, whisker, relative_error)
-    joined = join_on_keys(df, fences.select(*by, "lower", "upper"), by)
+    joined = join_on_keys(df, _known_fences(df, column, by, whisker, relative_error), by)
     c = F.col(column)
     side = F.when(c < F.col("lower"), "low").when(c > F.col("upper"), "high")
     return joined.withColumn("side", side).where(F.col("side").isNotNull())

@@ -10,14 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowstats.operators.keys import join_on_keys
+from flowstats.sources.storage import stored
 
 # Rounding noise.  Of summed squared residuals, as a fraction of the values' sum
 # of squares (each residual is off by some units in the value's last place);
 # and of the difference of two sums of squares, as a fraction of the larger one.
 RESIDUAL_NOISE, DIFFERENCE_NOISE = 1e-28, 1e-14
 
-DEFAULT_ROWS_PER_BUCKET = 1_000_000
-
 
 def usable_points(df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     yv = F.col(y).cast("double")
@@ -78,12 +77,16 @@ def with_residual_squares(fit: DataFrame, df: DataFrame, x: str = "x", y: str =
 def slope_t_statistic(fit: DataFrame) -> DataFrame:
     """Add dof = n - 2, sse, se = sqrt(sse / dof / sxx) and t_value = slope / se.
 
+    A fit from :func:`sequence_fit` brings its exact ``sse``.  Otherwise summed
+    or subtracted squares that are no more than rounding noise count as 0.
     se and t are NULL when dof < 1 or sxx = 0.  An exact line (sse 0) with a
     nonzero slope has se 0 and an infinite t with the slope's sign; with a zero
     slope t is NULL.
     """
     dof = (F.col("n") - 2).cast("long")
-    if "residual_squares" in fit.columns:
+    if "sse" in fit.columns:
+        raw, noise = F.col("sse"), F.lit(0.0)
+    elif "residual_squares" in fit.columns:
         raw = F.col("residual_squares")
         noise = RESIDUAL_NOISE * (F.col("syy") + F.col("n") * F.col("mean_y") * F.col("mean_y"))
     else:
@@ -103,87 +106,91 @@ def slope_t_statistic(fit: DataFrame) -> DataFrame:
     return out.withColumn("t_value", t)
 
 
-def id_range_bucket(id_col: Column, lo: Column, hi: Column, n: Column, rows_per_bucket: int) -> Column:
-    """Range bucket of an ordering id within [lo, hi] so a group of n rows gets about
-    n / rows_per_bucket buckets of equal id width; a NULL id goes to bucket -1."""
-    buckets = F.greatest(F.lit(1), F.ceil(n / F.lit(rows_per_bucket)))
-    width = F.greatest(F.lit(1), F.ceil((hi - lo + 1) / buckets))
-    return F.coalesce(F.floor((id_col - lo) / width).cast("long"), F.lit(-1).cast("long"))
+def in_parts(df: DataFrame, by: list[str], order: list[str], parts: int | None = None) -> DataFrame:
+    """Deal rows into ranges of their full order and add ``__part``, which counts up with it.
 
+    Spark cuts the ranges where a sample says that they hold equally many rows,
+    whatever the groups' sizes and the columns' widths: a group with a third of all
+    rows, or one value far off, leaves them even.  ``parts`` fixes their number.
+    """
+    ranges = [F.col(c).asc_nulls_first() for c in [*by, *order]]
+    dealt = df.repartitionByRange(parts, *ranges) if parts else df.repartitionByRange(*ranges)
+    return dealt.withColumn("__part", F.spark_partition_id())
 
-def with_sequence_buckets(df: DataFrame, by: list[str], id_col: str,
-                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                          group_stats: DataFrame | None = None) -> DataFrame:
-    """Add ``__bucket``, a range bucket of ``id_col`` within each group.
 
-    Buckets split a large group into ranges of its leading ordering column, so
-    numbering and fitting run in parallel even when one group holds a third of
-    all rows.  ``group_stats`` may supply ``n``, ``id_min`` and ``id_max`` per
-    group when an earlier aggregate already computed them.
-    """
-    if group_stats is None:
-        group_stats = df.groupBy(*by).agg(F.count("*").alias("n"), F.min(id_col).alias("id_min"),
-                                          F.max(id_col).alias("id_max"))
-    stats = group_stats.select(*by, F.col("n").alias("__gn"), F.col("id_min").alias("__lo"),
-                               F.col("id_max").alias("__hi"))
-    joined = join_on_keys(df, stats, by)
-    bucket = id_range_bucket(F.col(id_col), F.col("__lo"), F.col("__hi"), F.col("__gn"), rows_per_bucket)
-    return joined.withColumn("__bucket", bucket).drop("__gn", "__lo", "__hi")
-
-
-def sequence_index(df: DataFrame, order: list[str], by: list[str],
-                   rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+def sequence_index(df: DataFrame, order: list[str], by: list[str], parts: int | None = None) -> DataFrame:
     """Add x = 1..n numbering each group's rows in ``order`` (ties are interchangeable).
 
-    Rows are numbered within range buckets of the leading order column, and
-    each bucket's offset is the running count of the buckets before it.
+    Rows are numbered within the ranges of :func:`in_parts` and stored; the
+    rows of a group's earlier ranges are then counted and added.
     """
-    b = with_sequence_buckets(df, by, order[0], rows_per_bucket)
-    counts = b.groupBy(*by, "__bucket").agg(F.count("*").alias("__c"))
-    before = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, "__bucket", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__offset"))
-    joined = join_on_keys(b, offsets, [*by, "__bucket"])
-    local = Window.partitionBy(*by, "__bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    x = (F.col("__offset") + F.row_number().over(local)).cast("int")
-    return joined.withColumn("x", x).drop("__bucket", "__offset")
-
-
-def sequence_fit(df: DataFrame, y: str, order: list[str], by: list[str]) -> DataFrame:
-    """Least-squares fit of y on its position x = 1..n in ``order``, per group.
-
-    ``df`` must carry ``__bucket`` from :func:`with_sequence_buckets`.  Rows are
-    ranked only within their bucket; per-bucket co-moments are then shifted by
-    the bucket's offset and merged, so no task ever sorts a whole group.
-    Returns n, mean_x, mean_y, sxx, sxy, syy, slope and intercept per group.
+    local = Window.partitionBy(*by, "__part").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    ranked = stored(in_parts(df, by, order, parts).withColumn("__rank", F.row_number().over(local)), "numbered-rows")
+    before = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranked.groupBy(*by, "__part").agg(F.count("*").alias("__c"))
+    offsets = counts.select(*by, "__part", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__offset"))
+    joined = join_on_keys(ranked, offsets, [*by, "__part"])
+    return joined.withColumn("x", (F.col("__offset") + F.col("__rank")).cast("int")).drop("__part", "__rank", "__offset")
+
+
+def sequence_fit(df: DataFrame, samples: dict[str, Column], order: list[str], by: list[str], sample: str = "sample") -> DataFrame:
+    """Least-squares fits of values on their position 1..n in ``order``, per group and sample.
+
+    ``df`` comes from :func:`in_parts` with the same groups and order.  Each of
+    ``samples`` is a name and the value that a row has in it, NULL for a row
+    outside of it.  Rows are ordered once for all samples, and no task orders
+    more than a part.
+
+    Each part is measured against the line through its own first and last
+    value, and the parts together against the first one's line.  On an exact line all
+    of these deviations are 0, and so is ``sse``, the sum of squared residuals: no
+    tolerance is needed to tell it from a very good fit.  Returns n, mean_x,
+    mean_y, sxx, sxy, syy, slope, intercept and sse, and the sample's name as ``sample``.
     """
-    local = Window.partitionBy(*by, "__bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    yv = F.col(y).cast("double")
-    ranked = df.select(*by, "__bucket", yv.alias("__y"), F.row_number().over(local).cast("double").alias("__r"))
-    per_bucket = ranked.groupBy(*by, "__bucket").agg(
-        F.count("*").alias("c"),
-        F.avg("__y").alias("my"),
-        F.avg("__r").alias("mr"),
-        (F.var_pop("__y") * F.count("*")).alias("syy_b"),
-        F.regr_sxy("__y", "__r").alias("sxy_b"),
-    )
-    group = Window.partitionBy(*by)
-    before = group.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    w = per_bucket.select(
-        "*",
-        F.coalesce(F.sum("c").over(before), F.lit(0)).alias("offset"),
-        F.sum("c").over(group).alias("n_all"),
-        (F.sum(F.col("c") * F.col("my")).over(group) / F.sum("c").over(group)).alias("mean_y_all"),
-    )
-    mean_x_all = (F.col("n_all") + 1) / 2.0
-    dx = F.col("offset") + F.col("mr") - mean_x_all
-    dy = F.col("my") - F.col("mean_y_all")
-    fit = w.groupBy(*by).agg(
-        F.max("n_all").alias("n"),
-        F.max(mean_x_all).alias("mean_x"),
-        F.max("mean_y_all").alias("mean_y"),
-        F.sum(F.col("sxy_b") + F.col("c") * dx * dy).alias("sxy"),
-        F.sum(F.col("syy_b") + F.col("c") * dy * dy).alias("syy"),
-    )
-    n = F.col("n").cast("double")
-    fit = fit.withColumn("sxx", n * (n * n - 1) / 12.0)
-    return with_line(fit).select(*by, "n", "mean_x", "mean_y", "sxx", "sxy", "syy", "slope", "intercept")
+    part = Window.partitionBy(*by, "__part")
+    upto = part.orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    whole, running = (upto.rowsBetween(Window.unboundedPreceding, end) for end in (Window.unboundedFollowing, Window.currentRow))
+    values = df.select(*by, "__part", *order, *[v.cast("double").alias(f"__y{i}") for i, v in enumerate(samples.values())])
+    each = []
+    for i, name in enumerate(samples):
+        y = F.col(f"__y{i}")
+        steps = F.nullif(F.count(y).over(whole) - 1, F.lit(0))
+        start = F.first(y, ignorenulls=True).over(whole)
+        rise = (F.last(y, ignorenulls=True).over(whole) - start) / steps
+        each.append(F.struct(F.lit(name).alias(sample), y.alias("y"), F.count(y).over(running).cast("double").alias("r"),
+                             start.alias("start"), F.coalesce(rise, F.lit(0.0)).alias("rise")))
+    ranked = (values.select(*by, "__part", F.array(*each).alias("__s")).select(*by, "__part", F.explode("__s").alias("__s"))
+              .select(*by, "__part", "__s.*").where("y is not null"))
+    z = F.col("y") - F.col("start") - F.col("rise") * (F.col("r") - 1)
+    parts = ranked.groupBy(*by, sample, "__part").agg(
+        F.count("*").alias("c"), F.avg(z).alias("mz"), F.avg("r").alias("mr"), F.first("start").alias("start"),
+        F.first("rise").alias("rise"), (F.var_pop(z) * F.count("*")).alias("szz"), F.regr_sxy(z, F.col("r")).alias("srz"))
+
+    keys = [*by, sample]
+    group = Window.partitionBy(*keys)
+    ordered = group.orderBy("__part")
+    before, every = (ordered.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    # The line that all parts are compared with: from the group's first value, as steep as its first part of several rows.
+    placed = parts.select(
+        "*", F.sum("c").over(every).alias("n"), F.first("start").over(every).alias("level"),
+        F.coalesce(F.first(F.when(F.col("c") > 1, F.col("rise")), ignorenulls=True).over(every), F.lit(0.0)).alias("line"),
+        F.coalesce(F.sum("c").over(before), F.lit(0)).alias("offset"))
+    turn = F.when(F.col("c") > 1, F.col("rise") - F.col("line")).otherwise(0.0)
+    off = F.col("start") - F.col("level") - F.col("line") * F.col("offset") + turn * (F.col("mr") - 1) + F.col("mz")
+    placed = placed.withColumn("off", off).withColumn("mean_off", F.sum(F.col("c") * F.col("off")).over(every) / F.col("n"))
+    c = F.col("c").cast("double")
+    srr = c * (c * c - 1) / 12.0
+    dx, dz = F.col("offset") + F.col("mr") - (F.col("n") + 1) / 2.0, F.col("off") - F.col("mean_off")
+    sums = placed.groupBy(*keys).agg(
+        F.first("n").alias("n"), F.first("line").alias("line"), F.first("level").alias("level"), F.first("mean_off").alias("off"),
+        F.sum(F.col("srz") + turn * srr + c * dx * dz).alias("sxz"),
+        F.sum(F.col("szz") + 2 * turn * F.col("srz") + turn * turn * srr + c * dz * dz).alias("szz"))
+    n, line = F.col("n").cast("double"), F.col("line")
+    fit = sums.withColumns({"mean_x": (n + 1) / 2.0, "sxx": n * (n * n - 1) / 12.0})
+    return fit.select(
+        *keys, "n", "mean_x", (F.col("level") + line * (F.col("mean_x") - 1) + F.col("off")).alias("mean_y"), "sxx",
+        (F.col("sxz") + line * F.col("sxx")).alias("sxy"),
+        (F.col("szz") + 2 * line * F.col("sxz") + line * line * F.col("sxx")).alias("syy"),
+        (line + F.col("sxz") / F.nullif("sxx", F.lit(0.0))).alias("slope"),
+        F.greatest(F.lit(0.0), F.col("szz") - F.coalesce(F.col("sxz") * F.col("sxz") / F.nullif("sxx", F.lit(0.0)), F.lit(0.0))).alias("sse"),
+    ).withColumn("intercept", F.col("mean_y") - F.col("slope") * F.col("mean_x"))

@@ -145,6 +145,20 @@ def qualifying_from_counts(counts: DataFrame, fences: DataFrame, by: list[str],
     return moments_from_counts(kept, by).where(F.col("n_in_window") >= min_user_rows)
 
 
+def _counts_and_fences(log: DataFrame, begin, end, measure: str, tz: str) -> tuple[DataFrame, DataFrame]:
+    """Value counts of every step and user, NULL ids included, and the steps' fences from them."""
+    cleaned = complete_rows(log, "anova").where(F.col("working_duration") > 0)
+    rows = cleaned.select(*STEP, "user_code", "state_start_ms", F.col(measure).cast("double").alias("value"))
+    counts = user_value_counts(rows, STEP, begin, end, tz, require_keys=False)
+    return counts, with_fences(quartiles(counts, "value", STEP, weight="c")).select(*STEP, "lower", "upper")
+
+
+def _profiles(counts: DataFrame, fences: DataFrame) -> DataFrame:
+    kept = join_on_keys(counts, fences, STEP).where(inside("value"))
+    return moments_from_counts(kept, STEP, count_null_users=True).select(
+        *STEP, "user_code", F.col("n").alias("n_kept"), "n_in_window", "mean", "var_pop")
+
+
 def user_profiles(log: DataFrame, begin, end, measure: str = "working_duration", tz: str = "UTC") -> DataFrame:
     """Per (step, user) over the cleaned, fenced log: n_kept, n_in_window, mean and var_pop.
 
@@ -152,13 +166,22 @@ def user_profiles(log: DataFrame, begin, end, measure: str = "working_duration",
     groups.  Computed from value counts in one scan of the log, like the
     user test itself.
     """
-    cleaned = complete_rows(log, "anova").where(F.col("working_duration") > 0)
-    rows = cleaned.select(*STEP, "user_code", "state_start_ms", F.col(measure).cast("double").alias("value"))
-    counts = user_value_counts(rows, STEP, begin, end, tz, require_keys=False)
-    fences = with_fences(quartiles(counts, "value", STEP, weight="c"))
-    kept = join_on_keys(counts, fences.select(*STEP, "lower", "upper"), STEP).where(inside("value"))
-    return moments_from_counts(kept, STEP, count_null_users=True).select(
-        *STEP, "user_code", F.col("n").alias("n_kept"), "n_in_window", "mean", "var_pop")
+    return _profiles(*_counts_and_fences(log, begin, end, measure, tz))
+
+
+def qualifying(profiles: DataFrame, min_user_rows: int = MIN_USER_ROWS) -> DataFrame:
+    """The profiles of users with at least ``min_user_rows`` kept in-window rows; a NULL user never qualifies.
+
+    One predicate on the aggregated count: a separate test of the user would be
+    pushed below the counts and cost a second scan of the log.
+    """
+    return profiles.where(F.when(F.col("user_code").isNotNull(), F.col("n_in_window")) >= min_user_rows)
+
+
+def qualifying_user_fences(log: DataFrame, begin, end, measure: str = "working_duration", tz: str = "UTC") -> DataFrame:
+    """Each qualifying (step, user) with its step's fences: all it takes to find the user's kept rows in the log."""
+    counts, fences = _counts_and_fences(log, begin, end, measure, tz)
+    return qualifying(_profiles(counts, fences)).select(*STEP, "user_code").join(fences, STEP)
 
 
 def step_user_sums(log: DataFrame, begin, end, measures: list[str] | None = None,
@@ -252,46 +275,37 @@ def pooled_user_anova(log: DataFrame, begin, end, measures: list[str] | None = N
     """One ANOVA by user over the whole log, labelled as step (0, 0), per measure.
 
     No step or positivity filter; one pair of fences per measure over all
-    cleaned rows, attached as scalar subqueries; a (step, user) pair qualifies
-    with more than 30 kept in-window rows; the qualifying pairs' kept rows are
-    pooled by user.  Per-pair moments are merged into per-user moments exactly
-    (Chan's formula), so no row is joined back to its qualifying pair.
+    cleaned rows; a (step, user) pair qualifies with more than 30 kept in-window
+    rows; the qualifying pairs' kept rows are pooled by user.  All measures'
+    fences and moments come from one set of value counts, so the log is read
+    once.  Per-pair moments are merged into per-user moments exactly (Chan's
+    formula), so no row is joined back to its qualifying pair.
     """
     measures = measures or ["working_duration"]
-    parts = [_pooled_sums(log, begin, end, m, tz, relative_error, min_user_rows) for m in measures]
-    sums = parts[0]
-    for part in parts[1:]:
-        sums = sums.unionByName(part)
-    return anova_report(sums, F.col("measure"), interval_label(begin, end), computed_at)
-
-
-def _pooled_sums(log: DataFrame, begin, end, measure: str, tz: str, relative_error: float,
-                 min_user_rows: int) -> DataFrame:
-    rows = complete_rows(log, "anova").select(*STEP, "user_code", "state_start_ms",
-                                              F.col(measure).cast("double").alias("value"))
-    counts = user_value_counts(rows, STEP, begin, end, tz, require_keys=False)
+    by = [*STEP, "measure"]
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+    rows = (complete_rows(log, "anova").select(*STEP, "user_code", "state_start_ms", F.explode(pairs).alias("m"))
+            .select(*STEP, "user_code", "state_start_ms", "m.*"))
+    counts = user_value_counts(rows, by, begin, end, tz, require_keys=False)
     if relative_error > 0:
-        fences = iqr_fences(rows, "value", [], relative_error=relative_error)
+        fences = iqr_fences(rows, "value", ["measure"], relative_error=relative_error)
     else:
-        fences = with_fences(quartiles(counts, "value", [], weight="c"))
-    # The global fences arrive as scalar subqueries.  Rows outside them get a
-    # count of 0 rather than being filtered: a filter on the value would be
-    # pushed below the counts, and the fences and the moments could no
-    # longer share them.
-    bounded = join_on_keys(counts, fences.select("lower", "upper"), [])
+        fences = with_fences(quartiles(counts, "value", ["measure"], weight="c", split_values=True))
+    # One row of fences per measure, so few that they go to every task.  Rows
+    # outside them get a count of 0 rather than being filtered: a filter on the
+    # value would be pushed below the counts, and the fences and the moments
+    # could no longer share them.
+    bounded = counts.join(F.broadcast(fences.select("measure", "lower", "upper")), "measure")
     kept = bounded.withColumn("c", F.when(inside("value"), F.col("c")).otherwise(F.lit(0).cast("long")))
-    pairs = (moments_from_counts(kept, STEP, countable=all_present(STEP))
+    found = (moments_from_counts(kept, by, countable=all_present(STEP))
              .where((F.col("n") > 0) & (F.col("n_in_window") >= min_user_rows)))
-    user = Window.partitionBy("user_code")
-    n_u = F.sum("n").over(user)
-    merged = pairs.select("user_code", "n", "mean", "var_pop",
-                          (F.sum(F.col("n") * F.col("mean")).over(user) / n_u).alias("mean_u"))
+    user = Window.partitionBy("measure", "user_code")
+    merged = found.select("measure", "user_code", "n", "mean", "var_pop",
+                          (F.sum(F.col("n") * F.col("mean")).over(user) / F.sum("n").over(user)).alias("mean_u"))
     dev = F.col("mean") - F.col("mean_u")
-    users = merged.groupBy("user_code").agg(
+    users = merged.groupBy("measure", "user_code").agg(
         F.sum("n").alias("n"),
         F.max("mean_u").alias("mean"),
-        (F.sum(F.col("n") * F.col("var_pop") + F.col("n") * dev * dev) / F.sum("n")).alias("var_pop"),
-    ).withColumn("__all", F.lit(0))
-    return anova_sums(users, ["__all"]).select(
-        F.lit(0).alias("flow_id"), F.lit(0).alias("state_id"), F.lit(measure).alias("measure"),
-        "n", "k", "ssb", "ssw")
+        (F.sum(F.col("n") * F.col("var_pop") + F.col("n") * dev * dev) / F.sum("n")).alias("var_pop"))
+    sums = anova_sums(users, ["measure"]).withColumns({"flow_id": F.lit(0), "state_id": F.lit(0)})
+    return anova_report(sums, F.col("measure"), interval_label(begin, end), computed_at)

@@ -6,35 +6,30 @@ fences computed over those rows only, requires at least 30 kept rows, numbers
 the kept rows 1..n by instance id (then start, then value), and fits the value
 against that position by least squares.  The slope is change per visit.
 
-Periods overlap, so a row serves every period that contains its start day.
-Rows are matched to periods by an equi-join on the local calendar day against
-a (period, day) table with one row per day of each period: no range or
-nested-loop join, and a table whose size is bounded by the periods' lengths.
-All steps, periods and measures form one plan that reads the log twice (for
-the fences and for the fit); large groups are split into id ranges so no task
-sorts a whole group.
+Periods overlap, so a row can belong to several.  It still travels and is
+ordered only once: a row carries its value in each period, and the periods'
+positions are counted side by side.  The fences are stored before the rows are
+read for the fit, so the planner joins them by their real size.  Rows are dealt
+into ranges of their full order that hold equally many rows, so no task sorts a
+whole step, however many steps there are.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowstats.functions.calendar import add_months, local_date, starts_within, to_date_value
-from flowstats.operators.keys import broadcast_if_bounded, join_on_keys
-from flowstats.operators.outliers import inside, quartiles, with_fences
+from flowstats.functions.calendar import add_months, interval_label, local_date, starts_within, to_date_value
+from flowstats.operators.outliers import quartiles, with_fences
 from flowstats.operators.prepare import all_present, complete_rows, listed_steps
-from flowstats.operators.regression import (
-    DEFAULT_ROWS_PER_BUCKET,
-    id_range_bucket,
-    sequence_fit,
-    slope_t_statistic,
-)
+from flowstats.operators.regression import in_parts, sequence_fit, slope_t_statistic
 from flowstats.operators.reports import trend_report
 from flowstats.plans.anova import measure_rows
 from flowstats.schema import STEP
+from flowstats.sources.storage import stored
 
 MIN_TREND_ROWS = 30
 ORDER = ["instance_run_id", "state_start_ms", "value"]
@@ -52,16 +47,24 @@ def periods_before(spark: SparkSession, as_of, days: int = 10, months: tuple[int
     return spark.createDataFrame(rows, "period string, begin_date date, end_date date")
 
 
-def period_days(periods: DataFrame) -> DataFrame:
-    """One row per (period, calendar day) of each period, with its interval label.
+@dataclass(frozen=True)
+class Period:
+    """A look-back period, both days included."""
 
-    A period that ends before it begins has no days.
-    """
-    label = F.concat_ws("~", F.date_format("begin_date", "yyyy-MM-dd"), F.date_format("end_date", "yyyy-MM-dd"))
-    return periods.where("begin_date <= end_date").select(
-        "period", label.alias("date_interval"),
-        F.explode(F.sequence(F.col("begin_date"), F.col("end_date"))).alias("day"),
-    )
+    name: str
+    begin: _dt.date
+    end: _dt.date
+
+    def holds(self, day: Column) -> Column:
+        return day.between(F.lit(self.begin), F.lit(self.end))
+
+
+def listed_periods(periods: DataFrame, names: list[str] | None = None) -> list[Period]:
+    """The periods of a periods table, a few rows of configuration; one that ends before it begins has no days."""
+    if names is not None:
+        periods = periods.where(F.col("period").isin(names))
+    rows = periods.where("begin_date <= end_date").select("period", "begin_date", "end_date").distinct().collect()
+    return [Period(*row) for row in sorted(rows)]
 
 
 def cleaned_trend_rows(log: DataFrame, measures: list[str], steps: DataFrame | None = None,
@@ -78,81 +81,58 @@ def cleaned_trend_rows(log: DataFrame, measures: list[str], steps: DataFrame | N
     return measure_rows(dated, measures, [*STEP, "day", "instance_run_id", "state_start_ms"])
 
 
-GROUP = [*STEP, "period", "date_interval", "measure"]
+SERIES = [*STEP, "measure"]
 
 
-def trend_fences(rows: DataFrame, periods: DataFrame, relative_error: float = 0.0) -> DataFrame:
-    """Per (step, period, measure): fences of the value, row count and instance-id range.
+def trend_fences(rows: DataFrame, periods: list[Period], relative_error: float = 0.0) -> DataFrame:
+    """Per (step, measure): fences of the value in each period i, as ``lower<i>`` and ``upper<i>``.
 
     Exact fences need only value counts, so rows are first counted per
     (step, measure, start day, value) - map-side, before any period applies -
     and only those counts are copied into the periods containing their day.
-    A row thus never travels once per period for the fences.  The sketch for
-    approximate quartiles needs the rows, expanded into their periods.
+    The sketch for approximate quartiles needs the rows, copied likewise.
     """
-    extra = {"id_min": F.col("instance_run_id"), "id_max": F.col("instance_run_id")}
-    if relative_error > 0:
-        expanded = rows.join(period_days(periods), on="day", how="inner")
-        return with_fences(quartiles(expanded, "value", GROUP, relative_error, extra))
     usable = F.col("value").isNotNull() & ~F.isnan("value")
-    daily = rows.where(usable).groupBy(*STEP, "measure", "day", "value").agg(
-        F.count("*").alias("c"), F.min("instance_run_id").alias("id_min"),
-        F.max("instance_run_id").alias("id_max"))
-    per_period = daily.join(period_days(periods), on="day", how="inner")
-    weighted_extra = {"id_min": F.col("id_min"), "id_max": F.col("id_max")}
-    return with_fences(quartiles(per_period, "value", GROUP, extra=weighted_extra, weight="c"))
+    if relative_error <= 0:
+        rows = rows.where(usable).groupBy(*SERIES, "day", "value").agg(F.count("*").alias("c"))
+    numbers = F.array_compact(F.array(*[F.when(p.holds(F.col("day")), F.lit(i)) for i, p in enumerate(periods)]))
+    copied = rows.withColumn("i", F.explode(numbers))
+    fences = with_fences(quartiles(copied, "value", [*SERIES, "i"], relative_error, weight=None if relative_error > 0 else "c"))
+    of = lambda column, i: F.max(F.when(F.col("i") == i, F.col(column))).alias(f"{column}{i}")
+    return fences.groupBy(*SERIES).agg(*[of(c, i) for i in range(len(periods)) for c in ("lower", "upper")])
 
 
-def trend_tests(rows: DataFrame, periods: DataFrame, relative_error: float = 0.0, min_rows: int = MIN_TREND_ROWS,
-                rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, max_groups: int | None = None) -> DataFrame:
+def trend_tests(rows: DataFrame, periods: list[Period], relative_error: float = 0.0, min_rows: int = MIN_TREND_ROWS,
+                parts: int | None = None) -> DataFrame:
     """Fences, gate, numbering, fit and t statistic for each (step, period, measure).
 
-    ``rows`` come from :func:`cleaned_trend_rows`.  ``max_groups`` bounds the
-    number of (step, period, measure) groups when the caller knows one; a
-    small enough fence table is then broadcast, so the rows are never
-    shuffled by group (where one large step would fill a single partition)
-    before they are split into id ranges.
+    ``rows`` come from :func:`cleaned_trend_rows`.  ``parts`` fixes the number
+    of ranges that they are ordered in.
     """
-    fences = trend_fences(rows, periods, relative_error)
-    fences = broadcast_if_bounded(fences.select(*GROUP, "lower", "upper", "n", "id_min", "id_max"), max_groups)
-    expanded = rows.join(period_days(periods), on="day", how="inner").drop("day")
-    kept = join_on_keys(expanded, fences, GROUP, null_safe=False)
-    bucket = id_range_bucket(F.col("instance_run_id"), F.col("id_min"), F.col("id_max"), F.col("n"),
-                             rows_per_bucket)
-    kept = kept.where(inside("value")).withColumn("__bucket", bucket)
-    if max_groups is None:
-        # The join may have dealt the rows by group; deal them anew, so that no task orders a whole step.
-        kept = kept.repartition(*GROUP, "__bucket")
-    fit = sequence_fit(kept, "value", ORDER, GROUP).where(F.col("n") >= min_rows)
-    return slope_t_statistic(fit)
+    fences = stored(trend_fences(rows, periods, relative_error), "trend-fences")
+    kept = {p.name: F.when(p.holds(F.col("day")) & F.col("value").between(F.col(f"lower{i}"), F.col(f"upper{i}")), F.col("value"))
+            for i, p in enumerate(periods)}
+    inliers = rows.join(fences, SERIES).where(F.coalesce(*kept.values()).isNotNull())
+    fit = sequence_fit(in_parts(inliers, SERIES, ORDER, parts), kept, ORDER, SERIES, "period").where(F.col("n") >= min_rows)
+    label = F.create_map(*[F.lit(x) for p in periods for x in (p.name, interval_label(p.begin, p.end))])
+    return slope_t_statistic(fit.withColumn("date_interval", label[F.col("period")]))
 
 
 def trend_sweep(log: DataFrame, periods: DataFrame, worklist: DataFrame | None = None,
                 measures: list[str] | None = None, period_names: list[str] | None = None,
                 alpha: float = 0.05, tz: str = "UTC", relative_error: float = 0.0,
-                computed_at: str | None = None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                max_steps: int | None = None) -> DataFrame:
+                computed_at: str | None = None, parts: int | None = None) -> DataFrame:
     """Trend records for every listed step (all non-NULL steps if no worklist), period and measure.
 
     ``period_names`` selects periods by label; None keeps them all.
-    ``max_steps`` bounds the number of steps when no worklist does (for
-    example 1 when the log is already filtered to one step).
     """
-    if period_names is not None:
-        periods = periods.where(F.col("period").isin(period_names))
-    measures = measures or ["state_duration"]
-    # The worklist and the periods are small configuration tables; counting
-    # them bounds the number of groups, and with it the fence table's size.
+    listed = listed_periods(periods, period_names)
+    if not listed:  # no row starts in a period that has no days
+        listed, log = [Period("", _dt.date(1970, 1, 1), _dt.date(1970, 1, 1))], log.where(F.lit(False))
     # The periods' outer ends bound what is read of the log.
-    n_periods, begin, end = periods.where("begin_date <= end_date").agg(
-        F.count("*"), F.min("begin_date"), F.max("end_date")).first()
-    if n_periods:
-        log = log.where(starts_within(F.col("state_start_ms"), begin, end, tz))
-    rows = cleaned_trend_rows(log, measures, worklist, tz)
-    steps_bound = worklist.count() if worklist is not None else max_steps
-    max_groups = None if steps_bound is None else steps_bound * n_periods * len(measures)
-    tests = trend_tests(rows, periods, relative_error, rows_per_bucket=rows_per_bucket, max_groups=max_groups)
-    return trend_report(tests, alpha, computed_at)
+    log = log.where(starts_within(F.col("state_start_ms"), min(p.begin for p in listed), max(p.end for p in listed), tz))
+    rows = cleaned_trend_rows(log, measures or ["state_duration"], worklist, tz)
+    return trend_report(trend_tests(rows, listed, relative_error, parts=parts), alpha, computed_at)
 
 
 def duration_trend(log: DataFrame, flow_id: int, state_id: int, periods: DataFrame, period: str,
@@ -160,7 +140,7 @@ def duration_trend(log: DataFrame, flow_id: int, state_id: int, periods: DataFra
                    computed_at: str | None = None) -> DataFrame:
     """The trend record of one step in one period (no row if fewer than 30 kept rows)."""
     one = log.where((F.col("flow_id") == flow_id) & (F.col("state_id") == state_id))
-    return trend_sweep(one, periods, None, [measure], [period], alpha, tz, computed_at=computed_at, max_steps=1)
+    return trend_sweep(one, periods, None, [measure], [period], alpha, tz, computed_at=computed_at)
 
 
 def trend_by_period(log: DataFrame, flow_id: int, state_id: int, periods: DataFrame,
@@ -168,4 +148,4 @@ def trend_by_period(log: DataFrame, flow_id: int, state_id: int, periods: DataFr
                     computed_at: str | None = None) -> DataFrame:
     """The trend records of one step in every period, each with its own cleaning and gate."""
     one = log.where((F.col("flow_id") == flow_id) & (F.col("state_id") == state_id))
-    return trend_sweep(one, periods, None, [measure], None, alpha, tz, computed_at=computed_at, max_steps=1)
+    return trend_sweep(one, periods, None, [measure], None, alpha, tz, computed_at=computed_at)

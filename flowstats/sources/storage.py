@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,3 +40,15 @@ def new_run_id() -> str:
 def library_path(spark: SparkSession, *parts: str) -> str:
     """A path below ``<shared folder>/flowstats``."""
     return "/".join([shared_dir(spark), "flowstats", *parts])
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Run ``df`` once into the shared folder and return the table read back.
+
+    The planner then knows its real size, and joins a small table to a large
+    one without shuffling the large one.  A lost executor costs a read of the
+    table, not a recomputation.  The folder stays for as long as results may read it.
+    """
+    path = library_path(df.sparkSession, "tables", f"{name}-{new_run_id()}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

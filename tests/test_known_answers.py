@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,34 +86,66 @@ def test_f_tail_keeps_tiny_p_values(spark):
     assert rows[2]["p_value"] is None
 
 
-def test_numbering_in_buckets_matches_one_window(spark):
-    """Splitting groups into id ranges gives the same positions and fit as one sort."""
+def test_numbering_in_parts_matches_one_window(spark):
+    """Splitting groups into ranges of their order gives the same positions and fit as one sort."""
     rows = [(g, inst, start, float((inst * 37 + start) % 11)) for g in (1, 2) for inst in range(40)
             for start in (1, 2) if not (g == 2 and inst % 3 == 0)]
     rows += [(1, 5, 1, 3.0)] * 3  # repeated rows, interchangeable
     df = spark.createDataFrame(rows, "g int, instance_run_id long, state_start_ms long, value double")
     order = ["instance_run_id", "state_start_ms", "value"]
-    small = regression.sequence_index(df, order, ["g"], rows_per_bucket=7)
-    whole = regression.sequence_index(df, order, ["g"], rows_per_bucket=10**9)
+    small = regression.sequence_index(df, order, ["g"], parts=7)
+    whole = regression.sequence_index(df, order, ["g"], parts=1)
     key = ["g", "x"]
     assert sorted(small.select(*key, *order).collect()) == sorted(whole.select(*key, *order).collect())
-    bucketed = regression.with_sequence_buckets(df, ["g"], "instance_run_id", rows_per_bucket=7)
-    fit = regression.sequence_fit(bucketed, "value", order, ["g"]).orderBy("g").collect()
-    direct = regression.ols_fit(whole.withColumnRenamed("g", "series_id"), "x", "value").orderBy("series_id").collect()
-    for a, b in zip(fit, direct):
-        for c in ("n", "sxx", "sxy", "syy", "slope", "intercept"):
-            assert a[c] == pytest.approx(b[c], rel=1e-9, abs=1e-9), c
+    odd = F.when(F.col("instance_run_id") % 2 == 1, F.col("value"))
+    fits = regression.sequence_fit(regression.in_parts(df, ["g"], order, 7), {"all": F.col("value"), "odd": odd}, order, ["g"]).collect()
+    for name, rows in (("all", df), ("odd", df.where("instance_run_id % 2 = 1"))):
+        numbered = regression.sequence_index(rows, order, ["g"], parts=1).withColumnRenamed("g", "series_id")
+        direct = regression.with_residual_squares(regression.ols_fit(numbered, "x", "value"), numbered, "x", "value")
+        found = sorted((f for f in fits if f["sample"] == name), key=lambda f: f["g"])
+        assert len(found) == 2
+        for a, b in zip(found, direct.orderBy("series_id").collect()):
+            for c in ("n", "mean_x", "mean_y", "sxx", "sxy", "syy", "slope", "intercept"):
+                assert a[c] == pytest.approx(b[c], rel=1e-9, abs=1e-9), c
+            assert a["sse"] == pytest.approx(b["residual_squares"], rel=1e-9)
+
+
+def test_only_an_exact_line_has_no_residuals(spark):
+    """Lines in several parts: exact ones that rise, stay level or fall, and one with a value off by a single unit."""
+    n = 3001
+    lines = {1: lambda i: 7 * i + 10**12, 2: lambda i: 5.0, 3: lambda i: 7 * i + 10**12 + (i == 1500), 4: lambda i: -3 * i}
+    df = spark.createDataFrame([(g, i, float(f(i))) for g, f in lines.items() for i in range(n)], "g int, i long, value double")
+    fits = regression.slope_t_statistic(regression.sequence_fit(
+        regression.in_parts(df, ["g"], ["i"], 9), {"all": F.col("value")}, ["i"], ["g"]))
+    found = {r["g"]: r for r in fits.collect()}
+    assert [found[g]["sse"] for g in (1, 2, 4)] == [0.0, 0.0, 0.0]
+    assert [found[g]["t_value"] for g in (1, 2, 4)] == [float("inf"), None, float("-inf")]
+    x = np.arange(n, dtype=float) - (n - 1) / 2
+    bump = (np.arange(n) == 1500) - 1 / n
+    assert found[3]["sse"] == pytest.approx((bump ** 2).sum() - (bump * x).sum() ** 2 / (x ** 2).sum(), rel=1e-6)
+
+
+@pytest.mark.parametrize("case", ["one id far off", "one instance with most rows"])
+def test_parts_are_even_whatever_the_ids(spark, case):
+    order = ["instance_run_id", "state_start_ms", "value"]
+    far = case == "one id far off"
+    rows = [(1, (10**15 if i == 0 else i) if far else (7 if i % 3 else i), i, float(i % 5)) for i in range(9000)]
+    df = spark.createDataFrame(rows, "g int, instance_run_id long, state_start_ms long, value double")
+    sizes = [r["count"] for r in regression.in_parts(df, ["g"], order, 6).groupBy("__part").count().collect()]
+    assert len(sizes) == 6 and max(sizes) < 2 * 9000 / 6
+    found = [r["x"] for r in regression.sequence_index(df, order, ["g"], 6).orderBy(*order).collect()]
+    assert found == list(range(1, 9001))
 
 
-def test_trend_fits_do_not_depend_on_id_ranges(spark, sf001):
-    """Splitting every step into many instance-id ranges leaves every trend record unchanged."""
+def test_trend_fits_do_not_depend_on_parts(spark, sf001):
+    """Splitting the rows into many ranges leaves every trend record unchanged."""
     from flowstats.plans.trend import trend_sweep
     from flowstats.sources.state_log import load_periods, load_state_log, load_worklist
 
     log, periods, worklist = load_state_log(spark, sf001), load_periods(spark, sf001), load_worklist(spark, sf001)
     key = ["flow_id", "state_id", "period"]
     split = {tuple(r[k] for k in key): r for r in
-             trend_sweep(log, periods, worklist, rows_per_bucket=50, computed_at="x").collect()}
+             trend_sweep(log, periods, worklist, parts=40, computed_at="x").collect()}
     whole = {tuple(r[k] for k in key): r for r in trend_sweep(log, periods, worklist, computed_at="x").collect()}
     assert split.keys() == whole.keys() and len(whole) > 100
     for k, row in whole.items():
@@ -135,3 +168,15 @@ def test_two_level_quartiles_match_one_ordering(spark, sf001):
     signed = log.select(*key, (F.col("working_duration") - 3000).alias("v"))
     assert sorted(map(tuple, quartiles(signed, "v", key, split_values=False).collect()), key=str) == \
         sorted(map(tuple, quartiles(signed, "v", key, split_values=True).collect()), key=str)
+
+
+def test_spread_quantiles_match_one_ordering(spark):
+    """Looking for quantiles range by range gives what ordering whole groups gives, nulls and negative values included."""
+    from flowstats.operators.quantiles import spread_quantiles, value_quantiles
+
+    rows = [(g, None if i % 10 == g else (i * 7919 % 100_003) - 20_000 * (g or 0), i) for g in (0, 1, None) for i in range(2000) if g is not None or i % 3]
+    rows += [(5, None, 1), (6, 3, 1), (7, 4, 2), (7, 4, 2), (7, 9, 2)]
+    df = spark.createDataFrame(rows, "g int, v long, s long")
+    asked = dict(by=["g"], quantiles={"median": (1, 2), "p90": (9, 10), "p10": (1, 10)}, sums={"total": F.col("s")})
+    one, two = (sorted(map(tuple, f(df, F.col("v"), **asked).collect()), key=str) for f in (value_quantiles, spread_quantiles))
+    assert len(one) == 6 and one == two

@@ -73,6 +73,7 @@ def _final_plan(df) -> str:
 
 @pytest.mark.parametrize("job", [analyses.anova_sweep, analyses.anova_sweep_all_steps, analyses.anova_sweep_rows_scope,
                                  analyses.user_anova, analyses.user_effects, analyses.anova_sweep_by_measure,
+                                 analyses.pooled_user_anova, analyses.pooled_anova_by_measure,
                                  log_views.eligible_users, log_views.user_step_profile],
                          ids=lambda j: j.__name__)
 def test_user_test_reads_the_log_once(spark, sf0001, job):
@@ -82,16 +83,16 @@ def test_user_test_reads_the_log_once(spark, sf0001, job):
     assert "ReusedExchange" in plan
 
 
-def test_pooled_fences_reuse_the_shared_counts(spark, sf0001):
-    """The global fences (a scalar subquery) read the counts the moments read."""
-    df = analyses.pooled_user_anova(spark, sf0001)
-    df.collect()
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    text = out.getvalue()
-    subquery = text[text.index("Subquery subquery"):]
-    assert "ReusedExchange" in subquery.split("== Initial Plan ==")[0]
+@pytest.mark.parametrize("job,scans", [(log_views.eligible_steps, 1), (log_views.remove_outliers, 1), (log_views.outlier_rows, 1),
+                                       (log_views.keep_eligible_users, 1), (log_views.keep_eligible_steps, 1)],
+                         ids=lambda x: getattr(x, "__name__", ""))
+def test_rows_are_not_shuffled_to_meet_small_tables(spark, sf0001, job, scans):
+    """Fences and gates are found in one read of the log and stored; the rows then take one more, without a shuffle."""
+    df = job(spark, sf0001)
+    plan = _final_plan(df)
+    assert len([line for line in plan.splitlines() if "FileScan parquet" in line and "instance_run_id" in line]) == scans, plan
+    if job is not log_views.eligible_steps:
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan, plan
 
 
 def test_a_large_step_is_split_by_user(spark, sf0001):
