@@ -19,11 +19,11 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowstats.functions.calendar import add_months, interval_label, local_date, starts_within, to_date_value
-from flowstats.operators.outliers import quartiles, with_fences
+from flowstats.functions.calendar import add_months, interval_label, starts_within, to_date_value
+from flowstats.operators.outliers import sketch_accuracy
 from flowstats.operators.prepare import all_present, complete_rows, listed_steps
 from flowstats.operators.regression import in_parts, sequence_fit, slope_t_statistic
 from flowstats.operators.reports import trend_report
@@ -55,30 +55,32 @@ class Period:
     begin: _dt.date
     end: _dt.date
 
-    def holds(self, day: Column) -> Column:
-        return day.between(F.lit(self.begin), F.lit(self.end))
+    def holds(self, start_ms: Column, tz: str) -> Column:
+        return starts_within(start_ms, self.begin, self.end, tz)
 
 
 def listed_periods(periods: DataFrame, names: list[str] | None = None) -> list[Period]:
     """The periods of a periods table, a few rows of configuration; one that ends before it begins has no days."""
     if names is not None:
         periods = periods.where(F.col("period").isin(names))
-    rows = periods.where("begin_date <= end_date").select("period", "begin_date", "end_date").distinct().collect()
-    return [Period(*row) for row in sorted(rows)]
+    rows = periods.where("begin_date <= end_date").select("period", "begin_date", "end_date").collect()
+    return [Period(*row) for row in sorted(set(rows))]
 
 
-def cleaned_trend_rows(log: DataFrame, measures: list[str], steps: DataFrame | None = None,
+def cleaned_trend_rows(log: DataFrame, measures: list[str], periods: list[Period], steps: DataFrame | None = None,
                        tz: str = "UTC", positive: str = "state_duration") -> DataFrame:
-    """Cleaned rows with their local start day, one row per measure, before periods apply.
+    """Cleaned rows that start in a period, one row per measure; ``in<i>`` says whether they start in period i.
 
     The row filters do not depend on the measure: all seven required columns
-    present and ``positive`` > 0.
+    present and ``positive`` > 0.  The periods' outer ends bound what is read of the log.
     """
+    start = F.col("state_start_ms")
     base = complete_rows(log, "full").where((F.col(positive) > 0) & all_present(STEP))
+    base = base.where(starts_within(start, min(p.begin for p in periods), max(p.end for p in periods), tz))
     if steps is not None:
         base = base.join(listed_steps(steps), on=STEP, how="left_semi")
-    dated = base.withColumn("day", local_date(F.col("state_start_ms"), tz))
-    return measure_rows(dated, measures, [*STEP, "day", "instance_run_id", "state_start_ms"])
+    marks = {f"in{i}": p.holds(start, tz) for i, p in enumerate(periods)}
+    return measure_rows(base.withColumns(marks), measures, [*STEP, *marks, "instance_run_id", "state_start_ms"])
 
 
 SERIES = [*STEP, "measure"]
@@ -88,18 +90,26 @@ def trend_fences(rows: DataFrame, periods: list[Period], relative_error: float =
     """Per (step, measure): fences of the value in each period i, as ``lower<i>`` and ``upper<i>``.
 
     Exact fences need only value counts, so rows are first counted per
-    (step, measure, start day, value) - map-side, before any period applies -
-    and only those counts are copied into the periods containing their day.
-    The sketch for approximate quartiles needs the rows, copied likewise.
+    (step, measure, value) and set of periods, map-side.  A step's values are
+    then ordered once, with running counts for all periods side by side.
     """
-    usable = F.col("value").isNotNull() & ~F.isnan("value")
-    if relative_error <= 0:
-        rows = rows.where(usable).groupBy(*SERIES, "day", "value").agg(F.count("*").alias("c"))
-    numbers = F.array_compact(F.array(*[F.when(p.holds(F.col("day")), F.lit(i)) for i, p in enumerate(periods)]))
-    copied = rows.withColumn("i", F.explode(numbers))
-    fences = with_fences(quartiles(copied, "value", [*SERIES, "i"], relative_error, weight=None if relative_error > 0 else "c"))
-    of = lambda column, i: F.max(F.when(F.col("i") == i, F.col(column))).alias(f"{column}{i}")
-    return fences.groupBy(*SERIES).agg(*[of(c, i) for i in range(len(periods)) for c in ("lower", "upper")])
+    numbers, value = range(len(periods)), F.col("value")
+    usable = rows.where(value.isNotNull() & ~F.isnan("value"))
+    if relative_error > 0:
+        both = [F.percentile_approx(F.when(F.col(f"in{i}"), value), [0.25, 0.75], sketch_accuracy(relative_error)) for i in numbers]
+        quarts = usable.groupBy(*SERIES).agg(*[q[k].alias(f"q{1 + 2 * k}_{i}") for i, q in enumerate(both) for k in (0, 1)])
+    else:
+        counts = usable.groupBy(*SERIES, *[f"in{i}" for i in numbers], "value").agg(F.count("*").alias("c"))
+        series = Window.partitionBy(*SERIES)
+        upto = series.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        inside = [F.sum(F.when(F.col(f"in{i}"), F.col("c"))) for i in numbers]
+        ranked = counts.select(*SERIES, "value", *[n.over(upto).alias(f"upto{i}") for i, n in enumerate(inside)],
+                               *[n.over(series).alias(f"n{i}") for i, n in enumerate(inside)])
+        quarts = ranked.groupBy(*SERIES).agg(*[
+            F.min(F.when(F.col(f"upto{i}") * 4 >= F.col(f"n{i}") * q, value)).alias(f"q{q}_{i}") for i in numbers for q in (1, 3)])
+    reach = lambda i: 1.5 * (F.col(f"q3_{i}") - F.col(f"q1_{i}"))
+    return quarts.select(*SERIES, *[(F.col(f"q1_{i}") - reach(i)).alias(f"lower{i}") for i in numbers],
+                         *[(F.col(f"q3_{i}") + reach(i)).alias(f"upper{i}") for i in numbers])
 
 
 def trend_tests(rows: DataFrame, periods: list[Period], relative_error: float = 0.0, min_rows: int = MIN_TREND_ROWS,
@@ -110,7 +120,7 @@ def trend_tests(rows: DataFrame, periods: list[Period], relative_error: float =
     of ranges that they are ordered in.
     """
     fences = stored(trend_fences(rows, periods, relative_error), "trend-fences")
-    kept = {p.name: F.when(p.holds(F.col("day")) & F.col("value").between(F.col(f"lower{i}"), F.col(f"upper{i}")), F.col("value"))
+    kept = {p.name: F.when(F.col(f"in{i}") & F.col("value").between(F.col(f"lower{i}"), F.col(f"upper{i}")), F.col("value"))
             for i, p in enumerate(periods)}
     inliers = rows.join(fences, SERIES).where(F.coalesce(*kept.values()).isNotNull())
     fit = sequence_fit(in_parts(inliers, SERIES, ORDER, parts), kept, ORDER, SERIES, "period").where(F.col("n") >= min_rows)
@@ -129,9 +139,7 @@ def trend_sweep(log: DataFrame, periods: DataFrame, worklist: DataFrame | None =
     listed = listed_periods(periods, period_names)
     if not listed:  # no row starts in a period that has no days
         listed, log = [Period("", _dt.date(1970, 1, 1), _dt.date(1970, 1, 1))], log.where(F.lit(False))
-    # The periods' outer ends bound what is read of the log.
-    log = log.where(starts_within(F.col("state_start_ms"), min(p.begin for p in listed), max(p.end for p in listed), tz))
-    rows = cleaned_trend_rows(log, measures or ["state_duration"], worklist, tz)
+    rows = cleaned_trend_rows(log, measures or ["state_duration"], listed, worklist, tz)
     return trend_report(trend_tests(rows, listed, relative_error, parts=parts), alpha, computed_at)
 
 
