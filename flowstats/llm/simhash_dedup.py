@@ -162,21 +162,23 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, seed: int = 42,
-                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                    id_column: str = "doc_id", text_column: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Group texts whose fingerprints are linked by steps of at most ``distance`` bits.
 
     Returns the id, ``fingerprint`` (16 lowercase hex digits) and
     ``component_id``, the smallest id reachable, for every row.  Equal
     fingerprints count as one node from the start, so copies cost one row each.
     Rows without words form one group, at fingerprint 0.  Rows without an id
-    keep theirs null and get the component of their fingerprint.  Other columns
-    are not read.
+    keep theirs null and get the component of their fingerprint.  Of the other
+    columns only those named in ``keep`` are read, and returned last.
     """
-    prints = written(fingerprints(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")),
-                                  shingle, seed, "value", "text").select("id", "value"), "fingerprints")
+    carried = [F.col(c).alias(f"kept{i}") for i, c in enumerate(keep)]
+    prints = written(fingerprints(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *carried),
+                                  shingle, seed, "value", "text").drop("text"), "fingerprints")
     nodes = written(prints.groupBy("value").agg(F.min("id").alias("id")), "nodes")
     labels = components(near_links(nodes.where("id is not null"), distance))
     named = nodes.join(labels.withColumnRenamed("node", "id"), "id", "left").select(
         "value", F.coalesce("component", "id").alias("component_id"))
     return prints.join(named.hint("rebalance"), "value").select(
-        F.col("id").alias(id_column), F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id")
+        F.col("id").alias(id_column), F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"), "component_id",
+        *[F.col(f"kept{i}").alias(c) for i, c in enumerate(keep)])

@@ -84,12 +84,10 @@ class UrlModel:
     blocked: float  # share of the labelled URLs
 
 
-def _with_statistics(urls: DataFrame, model: UrlModel, labelled: bool) -> DataFrame:
-    """Add the shares of blocked labelled URLs with the same suffix and domain, without the row itself."""
-    own = F.when(F.col("label").isNotNull(), 1.0).otherwise(0.0) if labelled else F.lit(0.0)
-    label = F.coalesce(F.col("label"), F.lit(0.0)) if labelled else F.lit(0.0)
+def _with_statistics(urls: DataFrame, model: UrlModel) -> DataFrame:
+    """Add the shares of blocked URLs with the same suffix and domain, among those that the statistics know."""
     for key, table in (("suffix", model.suffixes), ("domain", model.domains)):
-        seen, bad = F.coalesce("__seen", F.lit(0)) - own, F.coalesce("__bad", F.lit(0.0)) - label
+        seen, bad = F.coalesce("__seen", F.lit(0)), F.coalesce("__bad", F.lit(0.0))
         urls = (urls.join(table, key, "left")
                 .withColumn(f"{key}_blocked", (bad + PRIOR * model.blocked) / (seen + PRIOR)).drop("__seen", "__bad"))
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(urls)
@@ -98,20 +96,36 @@ def _with_statistics(urls: DataFrame, model: UrlModel, labelled: bool) -> DataFr
 def fit(labelled: DataFrame) -> UrlModel:
     """Train on rows with ``url``, ``host``, ``path`` and ``label`` (1.0: block); null labels are left out.
 
-    Suffix statistics count all labelled URLs.  The trees see a sample by hash
-    of about SAMPLE_URLS; repeated URLs are then all in or all out.
+    A hash of the URL deals them into two halves.  One half gives the suffix
+    statistics, and the trees learn from about SAMPLE_URLS of the other.  What the
+    statistics say of a URL then never holds its own label, neither here nor
+    when unlabelled URLs are judged.
     """
     known = _lexical(labelled.where("label is not null"))
     rows, bad = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-    tables = [known.groupBy(key).agg(F.count("*").alias("__seen"), F.sum("label").alias("__bad")) for key in ("suffix", "domain")]
+    counted = F.pmod(F.xxhash64("url", F.lit("half")), F.lit(2)) == 0
+    tables = [known.where(counted).groupBy(key).agg(F.count("*").alias("__seen"), F.sum("label").alias("__bad")) for key in ("suffix", "domain")]
     model = UrlModel(None, *tables, bad / rows if rows else 0.0)
     if 0 < bad < rows:
-        chosen = F.pmod(F.xxhash64("url", F.lit("sample")), F.lit(1_000_000)) < 1_000_000 * min(1.0, SAMPLE_URLS / rows)
-        sample = _with_statistics(known.where(chosen), model, labelled=True).select("features", "label")
-        model.trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=32, stepSize=0.3, seed=0).fit(sample)
+        chosen = F.pmod(F.xxhash64("url", F.lit("sample")), F.lit(1_000_000)) < 1_000_000 * min(1.0, 2 * SAMPLE_URLS / rows)
+        sample = _with_statistics(known.where(chosen & ~counted), model).select("features", "label")
+        if sample.select("label").distinct().count() > 1:
+            model.trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=32, stepSize=0.3, seed=0).fit(sample)
     return model
 
 
+def block_scores(urls: DataFrame, model: UrlModel) -> DataFrame:
+    """Add ``block_score``, from 0 to 1, to rows with ``url``, ``host`` and ``path``; without trees it is the share of blocked labels."""
+    if not model.trees:
+        return urls.withColumn("block_score", F.lit(model.blocked))
+    scored = model.trees.transform(_with_statistics(_lexical(urls), model))
+    return scored.select(*urls.columns, vector_to_array("probability")[1].alias("block_score"))
+
+
+#: The columns that :func:`judge` adds.
+JUDGED = ("host", "path", "rule", "verdict", "block_score")
+
+
 def judge(urls: DataFrame, rules: dict[str, str]) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` to rows with a ``url``.
 
@@ -119,14 +133,11 @@ def judge(urls: DataFrame, rules: dict[str, str]) -> DataFrame:
     labelled ones: trees trained on these judge the others, by a score of 0.5
     or more for a block.  If all labelled URLs agree, the others follow them;
     without any, they are allowed.  Null and malformed URLs count as empty.
+    Other columns stay as they are, but for those with the names of the new ones, which are replaced.
     """
-    ruled = with_rules(urls, rules)
+    kept = [c for c in urls.columns if c not in JUDGED]
+    ruled = with_rules(urls.select("url", F.struct(*kept).alias("__row")), rules)
     label = F.when(F.col("rule_verdict") == BLOCK, 1.0).when(F.col("rule_verdict") == ALLOW, 0.0)
-    model = fit(ruled.select("url", "host", "path", label.alias("label")))
-    if model.trees:
-        scored = model.trees.transform(_with_statistics(_lexical(ruled), model, labelled=False))
-        scored = scored.withColumn("block_score", vector_to_array("probability")[1])
-    else:
-        scored = ruled.withColumn("block_score", F.lit(model.blocked))
+    scored = block_scores(ruled, fit(ruled.select("url", "host", "path", label.alias("label"))))
     verdict = F.coalesce("rule_verdict", F.when(F.col("block_score") >= 0.5, BLOCK).otherwise(ALLOW))
-    return scored.withColumn("verdict", verdict).select(*urls.columns, "host", "path", "rule", "verdict", "block_score")
+    return scored.withColumn("verdict", verdict).select("__row.*", *JUDGED)

@@ -233,6 +233,31 @@ def test_unlabelled_documents_stay_unless_they_have_no_letter(spark, docs):
     assert set(kept) == {3 * i for i, text in enumerate(TEXTS) if any(map(str.isalpha, text or ""))}
 
 
+def test_documents_get_the_language_of_their_text(spark):
+    """Invented languages; some labels are missing and one is wrong."""
+    syllables = {"aa": ["ka", "lo", "mi"], "bb": ["ßu", "öt", "rx"]}
+    text = lambda name: " ".join("".join(DRAW.choices(syllables[name], k=3)) for _ in range(40))
+    names = [DRAW.choice(["aa", "bb"]) for _ in range(400)]
+    shown = ["bb" if i == 0 else None if i % 10 == 1 else name for i, name in enumerate(["aa", *names[1:]])]
+    rows = [(i, text("aa" if i == 0 else names[i]), shown[i], "s", 1) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    found = by_id(corpus_pipeline.identify_language(spark, docs, ""))
+    assert [found[i].lang for i in range(400)] == ["aa", *names[1:]] and list(found[0].asDict()) == docs.columns
+
+
+def test_stages_drop_rows_and_not_ids(spark, docs, tmp_path):
+    """One id stands for two texts: only the row that is a copy or holds a benchmark item goes."""
+    item, other, third = sentence(70), sentence(80), sentence(90)
+    rows = spark.createDataFrame([(1, other), (2, other), (2, third), (3, sentence(9) + " " + item), (3, sentence(50)), (4, None), (5, None)],
+                                 "doc_id long, text string")
+    left = sorted((r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, rows.where("text is not null"), "").collect())
+    assert [(i, t) for i, t in left if i < 3] == sorted([(1, other), (2, third)]) and len(left) == 4
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, rows.where("text is null"), "").collect()] == [4]
+    spark.createDataFrame([(7, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, rows, str(tmp_path))
+    assert kept.columns == rows.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 2, 3, 4, 5]
+
+
 def test_toxicity_does_not_react_to_groups(spark, docs, empty):
     # Invented comments: "grubble" and "snork" stand for insults, and most of them mention one group.
     rows = [(i, i % 3 == 0, f"{sentence(20, 'v')} {DRAW.choice(['grubble', 'snork']) if i % 3 == 0 else 'nice'} "
@@ -259,3 +284,27 @@ def test_url_rules_and_learned_verdicts(spark):
     assert (found[0].host, found[0].path, found[7].path) == ("a.bad.org", "/x/1", "/z")
     assert all(r.verdict in ("allow", "block") for r in found.values())
     assert url_filter.judge(df.where("false"), rules).count() == 0
+    # Extra columns with names that are used on the way stay; those that the result brings are replaced.
+    extra = df.selectExpr("*", "'a' suffix", "'b' domain", "7 depth", "'c' entropy", "'d' host", "9 label", "'e' features")
+    again = {r.page_id: r for r in url_filter.judge(extra, rules).collect()}
+    assert all((r.suffix, r.domain, r.depth, r.entropy, r.label, r.features) == ("a", "b", 7, "c", 9, "e") for r in again.values())
+    assert [again[i].verdict for i in range(8)] == [found[i].verdict for i in range(8)] and again[0].host == "a.bad.org"
+
+
+def test_url_trees_judge_by_the_form_of_urls(spark):
+    """Made-up URLs: blocked ones are full of digits, deep, or on one domain; a third are held out."""
+    def made_up(i: int, bad: bool) -> str:
+        kind = i // 5 % 3 if bad else None
+        letters = lambda n: "".join(DRAW.choices("abcdefgh", k=n))
+        site = f"{letters(4)}.{'spam' if kind == 0 else DRAW.choice(['one', 'two', 'six'])}.{DRAW.choice(['com', 'net'])}"
+        tail = "".join(DRAW.choices("0123456789", k=15)) if kind == 1 else letters(15)
+        return f"https://{site}/{'/'.join(tail) if kind == 2 else tail}{DRAW.choice(['', '?a=1', '?a=1&b=2'])}"
+
+    rows = [(i, made_up(i, i % 5 < 2), float(i % 5 < 2)) for i in range(3000)]
+    urls = spark.createDataFrame(rows, "page_id int, url string, label double")
+    urls = urls.withColumns({"host": url_filter.host_of(F.col("url")), "path": url_filter.path_of(F.col("url"))})
+    model = url_filter.fit(urls.where("page_id % 3 > 0"))
+    weights = dict(zip(url_filter.FEATURES, model.trees.featureImportances.toArray()))
+    assert sum(w > 0.01 for w in weights.values()) > 2 and weights["suffix_blocked"] < 0.5, weights
+    held = url_filter.block_scores(urls.where("page_id % 3 = 0"), model)
+    assert held.where("(block_score >= 0.5) = (label = 1)").count() > 950  # always allowing would be right 600 times
