@@ -16,16 +16,30 @@ from flowstats.llm.tokens import tokenizer_file
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language: those without text or without a letter, whether or not any has a label."""
+    """Set each document's language to that of its text, and drop those without text or without a letter.
+
+    Where no language has half of the probability, a language that the table gives stays.
+    """
     bound_batches(spark)
     found = language.identify(docs, language.fit(docs))
-    return found.where(~F.col("lang_pred").eqNullSafe(language.UNDETERMINED)).select(docs.columns)
+    own = F.when(F.col("score") >= 0.5, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred"))
+    return found.where(~F.col("lang_pred").eqNullSafe(language.UNDETERMINED)).withColumn("lang", own).select(docs.columns)
+
+
+def with_text_key(docs: DataFrame) -> DataFrame:
+    """Add ``text_key``, which tells rows apart whose id occurs more than once."""
+    return docs.withColumn("text_key", F.xxhash64("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash_dedup.near_duplicates(docs, shingle=3, distance=3)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    If that id occurs more than once in the group, all its rows stay.
+    """
+    keyed = with_text_key(docs)
+    groups = simhash_dedup.near_duplicates(keyed, shingle=3, distance=3, keep=("text_key",))
+    gone = groups.where("doc_id <> component_id").select("doc_id", "text_key")
+    return keyed.join(gone, ["doc_id", "text_key"], "left_anti").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,8 +51,10 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.find_items(docs, read(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_text_key(docs)
+    rows = keyed.withColumn("row_key", F.struct("doc_id", "text_key"))
+    leaks = decontamination.find_items(rows, read(spark, data_dir, "benchmark"), "row_key")
+    return keyed.join(leaks.select("row_key.*"), ["doc_id", "text_key"], "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
