@@ -47,6 +47,13 @@ def f_upper_tail(f: Column, df1: Column, df2: Column) -> Column:
     return F.when(valid, F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 
 
+def chi_square_upper_tail(x: Column, df: Column) -> Column:
+    """P(chi-square(df) > x), by the regularised incomplete gamma function; NULL when x is NULL or df is not positive."""
+    call = F.call_function("try_reflect", F.lit("org.apache.commons.math3.special.Gamma"), F.lit("regularizedGammaQ"),
+                           df.cast("double") / 2.0, x.cast("double") / 2.0)
+    return F.when(x.isNotNull() & (df > 0), call.cast("double"))
+
+
 def t_two_sided(t: Column, dof: Column) -> Column:
     """P(|T(dof)| >= |t|); NULL when t is NULL or dof < 1.  Infinite t gives 0."""
     v = dof.cast("double")

@@ -504,3 +504,64 @@ INSTANCE_STATUS = f"""WITH v AS ({CURATED_LOG}), o AS (
          min(state_start_ms) OVER ({BY_INSTANCE}) AS first_ms, count(*) OVER ({BY_INSTANCE}) AS n_visits,
          max(CAST(instance_end_ms IS NOT NULL AS INTEGER)) OVER ({BY_INSTANCE}) AS finished FROM v)
 SELECT flow_id, instance_run_id, state_id, state_start_ms AS since_ms, first_ms, n_visits, finished FROM o WHERE back = 1"""
+_MOVES = f"""v AS ({CURATED_LOG}), o AS (
+  SELECT *, row_number() OVER ({BY_INSTANCE} {VISIT_ORDER}) AS k, count(*) OVER ({BY_INSTANCE}) AS last_k,
+         CAST(max(instance_end_ms) OVER ({BY_INSTANCE}) IS NOT NULL AS INTEGER) AS finished FROM v
+), t AS (
+  SELECT b.flow_id, b.instance_run_id, b.finished, b.k, a.state_id AS from_state, b.state_id AS to_state, a.state_start_ms
+  FROM o b LEFT JOIN o a ON a.flow_id = b.flow_id AND a.instance_run_id = b.instance_run_id AND a.k = b.k - 1
+  UNION ALL
+  SELECT flow_id, instance_run_id, finished, k + 1, state_id, NULL, state_start_ms FROM o WHERE k = last_k AND finished = 1
+)"""
+PATH_CONFORMANCE = f"""WITH {_MOVES}, c AS (
+  SELECT flow_id, from_state, to_state, count(*) AS n FROM t GROUP BY flow_id, from_state, to_state
+), s AS (
+  SELECT *, n / sum(n) OVER (PARTITION BY flow_id, from_state) AS share FROM c
+), j AS (
+  SELECT t.*, s.share, row_number() OVER (PARTITION BY t.flow_id, t.instance_run_id ORDER BY s.share, t.k) AS place
+  FROM t JOIN s ON t.flow_id = s.flow_id AND t.from_state IS NOT DISTINCT FROM s.from_state AND t.to_state IS NOT DISTINCT FROM s.to_state
+)
+SELECT flow_id, instance_run_id, max(finished) AS finished, count(*) AS n_transitions, avg(-ln(share)) AS deviation,
+       min(share) AS rarest_share, max(CASE WHEN place = 1 THEN from_state END) AS rarest_from,
+       max(CASE WHEN place = 1 THEN to_state END) AS rarest_to
+FROM j GROUP BY flow_id, instance_run_id"""
+ROUTING_CHANGE = f"""WITH {_MOVES}, d AS (
+  SELECT *, {START_DAY} AS day FROM t WHERE from_state IS NOT NULL
+), c AS (
+  SELECT flow_id, from_state, to_state, count(*) FILTER (WHERE day >= r.begin_date) AS n_recent,
+         count(*) FILTER (WHERE day < r.begin_date) AS n_earlier
+  FROM d JOIN periods r ON r.period = 'Last1Month' JOIN periods e ON e.period = 'Last3Months' AND day BETWEEN e.begin_date AND e.end_date
+  GROUP BY flow_id, from_state, to_state
+), a AS (
+  SELECT flow_id, from_state, count(*) AS ways, sum(n_earlier) AS e, sum(n_recent) AS r FROM c GROUP BY flow_id, from_state
+), x AS (
+  SELECT a.flow_id, a.from_state, any_value(ways) AS ways,
+         sum(power(n_earlier - (n_earlier + n_recent) * e / (e + r), 2) / ((n_earlier + n_recent) * e / (e + r))
+             + power(n_recent - (n_earlier + n_recent) * r / (e + r), 2) / ((n_earlier + n_recent) * r / (e + r))) AS chi2
+  FROM c JOIN a USING (flow_id, from_state) WHERE ways > 1 AND e > 0 AND r > 0 GROUP BY a.flow_id, a.from_state
+), p AS (
+  SELECT flow_id, from_state, chi2, greatest(0, 1 - sum(CASE WHEN chi2 = 0 THEN 0 ELSE
+           exp(((ways - 1) / 2 + i) * ln(chi2 / 2) - chi2 / 2 - lgamma((ways - 1) / 2 + i + 1)) END)) AS p_value
+  FROM x, range(3000) k(i) GROUP BY flow_id, from_state, chi2
+), scaled AS (
+  SELECT p_value AS pv, (SELECT count(*) FROM p) * p_value / (SELECT count(*) FROM p AS y WHERE y.p_value <= z.p_value) AS q FROM p AS z
+), q AS (SELECT *, (SELECT min(q) FROM scaled WHERE pv >= p.p_value) AS q_value FROM p)
+SELECT c.flow_id, c.from_state, c.to_state, n_earlier, n_recent, n_earlier / nullif(e, 0) AS share_earlier,
+       n_recent / nullif(r, 0) AS share_recent, chi2, p_value, q_value, CAST(coalesce(q_value <= 0.05, false) AS INTEGER) AS changed
+FROM c JOIN a ON a.flow_id = c.flow_id AND a.from_state = c.from_state
+LEFT JOIN q ON q.flow_id = c.flow_id AND q.from_state = c.from_state"""
+DURATION_SHIFT = f"""WITH r AS (
+  SELECT flow_id, state_id, {START_DAY} AS day, ln(state_duration) AS y FROM state_log s
+  WHERE {COMPLETE_FULL} AND state_duration > 0 AND {LISTED}
+), d AS (SELECT DISTINCT flow_id, state_id, day AS shift_day FROM r), parts AS (
+  SELECT r.flow_id, r.state_id, shift_day, count(*) FILTER (WHERE day < shift_day) AS n_before,
+         count(*) FILTER (WHERE day >= shift_day) AS n_after,
+         avg(CASE WHEN day < shift_day THEN y END) AS m1, avg(CASE WHEN day >= shift_day THEN y END) AS m2,
+         var_pop(CASE WHEN day < shift_day THEN y END) AS v1, var_pop(CASE WHEN day >= shift_day THEN y END) AS v2,
+         var_pop(y) * count(*) AS squares, min(y) = max(y) AS same
+  FROM r JOIN d ON d.flow_id = r.flow_id AND d.state_id = r.state_id GROUP BY r.flow_id, r.state_id, shift_day
+), e AS (
+  SELECT *, CASE WHEN NOT same THEN 1 - (n_before * v1 + n_after * v2) / squares END AS explained
+  FROM parts WHERE n_before >= 30 AND n_after >= 30
+), b AS (SELECT *, row_number() OVER (PARTITION BY flow_id, state_id ORDER BY round(explained, 10) DESC, shift_day) AS place FROM e)
+SELECT flow_id, state_id, shift_day, n_before, n_after, exp(m2 - m1) AS factor, explained FROM b WHERE place = 1"""
