@@ -165,5 +165,7 @@ def identify(docs: DataFrame, network: Network, text_column: str = "text") -> Da
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                           names=["lang_pred", "score"])
 
-    return (docs.withColumn("__found", predict(F.col(text_column).cast("string")))
+    # Marked as not repeatable, the network runs once a text even if a filter on the language follows.
+    once = predict.asNondeterministic()
+    return (docs.withColumn("__found", once(F.col(text_column).cast("string")))
             .withColumns({"lang_pred": F.col("__found.lang_pred"), "score": F.col("__found.score")}).drop("__found"))
