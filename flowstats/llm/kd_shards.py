@@ -9,12 +9,17 @@ bin, refined until a bin holds next to nothing; the driver sees only these sums.
 Metadata values count by their rank among the distinct ones, null before all
 others.  Rows that agree in a dimension are ordered by a hash of their id, so a value
 that most rows share can be cut as well.
+
+A cut cannot divide a document, so shards of few or very unequal documents would
+still differ.  At the end, some documents that are large for a shard therefore move
+or change places; in large shards no document is that large, and none moves.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +34,9 @@ BROADCAST_VALUES = 100_000
 BINS = 2048
 #: A cut may be off by this share of a shard.
 TOLERANCE = 0.001
+#: Shards may differ from the mean by this share of it.  Only documents above half of that
+#: share can move afterwards: at most 200 for each shard, whatever the number of documents.
+UNEVEN = 0.01
 
 
 @dataclass
@@ -110,10 +118,12 @@ def _split_level(docs: DataFrame, root: Cell, dimensions: int, share: float) ->
                     break
                 cell.before += size
             else:
-                held, last = 0, BINS
+                size, held, last = 0, 0, BINS
             cell.low, cell.high = cell.low + last * width, cell.low + (last + 1) * width
             if held > share * TOLERANCE and width > 1e-8:
                 going.append(cell)
+            elif cell.before + size - target < target - cell.before:  # what straddles the cut goes to the nearer side
+                cell.low, cell.before = cell.high, cell.before + size
         open_cells = going
     for cell in cells:
         if cell.shards > 1:
@@ -122,6 +132,56 @@ def _split_level(docs: DataFrame, root: Cell, dimensions: int, share: float) ->
             cell.sides = (Cell(left, cell.before), Cell(cell.shards - left, cell.size - cell.before))
 
 
+def even_out(loads: np.ndarray, sizes: np.ndarray, shard: np.ndarray) -> np.ndarray:
+    """New shards for documents that can move, so that ``loads``, the bytes per shard, become near equal.
+
+    ``sizes`` and ``shard`` describe these documents.  Time and again, the shard
+    farthest from the mean hands over or swaps the documents that even out most,
+    until every shard is near the mean or no such step helps it.
+    """
+    loads, shard = loads.astype(np.int64), shard.copy()
+    mean, stuck = loads.mean(), np.zeros(len(loads), bool)
+    # Besides the documents, each shard has an empty place: swapping with it is a move.
+    sizes, places = np.append(sizes, np.zeros(len(loads), np.int64)), np.append(shard, np.arange(len(loads)))
+    while True:
+        off = np.where(stuck, 0, np.abs(loads - mean))
+        worst = int(off.argmax())
+        if off[worst] <= UNEVEN * mean:
+            return places[:len(shard)]
+        own, others = np.flatnonzero(places == worst), np.flatnonzero(places != worst)
+        given = sizes[own][:, None] - sizes[others]
+        # By how much half of the squared differences from the mean would grow.
+        growth = given * (given - (loads[worst] - loads[places[others]]))
+        a, b = np.unravel_index(growth.argmin(), growth.shape) if growth.size else (0, 0)
+        if not growth.size or growth[a, b] >= 0:
+            stuck[worst] = True
+            continue
+        mine, theirs = own[a], others[b]
+        partner = places[theirs]
+        loads[worst] -= given[a, b]
+        loads[partner] += given[a, b]
+        for place, new in ((mine, partner), (theirs, worst)):
+            if place < len(shard):
+                places[place] = new
+        stuck[:] = False
+
+
+def _evened(placed: DataFrame, shards: int, share: float) -> DataFrame:
+    """Move documents that are large for a shard until the shards are near equal."""
+    loads = np.zeros(shards, np.int64)
+    for shard, size in placed.groupBy("shard").agg(F.sum("size")).collect():
+        loads[shard] = size
+    if np.abs(loads - share).max() <= UNEVEN * share:
+        return placed
+    large = placed.where(F.col("size") > UNEVEN / 2 * share).select("__row", "size", "shard").orderBy("__row").collect()
+    old = np.array([row.shard for row in large], np.int64)
+    new = even_out(loads, np.array([row.size for row in large], np.int64), old)
+    moves = [(large[i]["__row"], int(new[i])) for i in np.flatnonzero(new != old)]
+    moves = placed.sparkSession.createDataFrame(moves, "__row long, __to int")
+    return (placed.join(F.broadcast(moves), "__row", "left")
+            .withColumn("shard", F.coalesce("__to", "shard")).drop("__to"))
+
+
 def assign_shards(docs: DataFrame, metadata: list[str], shards: int | None = None, target_bytes: int | None = None,
                   overhead: int = 16, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Put every document into a shard of near-equal bytes.
@@ -130,23 +190,29 @@ def assign_shards(docs: DataFrame, metadata: list[str], shards: int | None = Non
     ``size`` is its text's UTF-8 bytes (null: none) plus ``overhead``.  Returns
     the id, the ``metadata`` columns, ``size``, ``text_crc32`` (null: as an
     empty text), ``shard`` from 0 and ``slot``, gapless from 0 within a shard.
-    Shards differ by about the size of a document.  Copies are not kept
-    together: a large group of them fills several shards.  Repeated rows are
-    placed like any others; an empty table stays empty.
+    Shards differ from their mean by about 1%, or by what single documents larger
+    than that leave.  Copies are not kept together: a large group of them fills several
+    shards.  Repeated rows are placed like any others; an empty table stays
+    empty.  A metadata column named like one of the result's own counts for
+    the placement but is not returned.
     """
     text = F.col(text_column).cast("string")
-    facts = docs.select(F.col(id_column).alias("__id"), *dict.fromkeys(m for m in metadata),
+    names = [f"__meta{i}" for i in range(len(metadata))]
+    facts = docs.select(F.monotonically_increasing_id().alias("__row"), F.col(id_column).alias("__id"),
+                        *[F.col(column).alias(name) for column, name in zip(metadata, names)],
                         (F.coalesce(F.octet_length(text), F.lit(0)) + overhead).cast("long").alias("size"),
                         F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"))
     facts = written(facts, "sizes")
     rows, total = facts.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     count = shards or max(1, -(-total // target_bytes))
-    placed = _dimensions(facts, metadata, F.struct("__id", "text_crc32"))
+    placed = _dimensions(facts, names, F.struct("__id", "text_crc32"))
     root = Cell(count, total)
     while any(cell.shards > 1 for cell in _leaves(root)):
         _split_level(placed, root, len(metadata), total / count)
     number = {id(cell): i for i, cell in enumerate(_leaves(root))}
     placed = placed.withColumn("shard", _by_cell(root, lambda cell: F.lit(number[id(cell)])))
-    numbered = number_within(placed, "shard", ["__id", "text_crc32"], "slot", rows)
-    return numbered.select(F.col("__id").alias(id_column), *[m for m in metadata if m != id_column],
+    numbered = number_within(_evened(placed, count, total / count), "shard", ["__id", "text_crc32"], "slot", rows)
+    own = {id_column, "size", "text_crc32", "shard", "slot"}
+    kept = {column: name for column, name in zip(metadata, names) if column not in own}
+    return numbered.select(F.col("__id").alias(id_column), *[F.col(name).alias(column) for column, name in kept.items()],
                            "size", "text_crc32", "shard", "slot")
