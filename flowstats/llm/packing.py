@@ -7,16 +7,17 @@ such sequences there are; the cluster then deals pieces into them.  The work on
 the driver does not grow with the number of documents.
 
 The plan comes from a branch-and-bound search.  It completes the sequence that
-holds the longest remaining piece: fillings that a single longer piece would
-replace are dominated and left out, fillings are tried by least waste, and a
-branch ends once its waste exceeds what the best plan so far allows.  The first
-such plan is best-fit decreasing.
+holds the longest remaining piece with every undominated filling: one is dominated
+if a single longer piece could replace some of its pieces.  A few that waste little are tried first, then
+all, and a branch ends once its waste exceeds what the best plan so far allows.  The first such plan is best-fit decreasing.  The
+search is exact unless it reaches its limit of steps.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,10 @@ from flowstats.llm.numbering import number_within
 from flowstats.llm.tables import written
 from flowstats.llm.tokens import encoder, share_tokenizer
 
-#: Branches that the search follows before it settles for the best plan found.
-SEARCH_NODES = 3_000
-#: Fillings tried for one sequence.
-FILLINGS = 4
+#: Steps, whole or partial fillings each, after which the search settles for the best plan found.
+SEARCH_STEPS = 100_000
+#: So many likely fillings of a sequence are tried first; then all, so many at a time.
+LIKELY, FILLINGS = 4, 64
 
 #: A kind of sequence: the lengths it holds, longest first, and the number of such sequences.
 Pattern = tuple[tuple[int, ...], int]
@@ -102,8 +103,8 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[Pattern]:
     return done
 
 
-def fillings(room: int, counts: np.ndarray) -> list[tuple[int, ...]]:
-    """Undominated ways to fill ``room`` from the pieces left, least waste first."""
+def likely_fillings(room: int, counts: np.ndarray) -> list[tuple[int, ...]]:
+    """A few ways to fill ``room`` well, least waste first: one or two chosen pieces, and what then fits best."""
     usable = counts[:room + 1] > 0
     fitting = np.maximum.accumulate(np.where(usable, np.arange(room + 1), 0))
     single = int(fitting[room])
@@ -115,7 +116,7 @@ def fillings(room: int, counts: np.ndarray) -> list[tuple[int, ...]]:
     partner[twice] = fitting[np.maximum(longer[twice] - 1, 0)]
     total = longer + np.minimum(partner, longer)
     total[partner > longer] = 0  # the same pair is met from its longer piece
-    order = np.argsort(-total, kind="stable")[:FILLINGS]
+    order = np.argsort(-total, kind="stable")[:LIKELY]
     found = [(single,)] + [(int(longer[i]), int(partner[i])) for i in order if total[i] > single]
     out = []
     for pieces in found:
@@ -129,7 +130,65 @@ def fillings(room: int, counts: np.ndarray) -> list[tuple[int, ...]]:
             held.append(more)
             rest -= more
         out.append(tuple(held))
-    return sorted(set(out), key=lambda f: (-sum(f), len(f)))[:FILLINGS]
+    return sorted(set(out), key=lambda f: (-sum(f), len(f)))[:LIKELY]
+
+
+def _dominated(pieces: tuple[int, ...], waste: int, spare: int) -> bool:
+    """Whether one of the ``spare`` lengths (a bit each) could take the place of some of ``pieces``, and fill as much or more."""
+    some, several = 1, 0  # bit n: some (or at least two) of the pieces are n long together
+    for piece in pieces:
+        several |= (several | some & ~1) << piece
+        some |= some << piece
+    if spare & several:
+        return True
+    reach, width = (some & ~1) << 1, 1  # longer than some pieces, by 1 to ``width``
+    while width < waste:
+        more = min(width, waste - width)
+        reach |= reach << more
+        width += more
+    return bool(waste and spare & reach)
+
+
+def fillings(room: int, counts: np.ndarray, steps: Iterator[int]) -> Iterator[tuple[int, ...]]:
+    """All undominated ways to fill ``room`` from the pieces left, those with the longest pieces first.
+
+    Every step takes an item of ``steps``; without any left, no more fillings are found.
+    """
+    kinds = [int(length) for length in np.flatnonzero(counts[:room + 1])[::-1]]
+    available = sum(1 << length for length in kinds)
+    # A part of a filling: its pieces, the room left, and the next length to decide on.
+    stack: list[tuple[tuple[int, ...], int, int]] = [((), room, 0)]
+    while stack and next(steps, None) is not None:
+        held, left, at = stack.pop()
+        while at < len(kinds) and kinds[at] > left:
+            at += 1
+        if at < len(kinds):
+            length = kinds[at]
+            most = min(left // length, int(counts[length]))
+            stack += [(held + (length,) * n, left - n * length, at + 1) for n in range(most + 1)]
+            continue
+        used_up = sum(1 << length for length in set(held) if held.count(length) == counts[length])
+        spare = available & ~used_up
+        if not spare & ((2 << left) - 1) and not _dominated(held, left, spare):
+            yield held
+
+
+def fewest_possible(counts: np.ndarray, capacity: int) -> int:
+    """A lower bound of the number of sequences.
+
+    Pieces over half of the capacity need one each.  For every ``least`` length,
+    the pieces of ``least`` to half of the capacity must fit into what those
+    with room for ``least`` leave, or need more sequences.
+    """
+    half, lengths = capacity // 2, np.arange(capacity + 1)
+    tokens = counts * lengths
+    least = np.arange(half + 1)
+    small = tokens[:half + 1].sum() - np.cumsum(tokens[:half + 1]) + tokens[:half + 1]  # from ``least`` to half
+    room = np.cumsum((counts * (capacity - lengths))[half + 1:][::-1])[::-1]  # of those from a length on
+    total_room = room[0] if len(room) else 0
+    over = np.append(room, 0)[np.maximum(capacity - least + 1 - (half + 1), 0)]  # of those without room for ``least``
+    more = -(-(small - (total_room - over)) // capacity)
+    return int(counts[half + 1:].sum() + max(0, more.max()))
 
 
 def plan_sequences(counts: np.ndarray, capacity: int) -> list[Pattern]:
@@ -137,34 +196,41 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[Pattern]:
     best = best_fit(counts, capacity)
     fewest = sum(copies for _, copies in best)
     total = int(counts @ np.arange(capacity + 1))
-    over_half = int(counts[capacity // 2 + 1:].sum())
-    bound = max(-(-total // capacity), over_half)
-    # A branch: the pieces left, the patterns so far, their sequences and their waste.
-    stack = [(counts.copy(), [], 0, 0)] if fewest > bound else []
-    nodes = 0
-    while stack and nodes < SEARCH_NODES and fewest > bound:
-        left, held, used, waste = stack.pop()
-        nodes += 1
-        if waste > (fewest - 1) * capacity - total:
-            continue
-        lengths = np.flatnonzero(left)
-        if not len(lengths):
-            if used < fewest:
-                best, fewest = held, used
+    bound = fewest_possible(counts, capacity)
+    steps = iter(range(SEARCH_STEPS))
+
+    def branch(left: np.ndarray, held: list[Pattern], used: int, waste: int) -> tuple:
+        """A branch: the pieces left, the patterns so far, their sequences and waste, and how to go on."""
+        longest = int(np.flatnonzero(left)[-1])
+        others = left.copy()
+        others[longest] -= 1
+        likely = [((longest, *filling), 0) for filling in likely_fillings(capacity - longest, others)[::-1]]
+        return left, held, used, waste, longest, fillings(capacity - longest, others, steps), likely
+
+    stack = [branch(counts, [], 0, 0)] if fewest > bound else []
+    while stack and fewest > bound and next(steps, None) is not None:
+        left, held, used, waste, longest, more, ready = stack[-1]
+        if not ready:
+            found = sorted(islice(more, FILLINGS), key=lambda f: (sum(f), -len(f)))
+            # As many such sequences as there can be (0) are tried first, then one alone.
+            ready += [((longest, *filling), copies) for filling in found for copies in (1, 0)]
+        if not ready:
+            stack.pop()
             continue
-        longest = int(lengths[-1])
-        left[longest] -= 1
-        branches = []
-        for filling in fillings(capacity - longest, left):
-            pattern = (longest, *filling)
+        pattern, copies = ready.pop()
+        if not copies:
             kinds, need = np.unique(pattern, return_counts=True)
-            rest = left.copy()
-            rest[longest] += 1
-            copies = int((rest[kinds] // need).min())
-            rest[kinds] -= copies * need
-            branches.append((rest, [*held, (pattern, copies)], used + copies,
-                             waste + copies * (capacity - sum(pattern))))
-        stack += branches[::-1]
+            copies = int((left[kinds] // need).min())
+        wasted = waste + copies * (capacity - sum(pattern))
+        if wasted > (fewest - 1) * capacity - total:
+            continue
+        rest = left.copy()
+        np.subtract.at(rest, list(pattern), copies)
+        plan = [*held, (pattern, copies)]
+        if rest.any():
+            stack.append(branch(rest, plan, used + copies, wasted))
+        elif used + copies < fewest:
+            best, fewest = plan, used + copies
     return best
 
 

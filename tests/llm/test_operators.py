@@ -110,6 +110,32 @@ def test_plans_are_whole_and_no_worse_than_best_fit():
         assert sum(c for _, c in plan) <= sum(c for _, c in packing.best_fit(counts, capacity))
 
 
+def fewest_sequences(pieces: list[int], capacity: int) -> int:
+    """By brute force: sets of pieces in order of their bits, each with its fewest sequences and the last one's load."""
+    best = [(0, capacity)] + [(len(pieces) + 1, 0)] * ((1 << len(pieces)) - 1)
+    for held in range(1 << len(pieces)):
+        for i, piece in enumerate(pieces):
+            if not held >> i & 1:
+                count, load = best[held]
+                new = (count, load + piece) if load + piece <= capacity else (count + 1, piece)
+                best[held | 1 << i] = min(best[held | 1 << i], new)
+    return best[-1][0]
+
+
+def test_plans_have_the_fewest_sequences():
+    cases = [([31, 30, 28, 26, 22, 21, 19, 17], 100)]
+    for _ in range(300):
+        capacity = DRAW.randint(10, 100)
+        cases.append(([DRAW.randint(max(1, capacity // 8), capacity * 2 // 3) for _ in range(DRAW.randint(6, 10))], capacity))
+    better = 0
+    for pieces, capacity in cases:
+        counts = np.bincount(pieces, minlength=capacity + 1)
+        found = sum(copies for _, copies in packing.plan_sequences(counts, capacity))
+        assert packing.fewest_possible(counts, capacity) <= found == fewest_sequences(pieces, capacity), (pieces, capacity)
+        better += found < sum(copies for _, copies in packing.best_fit(counts, capacity))
+    assert better  # the search matters, not only best fit
+
+
 def simhash(text: str | None) -> int:
     words = WORD.findall((text or "").translate({c: c + 32 for c in range(65, 91)}))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]).encode(), 42) for i in range(max(1, len(words) - 2))] if words else []
@@ -203,6 +229,26 @@ def test_shards_are_even_and_slots_gapless(spark, empty):
     assert kd_shards.assign_shards(empty, ["n"], shards=4).count() == 0
 
 
+def test_few_unequal_documents_make_even_shards(spark):
+    # Few documents per shard, some as large as a shard; extra columns are named like the result's own.
+    rows = [(i, "x" * int(20_000 * DRAW.random() ** 6), f"s{i % 5}", i % 3) for i in range(400)]
+    many = spark.createDataFrame(rows, "doc_id long, text string, source string, size int").withColumn("shard", F.lit("a"))
+    placed = kd_shards.assign_shards(many, ["source", "size", "shard"], shards=20)
+    assert placed.columns == ["doc_id", "source", "size", "text_crc32", "shard", "slot"]
+    found = placed.collect()
+    assert {r.doc_id: r["size"] for r in found} == {i: len(text) + 16 for i, text, *_ in rows}
+    load, mean = Counter(), sum(r["size"] for r in found) / 20
+    for r in found:
+        load[r.shard] += r["size"]
+    assert len(load) == 20 and all(abs(n - mean) <= 0.1 * mean for n in load.values())
+    # Most documents stay with others of their source: 5 sources over 20 shards, not 100 pairs.
+    pairs = Counter((r.source, r.shard) for r in found)
+    top = Counter()
+    for (_, shard), n in pairs.items():
+        top[shard] = max(top[shard], n)
+    assert sum(top.values()) >= 0.6 * len(found)
+
+
 def test_sources_with_like_names_stay_together(spark):
     rows = [(i, "x" * DRAW.randint(0, 400), f"source-{i % 12}" if i % 13 else None) for i in range(2600)]
     many = spark.createDataFrame(rows, "doc_id long, text string, source string")
