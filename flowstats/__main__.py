@@ -17,9 +17,9 @@ import argparse
 import inspect
 import sys
 
-from flowstats.jobs import analyses, changes, log_views, outputs, samples, streams, workflows
+from flowstats.jobs import analyses, causes, changes, log_views, outputs, samples, streams, workflows
 
-MODULES = [log_views, samples, analyses, outputs, streams, workflows, changes]
+MODULES = [log_views, samples, analyses, outputs, streams, workflows, changes, causes]
 
 
 def available_jobs() -> dict:

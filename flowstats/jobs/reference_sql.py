@@ -565,3 +565,54 @@ DURATION_SHIFT = f"""WITH r AS (
   FROM parts WHERE n_before >= 30 AND n_after >= 30
 ), b AS (SELECT *, row_number() OVER (PARTITION BY flow_id, state_id ORDER BY round(explained, 10) DESC, shift_day) AS place FROM e)
 SELECT flow_id, state_id, shift_day, n_before, n_after, exp(m2 - m1) AS factor, explained FROM b WHERE place = 1"""
+
+DURATION_DRIVERS = f"""WITH v AS (SELECT *, row_number() OVER () AS id FROM ({CURATED_LOG})), b AS (
+  SELECT v.id, max({{'t': e.state_start_ms, 's': e.state_id}}).s AS before
+  FROM v JOIN v e ON e.flow_id = v.flow_id AND e.instance_run_id = v.instance_run_id AND e.state_start_ms < v.state_start_ms GROUP BY v.id
+), c AS (
+  SELECT s.*, b.before, CAST(working_duration AS DOUBLE) AS mv FROM v s LEFT JOIN b USING (id)
+  WHERE user_code IS NOT NULL AND action_id IS NOT NULL AND working_duration > 0 AND {LISTED}
+), {_fences('c', 'flow_id, state_id', 'mv')}, kept AS (
+  SELECT c.* FROM c JOIN f USING (flow_id, state_id) WHERE mv BETWEEN lower AND upper
+), x AS (
+  SELECT flow_id, state_id, mv, 'user_code' AS factor, user_code AS category FROM kept
+  UNION ALL SELECT flow_id, state_id, mv, 'action_id', CAST(action_id AS VARCHAR) FROM kept
+  UNION ALL SELECT flow_id, state_id, mv, 'weekday', CAST(dayofweek({START_DAY}) AS VARCHAR) FROM kept
+  UNION ALL SELECT flow_id, state_id, mv, 'hour', CAST(hour(make_timestamp(state_start_ms * 1000)) AS VARCHAR) FROM kept
+  UNION ALL SELECT flow_id, state_id, mv, 'previous_state', coalesce(CAST(before AS VARCHAR), '-') FROM kept
+), m AS (
+  SELECT *, avg(mv) OVER (PARTITION BY flow_id, state_id, factor, category) AS own,
+         avg(mv) OVER (PARTITION BY flow_id, state_id, factor) AS grand FROM x
+), t AS (
+  SELECT flow_id, state_id, factor, count(*) AS n, count(DISTINCT category) AS k, sum((mv - own) * (mv - own)) AS ssw,
+         sum((own - grand) * (own - grand)) AS ssb, sum((mv - grand) * (mv - grand)) AS sst, min(mv) = max(mv) AS same
+  FROM m GROUP BY flow_id, state_id, factor
+), a AS (
+  SELECT *, concat_ws('/', flow_id, state_id, factor) AS id,
+         CASE WHEN k > 1 AND n > k AND ssw > 0 THEN (ssb / (k - 1)) / (ssw / (n - k)) END AS f_value FROM t
+), tests AS (SELECT id, f_value AS f, k - 1 AS d1, n - k AS d2 FROM a WHERE f_value IS NOT NULL), {_p_series('tests')}
+SELECT flow_id, state_id, factor, n AS n_visits, k AS n_categories, f_value, p_value,
+       CASE WHEN n = k OR same THEN NULL WHEN k = 1 THEN 0.0 ELSE 1 - (ssw / (n - k)) / (sst / (n - 1)) END AS explained
+FROM a LEFT JOIN fp USING (id)"""
+WORKLOAD_EFFECT = f"""WITH v AS (
+  SELECT *, row_number() OVER () AS id FROM ({CURATED_LOG}) WHERE user_code IS NOT NULL AND state_end_ms IS NOT NULL
+), c AS (
+  SELECT s.id, s.flow_id, s.state_id, CAST(s.working_duration AS DOUBLE) AS mv, count(o.id) AS load
+  FROM v s LEFT JOIN v o ON o.user_code = s.user_code AND o.id <> s.id AND o.state_start_ms <= s.state_start_ms AND o.state_end_ms > s.state_start_ms
+  WHERE s.working_duration > 0 AND {LISTED} GROUP BY ALL
+), {_fences('c', 'flow_id, state_id', 'mv')}, kept AS (
+  SELECT c.*, avg(load) OVER w AS mx, avg(mv) OVER w AS my FROM c JOIN f USING (flow_id, state_id)
+  WHERE mv BETWEEN lower AND upper WINDOW w AS (PARTITION BY flow_id, state_id)
+), l AS (
+  SELECT flow_id, state_id, count(*) AS n, any_value(mx) AS mx, any_value(my) AS my, sum((load - mx) * (load - mx)) AS sxx,
+         sum((load - mx) * (mv - my)) AS sxy FROM kept GROUP BY flow_id, state_id HAVING count(*) >= 30
+), e AS (
+  SELECT l.flow_id, l.state_id, any_value(l.n) AS n, any_value(l.mx) AS mx, any_value(l.my) AS my, any_value(sxx) AS sxx,
+         any_value(CASE WHEN sxx > 0 THEN sxy / sxx END) AS slope,
+         sum(CASE WHEN sxx > 0 THEN (mv - l.my - sxy / sxx * (load - l.mx)) ** 2 END) AS sse
+  FROM l JOIN kept USING (flow_id, state_id) GROUP BY l.flow_id, l.state_id
+), a AS (SELECT *, concat_ws('/', flow_id, state_id) AS id, CASE WHEN sse > 0 THEN slope / sqrt(sse / (n - 2) / sxx) END AS t_value FROM e),
+tests AS (SELECT id, t_value * t_value AS f, 1 AS d1, n - 2 AS d2 FROM a WHERE t_value IS NOT NULL), {_p_series('tests')}
+SELECT flow_id, state_id, n AS n_visits, mx AS mean_load, slope, my - slope * mx AS intercept, t_value, p_value,
+       CAST(coalesce(p_value <= 0.05, false) AS INTEGER) AS significant
+FROM a LEFT JOIN fp USING (id)"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from flowstats.jobs import analyses, changes, log_views, outputs, samples, streams, workflows
+from flowstats.jobs import analyses, causes, changes, log_views, outputs, samples, streams, workflows
 from flowstats.jobs import reference_sql as ref
 from tests.oracle import assert_same, duck
 
@@ -68,6 +68,8 @@ CASES = [
     (changes.path_conformance_job, ref.PATH_CONFORMANCE, ["flow_id", "instance_run_id"]),
     (changes.routing_change_job, ref.ROUTING_CHANGE, ["flow_id", "from_state", "to_state"]),
     (changes.duration_shift_job, ref.DURATION_SHIFT, STEP_KEYS),
+    (causes.duration_drivers_job, ref.DURATION_DRIVERS, STEP_KEYS + ["factor"]),
+    (causes.workload_effect_job, ref.WORKLOAD_EFFECT, STEP_KEYS),
     (workflows.remove_user_outliers, ref.REMOVE_USER_OUTLIERS, None),
     (analyses.corrected_flags_job, ref.CORRECTED_FLAGS, STEP_KEYS + ["test"]),
     (outputs.anova_sweep_job, ref.ANOVA_SWEEP, STEP_KEYS),

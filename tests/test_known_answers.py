@@ -180,3 +180,14 @@ def test_spread_quantiles_match_one_ordering(spark):
     asked = dict(by=["g"], quantiles={"median": (1, 2), "p90": (9, 10), "p10": (1, 10)}, sums={"total": F.col("s")})
     one, two = (sorted(map(tuple, f(df, F.col("v"), **asked).collect()), key=str) for f in (value_quantiles, spread_quantiles))
     assert len(one) == 6 and one == two
+
+
+def test_load_counts_other_open_visits_of_the_user(spark):
+    from flowstats.jobs.causes import DAY_MS, with_load
+    # Made-up visits: nested, touching, of no length, and open over midnight.
+    spans = [("a", 0, 10), ("a", 5, 5), ("a", 5, 8), ("a", 10, 3 * DAY_MS), ("a", 2 * DAY_MS, 2 * DAY_MS + 1), ("b", 5, 9), ("b", 5, 9)]
+    visits = spark.createDataFrame(spans, "user_code string, state_start_ms long, state_end_ms long")
+    found = sorted((r.user_code, r.state_start_ms, r.state_end_ms, r.load) for r in with_load(visits).collect())
+    want = [(u, a, b, sum(v == u and c <= a < d and j != i for j, (v, c, d) in enumerate(spans))) for i, (u, a, b) in enumerate(spans)]
+    assert found == sorted(want)
+    assert with_load(visits.where("false")).count() == 0
