@@ -1,9 +1,10 @@
 """A toxicity classifier that does not react to who is mentioned.
 
-A logistic model over the words that a text contains.  Labelled texts that name
-a group are copied with the name swapped for another group's or a neutral one,
-and the fit pays for every change of score between the two.  Names of groups
-then carry no weight of their own, however often toxic texts mention them.
+A logistic model over the words that a text contains.  Every labelled text gets a
+copy in which the groups that it names are swapped for others or neutral words; a
+text that names none gets one put in.  The fit scores both and pays for every
+difference.  Names of groups then carry no weight of their own, however often
+toxic texts mention them.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowstats.llm.tables import written
 from flowstats.llm.words import words
 
 #: Labelled texts that the model is fitted on, at most.
 SAMPLE_TEXTS = 20_000
+#: Memory for the words of these texts; of longer ones, fewer are taken, by a hash of their words.
+SAMPLE_BYTES = 64 << 20
 #: Words are counted in this many hash buckets; the model keeps the most telling ones.
 BUCKETS, FEATURES = 1 << 20, 4096
 #: Standard deviations by which a word's share of toxic texts must differ from the average; less is chance.
@@ -65,6 +69,24 @@ def _bucket_of(terms: tuple[str, ...]) -> np.ndarray:
     return np.concatenate([found for _, found, _, _ in _buckets(pa.array(terms))])
 
 
+def swapped_copies(text: np.ndarray, feature: np.ndarray, texts: int, groups: list[np.ndarray]) -> np.ndarray:
+    """The features of each text's copy with other groups named, as ``feature`` holds those of the texts.
+
+    ``text`` tells whose a feature is, and ``groups`` lists the features of each
+    set of interchangeable terms.  Returns pairs of text and feature.  The texts'
+    numbers decide which term comes in, so all of a group's terms get their turn.
+    """
+    new, names = feature.copy(), np.zeros(texts, bool)
+    for group in groups:
+        for place, term in enumerate(group):
+            at = np.flatnonzero(feature == term)
+            new[at] = group[(place + 1 + text[at] % (len(group) - 1)) % len(group)]
+            names[text[at]] = True
+    terms, nameless = np.concatenate(groups), np.flatnonzero(~names)
+    put_in = np.stack([nameless, terms[nameless % len(terms)]], axis=1)
+    return np.unique(np.concatenate([np.stack([text, new], axis=1), put_in]), axis=0)
+
+
 def train(texts: list[np.ndarray], labels: np.ndarray, steps: int = 400, terms=IDENTITY_TERMS) -> Model:
     """Fit the model to texts given as sorted, distinct word buckets, with labels 0 and 1."""
     weights, rate = np.zeros(BUCKETS), float(labels.mean()) if len(labels) else 0.0
@@ -84,9 +106,12 @@ def train(texts: list[np.ndarray], labels: np.ndarray, steps: int = 400, terms=I
     inside = number[bucket] >= 0
     text, feature = text[inside], number[bucket[inside]]
 
-    # Each labelled text that names a group, against its copies with the name swapped.
-    swaps = [(number[a], number[b], seen[a]) for group in groups for a in group if seen[a] for b in group if b != a]
-    before, after, often = (np.array(x) for x in zip(*swaps)) if swaps else (np.zeros(0, int),) * 3
+    # Only the features in which a copy differs from its text can change the score.
+    copies = swapped_copies(text, feature, len(texts), [number[group] for group in groups]) @ [len(kept), 1]
+    own = text * len(kept) + feature
+    came, gone = np.setdiff1d(copies, own), np.setdiff1d(own, copies)
+    differs, sign = np.concatenate([came, gone]), np.repeat([1.0, -1.0], [len(came), len(gone)])
+    copied, differing = np.divmod(differs, len(kept))
 
     w, bias = np.zeros(len(kept)), np.log(rate / (1 - rate))
     mean, square = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
@@ -94,9 +119,8 @@ def train(texts: list[np.ndarray], labels: np.ndarray, steps: int = 400, terms=I
         logits = np.clip(np.bincount(text, w[feature], len(texts)) + bias, -30, 30)
         error = (1 / (1 + np.exp(-logits)) - labels) / len(texts)
         grad = np.bincount(feature, error[text], len(kept)) + 2e-4 * w
-        change = SWAP_PENALTY * often / len(texts) * (w[after] - w[before]) if len(before) else 0
-        if len(before):
-            grad += np.bincount(after, change, len(kept)) - np.bincount(before, change, len(kept))
+        change = np.bincount(copied, sign * w[differing], len(texts))
+        grad += SWAP_PENALTY / len(texts) * np.bincount(differing, sign * change[copied], len(kept))
         grad = np.append(grad, error.sum())
         mean += 0.1 * (grad - mean)
         square += 0.001 * (grad * grad - square)
@@ -108,7 +132,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, steps: int = 400, terms=I
 
 def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
         label_column: str = "toxic") -> Model:
-    """Train on the texts of at most SAMPLE_TEXTS labelled ids, chosen by a hash of the id.
+    """Train on the whole texts of at most SAMPLE_TEXTS labelled ids, chosen by a hash of the id.
 
     ``docs`` should hold only documents that may be learned from.  Null labels
     and ids are left out; with one label only, every text gets it.
@@ -126,8 +150,16 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["label", "buckets"])
 
     # The sample has a fixed bound, so it is small enough to go to every task.
-    rows = (docs.join(F.broadcast(chosen), id_column).select("label", F.col(text_column).cast("string"))
-            .mapInArrow(count, "label int, buckets binary").orderBy(F.xxhash64("buckets"), "label").collect())
+    texts = docs.select(id_column, F.col(text_column).cast("string").alias("__text"))
+    counted = written(texts.join(F.broadcast(chosen), id_column).select("label", "__text").mapInArrow(count, "label int, buckets binary")
+                      .withColumn("place", F.xxhash64("buckets")), "labelled-words")
+    held, end = 0, None
+    for place, size in sorted(counted.select("place", F.octet_length("buckets")).collect()):
+        held += size
+        if held > SAMPLE_BYTES:
+            end = place
+            break
+    rows = sorted((counted if end is None else counted.where(F.col("place") < end)).collect(), key=lambda r: (r.place, r.label))
     return train([np.frombuffer(row.buckets, "<i4").astype(np.int64) for row in rows],
                  np.array([row.label for row in rows], float))
 

@@ -321,6 +321,34 @@ def test_toxicity_does_not_react_to_groups(spark, docs, empty):
     assert toxicity.score_toxicity(empty, toxicity.fit(empty, labels)).count() == 0
 
 
+def test_every_labelled_text_gets_a_copy_with_other_groups():
+    groups = [np.array([1, 2, 3]), np.array([7, 8])]
+    texts = [{1, 5}, {2, 3}, {5}, {7, 1, 6}, set(), {8}]
+    text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    feature = np.array([f for t in texts for f in sorted(t)])
+    copies = defaultdict(set)
+    for i, f in toxicity.swapped_copies(text, feature, len(texts), groups).tolist():
+        copies[i].add(f)
+    named = {f: set(group.tolist()) for group in groups for f in group.tolist()}
+    for i, own in enumerate(texts):
+        terms, new = own & set(named), copies[i] & set(named)
+        assert copies[i] - set(named) == own - set(named)  # other words stay
+        if terms:
+            assert {min(named[t]) for t in terms} == {min(named[t]) for t in new}  # women for men, not for a faith
+            assert len(terms) > 1 or terms != new
+        else:
+            assert len(new) == 1
+
+
+def test_toxicity_learns_within_its_memory(spark, monkeypatch):
+    texts = spark.createDataFrame([(i, f"{'grubble' if i % 2 else 'nice'} a b c", 9) for i in range(50)], "doc_id int, text string, label int")
+    labels = texts.selectExpr("doc_id", "doc_id % 2 toxic")
+    monkeypatch.setattr(toxicity, "SAMPLE_BYTES", 10)  # less than one text's words
+    assert not toxicity.fit(texts, labels).weights.any()
+    monkeypatch.undo()
+    assert toxicity.fit(texts, labels).weights.any()
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rules = {"org/": "allow", "bad.org/x/": "block", "net/": "block"}
     urls = ["https://A.bad.ORG/x/1?q=1", "http://bad.org/y", "https://notbad.org/x/", "ftp://s.net", "no-scheme.net/a", None, "", "x://com/z#/y"]
