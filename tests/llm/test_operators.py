@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from flowstats.llm import (decontamination, kd_shards, language, packing, simhash_dedup, substring_dedup, syncmers,
-                           token_files, toxicity, url_filter)
+from flowstats.llm import (decontamination, kd_shards, language, packing, queries, simhash_dedup, substring_dedup,
+                           syncmers, token_files, toxicity, url_filter)
 from flowstats.llm.fm_index import FMIndex
 from flowstats.llm.tables import new_folder
 from flowstats.llm.tokens import Encoder, tokenizer_file
@@ -365,6 +365,15 @@ def test_url_rules_and_learned_verdicts(spark):
     assert [again[i].verdict for i in range(8)] == [found[i].verdict for i in range(8)] and again[0].host == "a.bad.org"
 
 
+def test_each_listed_url_rule_gives_its_verdict(spark, scratch):
+    urls = {"http://a.org/en/1": ("org/", "allow"), "http://example.org/es/x": ("example.org/es/", "block"),
+            "http://example.org/en/12": ("example.org/en/1", "block"), "http://example.org/en/2": ("org/", "allow"),
+            "http://a.com/fr/x": ("com/fr/", "allow"), "http://a.com/de/x": ("com/de/", "block")}
+    spark.createDataFrame(list(enumerate(urls)), "page_id int, url string").write.parquet(f"{scratch}/pages.parquet")
+    found = {r.page_id: (r.rule, r.verdict) for r in queries.url_verdicts(spark, scratch).collect()}
+    assert found == dict(enumerate(urls.values()))
+
+
 def test_url_trees_judge_by_the_form_of_urls(spark):
     """Made-up URLs: blocked ones are full of digits, deep, or on one domain; a third are held out."""
     def made_up(i: int, bad: bool) -> str:
