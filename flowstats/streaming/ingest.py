@@ -39,33 +39,37 @@ QUARANTINE_SCHEMA = T.StructType(RAW_LOG_SCHEMA.fields + [T.StructField("reason"
                                                           T.StructField("batch_id", T.LongType())])
 
 
+def _in_day_ranges(rows: DataFrame) -> DataFrame:
+    """Deal rows into even ranges of their start day.
+
+    A task then writes files for a few days only, so there are about as many files as
+    days and tasks together.  The hash of the visit splits a day that many visits share.
+    """
+    return rows.repartitionByRange("visit_day", F.xxhash64(*LOG_COLUMNS))
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, log_path: str, quarantine_path: str) -> None:
     """Curate one micro-batch; safe to run again for the same batch id."""
     spark = batch.sparkSession
-    tagged = with_reason(batch).persist()
-    collapsed = None
-    try:
-        bad = with_batch_id(tagged.where(F.col("reason").isNotNull()), batch_id)
-        replace_partitions(bad, quarantine_path, ["batch_id"])
-        collapsed = (collapse_redeliveries(tagged.where(F.col("reason").isNull()).drop("reason"))
-                     .withColumn("visit_day", local_date(F.col("state_start_ms")))).persist()
-        fresh = collapsed.withColumn("restamped", F.lit(False))
-        earlier = read_if_exists(spark, log_path, CURATED_SCHEMA)
-        if earlier is not None:
-            # The batch's distinct start days: a short list, used to prune partitions.
-            days = [r["visit_day"] for r in collapsed.select("visit_day").distinct().collect()]
-            seen = (earlier.where(F.col("visit_day").isin(days) & (F.col("batch_id") < batch_id))
-                    .groupBy(*LOG_COLUMNS, "visit_day")
-                    .agg(F.min("loaded_at").alias("stamp"), F.lit(True).alias("restamped")))
-            earlier_stamp = F.col("loaded_at").isNotNull() & (F.col("stamp").isNull() | (F.col("loaded_at") < F.col("stamp")))
-            fresh = (join_on_keys(collapsed, seen, [*LOG_COLUMNS, "visit_day"], how="left")
-                     .where(F.col("restamped").isNull() | earlier_stamp).drop("stamp")
-                     .withColumn("restamped", F.col("restamped").isNotNull()))
-        replace_partitions(with_batch_id(fresh, batch_id), log_path, PARTITIONS)
-    finally:
-        tagged.unpersist()
-        if collapsed is not None:
-            collapsed.unpersist()
+    tagged = with_reason(batch)
+    bad = with_batch_id(tagged.where(F.col("reason").isNotNull()), batch_id)
+    replace_partitions(bad, quarantine_path, ["batch_id"])
+    valid = tagged.where(F.col("reason").isNull()).drop("reason")
+    visit_day = local_date(F.col("state_start_ms"))
+    collapsed = collapse_redeliveries(valid).withColumn("visit_day", visit_day)
+    fresh = collapsed.withColumn("restamped", F.lit(False))
+    earlier = read_if_exists(spark, log_path, CURATED_SCHEMA)
+    if earlier is not None:
+        # The batch's distinct start days: a short list, used to prune partitions.
+        days = [r["visit_day"] for r in valid.select(visit_day.alias("visit_day")).distinct().collect()]
+        seen = (earlier.where(F.col("visit_day").isin(days) & (F.col("batch_id") < batch_id))
+                .groupBy(*LOG_COLUMNS, "visit_day")
+                .agg(F.min("loaded_at").alias("stamp"), F.lit(True).alias("restamped")))
+        earlier_stamp = F.col("loaded_at").isNotNull() & (F.col("stamp").isNull() | (F.col("loaded_at") < F.col("stamp")))
+        fresh = (join_on_keys(collapsed, seen, [*LOG_COLUMNS, "visit_day"], how="left")
+                 .where(F.col("restamped").isNull() | earlier_stamp).drop("stamp")
+                 .withColumn("restamped", F.col("restamped").isNotNull()))
+    replace_partitions(with_batch_id(_in_day_ranges(fresh), batch_id), log_path, PARTITIONS)
 
 
 def start_log_ingest(spark: SparkSession, source: str, log_path: str, quarantine_path: str,

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from flowstats.jobs import analyses
 from flowstats.jobs import reference_sql as ref
@@ -15,7 +17,7 @@ from flowstats.plans.trend import trend_sweep
 from flowstats.schema import RAW_LOG_COLUMNS
 from flowstats.streaming import ingest, rollups, status, sweeps
 from flowstats.streaming.source import log_stream, run
-from tests.logs import IN_WINDOW_MS, visit
+from tests.logs import DAY_MS, IN_WINDOW_MS, make_log, visit
 from tests.oracle import assert_same, duck
 
 
@@ -78,6 +80,21 @@ def test_ingest_keeps_the_earliest_stamp_whatever_the_file_order(spark, scratch,
     assert_same(ingest.read_curated(spark, log).toPandas(), duck(ref.CURATED_LOG, sf0001))
 
 
+def _visits_of_many_days(spark, inbox: str, days: int) -> None:
+    """Twenty made-up visits on each day."""
+    rows = [visit(start=IN_WINDOW_MS + day * DAY_MS, instance=day * 20 + i) for day in range(days) for i in range(20)]
+    make_log(spark, rows).withColumn("loaded_at", F.lit(dt.datetime(2026, 1, 1)).cast("timestamp_ntz")).write.parquet(inbox)
+
+
+def test_ingest_writes_few_files_a_day(spark, scratch):
+    inbox, log, quarantine, checkpoint = (os.path.join(scratch, n) for n in ("inbox", "log", "quarantine", "ckpt"))
+    _visits_of_many_days(spark, inbox, 40)
+    run(ingest.start_log_ingest(spark, inbox, log, quarantine, checkpoint))
+    assert ingest.read_curated(spark, log).count() == 800
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert 40 <= len(glob.glob(f"{log}/**/*.parquet", recursive=True)) < 40 + tasks
+
+
 @pytest.mark.parametrize("backwards", [False, True])
 def test_instance_status_depends_on_neither_order_nor_retries(spark, scratch, sf0001, waves, backwards):
     files, _ = waves
