@@ -86,13 +86,25 @@ def _visits_of_many_days(spark, inbox: str, days: int) -> None:
     make_log(spark, rows).withColumn("loaded_at", F.lit(dt.datetime(2026, 1, 1)).cast("timestamp_ntz")).write.parquet(inbox)
 
 
+def _files(table: str) -> int:
+    return len(glob.glob(f"{table}/**/*.parquet", recursive=True))
+
+
 def test_ingest_writes_few_files_a_day(spark, scratch):
     inbox, log, quarantine, checkpoint = (os.path.join(scratch, n) for n in ("inbox", "log", "quarantine", "ckpt"))
     _visits_of_many_days(spark, inbox, 40)
     run(ingest.start_log_ingest(spark, inbox, log, quarantine, checkpoint))
     assert ingest.read_curated(spark, log).count() == 800
+    assert 40 <= _files(log) < 40 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_instance_status_writes_few_files_a_day(spark, scratch):
+    inbox, *tables = (os.path.join(scratch, n) for n in ("inbox", "log", "quarantine", "status", "ckpt"))
+    _visits_of_many_days(spark, inbox, 40)
+    run(status.start_instance_status(spark, inbox, *tables))
+    assert status.read_instance_status(spark, tables[2]).count() == 800
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert 40 <= len(glob.glob(f"{log}/**/*.parquet", recursive=True)) < 40 + tasks
+    assert 40 <= _files(tables[0]) < 40 + tasks and _files(tables[2]) <= tasks
 
 
 @pytest.mark.parametrize("backwards", [False, True])
